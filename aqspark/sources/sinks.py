@@ -20,6 +20,8 @@ def _csv_writer(df: DataFrame, mode: str):
         .option("header", True)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("escapeQuotes", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
 
 
@@ -28,7 +30,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:
 
     ``overwrite`` replaces everything in the folder; ``append`` adds new part
     files next to the existing ones, so reading back yields every batch.
-    Timestamps are written with microseconds and an explicit UTC offset.
+    Timestamps are written with microseconds and an explicit UTC offset;
+    text is written as is (Spark's writer would otherwise trim spaces).
     """
     obs = Observation("csv_write")
     _csv_writer(df.observe(obs, F.count(F.lit(1)).alias("rows")), mode).csv(path)
@@ -52,7 +55,7 @@ def append_to_table(df: DataFrame, table: str) -> int:
         raise ValueError(f"columns {missing} of {table} are missing from the frame")
     ordered = df.select(*[F.col(by_lower[c.lower()]).alias(c) for c in target_cols])
     obs = Observation("table_append")
-    ordered.observe(obs, F.count(F.lit(1)).alias("rows")).writeTo(table).append()
+    ordered.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(table)
     return int(obs.get.get("rows", 0))
 
 

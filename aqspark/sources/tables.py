@@ -53,6 +53,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("header", True)
             .option("enforceSchema", True)
             .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
             .csv(path)
         )
