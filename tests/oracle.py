@@ -78,8 +78,6 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    spark = df.sparkSession
-    zone = spark.conf.get("spark.sql.session.timeZone")
     rows = []
     for r in df.collect():
         vals = []
@@ -89,11 +87,10 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
                 v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
             vals.append(_norm(v))
         rows.append(tuple(vals))
-    del zone
     return list(df.columns), rows
 
 
-def _same(a, b, tol: float) -> bool:
+def _same(a, b, tol: float, step: float = 0.0) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
@@ -103,12 +100,16 @@ def _same(a, b, tol: float) -> bool:
             return False
         if math.isnan(fa) or math.isnan(fb):
             return math.isnan(fa) and math.isnan(fb)
-        return abs(fa - fb) <= tol * max(1.0, abs(fa), abs(fb))
+        return abs(fa - fb) <= tol * max(1.0, abs(fa), abs(fb)) + step
     return a == b
 
 
-def diff(spark_result, duck_result, tol: float = 1e-9, limit: int = 5) -> list[str]:
-    """Differences between two ``(columns, rows)`` results; empty when they agree."""
+def diff(spark_result, duck_result, tol: float = 1e-9, limit: int = 5, rounding_step: float = 0.0) -> list[str]:
+    """Differences between two ``(columns, rows)`` results; empty when they agree.
+
+    ``rounding_step`` lets doubles differ by one rounding step, for values
+    rounded after a mean that may sit exactly on a tie.
+    """
     scols, srows = spark_result
     dcols, drows = duck_result
     problems = []
@@ -121,7 +122,7 @@ def diff(spark_result, duck_result, tol: float = 1e-9, limit: int = 5) -> list[s
     d_sorted = sorted(drows, key=_key)
     bad = 0
     for a, b in zip(s_sorted, d_sorted):
-        if not all(_same(x, y, tol) for x, y in zip(a, b)):
+        if not all(_same(x, y, tol, rounding_step) for x, y in zip(a, b)):
             bad += 1
             if bad <= limit:
                 problems.append(f"spark {a}\n       duck  {b}")
