@@ -19,6 +19,22 @@ from aqspark.operators.filters import PARTICULATES
 
 STATION_KEYS = ("location_id", "station_name", "city", "country_code", "latitude", "longitude", "recorded_at")
 
+# Exact decimal type used to sum doubles: 20 integer and 18 fractional digits.
+EXACT_SUM_TYPE = "decimal(38,18)"
+
+
+def exact_avg(x: Column | str) -> Column:
+    """Mean of a double column that does not depend on summation order.
+
+    Each value is taken at its shortest decimal text (exact up to 18
+    fractional digits), summed exactly as a decimal, divided, and converted
+    back to the nearest double. A plain double ``avg`` can change its last
+    bit with the partitioning, and a rounded daily value with it when the
+    mean sits on a rounding tie. NaN and infinities count as missing.
+    """
+    c = F.col(x) if isinstance(x, str) else x
+    return F.avg(c.try_cast(EXACT_SUM_TYPE)).cast("double")
+
 
 def pivot_by_station(measurements: DataFrame) -> DataFrame:
     """Long -> wide: mean PM2.5 and PM10 per station and instant.
@@ -35,7 +51,7 @@ def pivot_by_station(measurements: DataFrame) -> DataFrame:
         keyed.dropna(subset=list(STATION_KEYS))
         .groupBy(*STATION_KEYS)
         .pivot("pollutant_type", list(PARTICULATES))
-        .agg(F.avg("pollutant_value"))
+        .agg(exact_avg("pollutant_value"))
     )
 
 
@@ -51,8 +67,8 @@ def pivot_by_city(measurements: DataFrame) -> DataFrame:
     value = F.col("pollutant_value")
     kind = F.col("pollutant_type")
     wide = measurements.groupBy("city", "recorded_at").agg(
-        F.avg(F.when(kind == F.lit("pm25"), value)).alias("pm25"),
-        F.avg(F.when(kind == F.lit("pm10"), value)).alias("pm10"),
+        exact_avg(F.when(kind == F.lit("pm25"), value)).alias("pm25"),
+        exact_avg(F.when(kind == F.lit("pm10"), value)).alias("pm10"),
         F.min(pair).alias("_pair"),
     )
     return wide.where(F.col("pm25").isNotNull()).select(
@@ -68,11 +84,11 @@ def pivot_by_city(measurements: DataFrame) -> DataFrame:
 def _daily_measures(count: Column) -> list[Column]:
     aqi = F.col("aqi_value")
     return [
-        F.avg(aqi).alias("avg_aqi"),
+        exact_avg(aqi).alias("avg_aqi"),
         F.max(aqi).alias("max_aqi"),
         F.min(aqi).alias("min_aqi"),
-        F.avg("pm25").alias("avg_pm25"),
-        F.avg("co2_ppm").alias("avg_co2"),
+        exact_avg("pm25").alias("avg_pm25"),
+        exact_avg("co2_ppm").alias("avg_co2"),
         F.mode("health_risk", deterministic=True).alias("dominant_risk"),
         count.alias("reading_count"),
     ]
@@ -136,7 +152,7 @@ def source_counts(cleaned: DataFrame) -> DataFrame:
 
 def snapshot_kpis(cleaned: DataFrame) -> DataFrame:
     """Total readings and mean PM2.5 of the given rows."""
-    return cleaned.agg(F.count(F.lit(1)).alias("total_readings"), F.avg("pm25").alias("avg_pm25"))
+    return cleaned.agg(F.count(F.lit(1)).alias("total_readings"), exact_avg("pm25").alias("avg_pm25"))
 
 
 def critical_share(cleaned: DataFrame) -> DataFrame:
@@ -150,7 +166,7 @@ def station_map(cleaned: DataFrame) -> DataFrame:
     return (
         cleaned.dropna(subset=["city", "latitude", "longitude"])
         .groupBy("city", "latitude", "longitude")
-        .agg(F.avg("aqi_value").alias("avg_aqi"), F.count(F.lit(1)).alias("readings"))
+        .agg(exact_avg("aqi_value").alias("avg_aqi"), F.count(F.lit(1)).alias("readings"))
     )
 
 
@@ -166,7 +182,7 @@ def city_list(cleaned: DataFrame) -> DataFrame:
 
 def city_means(daily: DataFrame) -> DataFrame:
     """Unweighted mean of daily average AQI per city: every day weighs the same."""
-    return daily.groupBy("city").agg(F.avg("avg_aqi").alias("avg_aqi"))
+    return daily.groupBy("city").agg(exact_avg("avg_aqi").alias("avg_aqi"))
 
 
 def city_ranking(daily: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def anomalies_last_hour(flagged: DataFrame, hours: int = 1) -> DataFrame:
     cutoff = newest - F.make_dt_interval(F.lit(0), F.lit(hours))
     ts = F.col("recorded_at")
     in_window = F.col("is_anomaly") & (ts >= cutoff) & (ts <= newest)
-    return flagged.agg(F.count_if(in_window).alias("anomalies")).select(
+    return flagged.where(in_window).agg(F.count(F.lit(1)).alias("anomalies")).select(
         newest.alias("newest"), cutoff.alias("cutoff"), "anomalies"
     )
 

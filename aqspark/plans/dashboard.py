@@ -65,7 +65,7 @@ def snapshot(daily: DataFrame, cleaned: DataFrame, advisories: DataFrame, cities
     flagged = flag_anomalies(sensor_rows(sil))
     kpis = sil.agg(
         F.count(F.lit(1)).alias("total_readings"),
-        F.avg("pm25").alias("avg_pm25"),
+        agg.exact_avg("pm25").alias("avg_pm25"),
         F.try_divide(F.count_if(F.col("health_risk") == F.lit("CRITICAL")) * F.lit(100.0), F.count(F.lit(1))).alias("critical_pct"),
     )
     worst = advisory_join(topk.worst_reading(sil), advisories)
