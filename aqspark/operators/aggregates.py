@@ -47,12 +47,17 @@ def pivot_by_station(measurements: DataFrame) -> DataFrame:
     keyed = measurements.withColumn("latitude", nan_to_null(F.col("latitude"))).withColumn(
         "longitude", nan_to_null(F.col("longitude"))
     )
-    return (
-        keyed.dropna(subset=list(STATION_KEYS))
-        .groupBy(*STATION_KEYS)
-        .pivot("pollutant_type", list(PARTICULATES))
-        .agg(exact_avg("pollutant_value"))
-    )
+    return keyed.dropna(subset=list(STATION_KEYS)).groupBy(*STATION_KEYS).agg(*_pollutant_means())
+
+
+def _pollutant_means() -> list[Column]:
+    """One conditional mean per particulate: a pivot done in a single aggregation.
+
+    ``groupBy().pivot()`` would plan two aggregations (per key and pollutant,
+    then per key); conditional aggregates need one shuffle.
+    """
+    kind, value = F.col("pollutant_type"), F.col("pollutant_value")
+    return [exact_avg(F.when(kind == F.lit(p), value)).alias(p) for p in PARTICULATES]
 
 
 def pivot_by_city(measurements: DataFrame) -> DataFrame:
@@ -64,13 +69,7 @@ def pivot_by_city(measurements: DataFrame) -> DataFrame:
     """
     lat, lon = nan_to_null(F.col("latitude")), nan_to_null(F.col("longitude"))
     pair = F.when(lat.isNotNull() & lon.isNotNull(), F.struct(lat.alias("lat"), lon.alias("lon")))
-    value = F.col("pollutant_value")
-    kind = F.col("pollutant_type")
-    wide = measurements.groupBy("city", "recorded_at").agg(
-        exact_avg(F.when(kind == F.lit("pm25"), value)).alias("pm25"),
-        exact_avg(F.when(kind == F.lit("pm10"), value)).alias("pm10"),
-        F.min(pair).alias("_pair"),
-    )
+    wide = measurements.groupBy("city", "recorded_at").agg(*_pollutant_means(), F.min(pair).alias("_pair"))
     return wide.where(F.col("pm25").isNotNull()).select(
         "city",
         "recorded_at",

@@ -1,7 +1,8 @@
 """Silver -> Gold: the daily city layer, its job, rebuild and late-day merge.
 
-The daily layer is stored as Parquet partitioned by ``report_date``. A late
-batch of cleaned rows only rewrites the dates it touches (dynamic partition
+The daily layer is stored as Parquet partitioned by ``report_date``, one
+file per date (the layer holds a few rows per city and day). A late batch of
+cleaned rows only rewrites the dates it touches (dynamic partition
 overwrite); every other date's files are left alone.
 """
 
@@ -51,7 +52,13 @@ def run_gold_job(
     placed = placed.observe(kept_obs, F.count(F.lit(1)).alias("kept_rows"))
     daily = city_daily(placed, rounding="scaled", count_rows="all").select(*schemas.DAILY_COLUMNS)
     out_obs = Observation("gold_written")
-    daily.observe(out_obs, F.count(F.lit(1)).alias("gold_rows")).write.mode(mode).partitionBy("report_date").parquet(out_path)
+    (
+        daily.observe(out_obs, F.count(F.lit(1)).alias("gold_rows"))
+        .repartition("report_date")
+        .write.mode(mode)
+        .partitionBy("report_date")
+        .parquet(out_path)
+    )
     metrics = {"kept_rows": int(kept_obs.get.get("kept_rows", 0)), "gold_rows": int(out_obs.get.get("gold_rows", 0))}
     if table is not None and metrics["gold_rows"] > 0:
         spark = cleaned.sparkSession
@@ -103,6 +110,7 @@ def merge_late_days(cleaned_all: DataFrame, late: DataFrame, daily_path: str) ->
     obs = Observation("late_merge")
     (
         merged.observe(obs, F.count(F.lit(1)).alias("rows"))
+        .repartition("report_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_date")

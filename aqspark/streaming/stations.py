@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aqspark.operators.filters import WANTED_POLLUTANTS
 from aqspark.sources import landing
 
 BRONZE_STATION_COLUMNS = [
@@ -33,23 +32,6 @@ BRONZE_STATION_COLUMNS = [
 ]
 
 
-def station_dimension(pages: DataFrame) -> DataFrame:
-    """Per (station, wanted sensor): pollutant, unit and the station's resolved metadata."""
-    stations = landing.with_station_fallbacks(landing.latest_stations(pages))
-    sensors = landing.station_sensors(stations).where(F.col("pollutant").isin(list(WANTED_POLLUTANTS)))
-    return sensors.join(
-        stations.select(
-            "location_id",
-            "station_name",
-            "city",
-            F.col("country").alias("country_code"),
-            "latitude",
-            "longitude",
-        ),
-        on="location_id",
-    )
-
-
 def bronze_rows_from_stream(docs: DataFrame, dimension: DataFrame) -> DataFrame:
     """Station Bronze rows of a (streaming) frame of landed responses."""
     measurements = landing.with_measurement_fallbacks(landing.latest_measurements(docs))
@@ -78,7 +60,7 @@ def start_bronze_stations(
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Append station Bronze rows as responses land; restarts resume from ``checkpoint``."""
-    dimension = station_dimension(pages).cache()
+    dimension = landing.station_dimension(pages).cache()
     rows = bronze_rows_from_stream(docs, dimension)
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
