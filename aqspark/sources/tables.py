@@ -27,6 +27,12 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 # CSV timestamps are written and read with microseconds and an explicit offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# NULL is written as an unquoted empty field and an empty string as "". On
+# read, Spark turns any field equal to ``nullValue`` into NULL, so it is set
+# to a control character that never occurs in the data: unquoted empty fields
+# still read as NULL, while "" reads back as the empty string.
+CSV_READ_NULL_MARKER = "\u0001"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -55,6 +61,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", CSV_READ_NULL_MARKER)
             .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
             .csv(path)
         )
