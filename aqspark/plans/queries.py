@@ -23,7 +23,7 @@ from aqspark.functions import aqi as aqi_fn
 from aqspark.functions.rounding import round_exact, round_half_up, round_scaled
 from aqspark.functions.time import parse_timestamps, utc_date
 from aqspark.operators import aggregates as agg
-from aqspark.operators import filters, joins, topk, windows
+from aqspark.operators import filters, joins, quality, topk, windows
 from aqspark.plans import dashboard, gold, silver
 from aqspark.sources import landing
 from aqspark.sources.scratch import new_work_dir
@@ -507,3 +507,16 @@ def dashboard_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     daily, cleaned, origin = dashboard.load_layers(spark, f"{data_dir.rstrip('/')}/aqi_clean.parquet")
     panels = dashboard.snapshot(daily, cleaned, _t(spark, data_dir, "advisories"), CITY_CHOICE)
     return panels.withColumn("origin", F.lit(origin))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def rejection_report_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: readings delivered and why each was accepted or dropped."""
+    return quality.sensor_rejections(_t(spark, data_dir, "iot_readings"))
+
+
+def station_staleness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: newest measurement and arrival, lag and staleness at the run clock."""
+    return quality.station_staleness(_t(spark, data_dir, "openaq_raw"), RUN_CLOCK, RECENT_DAYS_SHORT)
