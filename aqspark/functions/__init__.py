@@ -4,7 +4,6 @@ from aqspark.functions.aqi import (
     aqi_band_no,
     aqi_score,
     aqi_score_sql,
-    band_field,
     classify_aqi,
     classify_pm25,
     display_band,
@@ -18,7 +17,6 @@ __all__ = [
     "aqi_band_no",
     "aqi_score",
     "aqi_score_sql",
-    "band_field",
     "classify_aqi",
     "classify_pm25",
     "days_before",

@@ -43,31 +43,51 @@ def _formula(b: Band, c: Column) -> Column:
     return F.lit(_slope(b)) * (c - F.lit(b.c_lo)) + F.lit(b.i_lo)
 
 
-def pm25_band_no(pm25: Column, bands: Sequence[Band] = DEFAULT_BANDS, gaps: str = "top") -> Column:
-    """Band number of a concentration; NULL for NULL (NaN must already be NULL)."""
-    top = bands[-1]
+def _pm25_conditions(pm25: Column, bands: Sequence[Band], gaps: str) -> list[Column]:
+    """One condition per band (in band order) for the top-band or next-band rule."""
     if gaps == "top":
         c = F.greatest(F.lit(0.0), pm25)
-        expr = F.when(pm25.isNull(), F.lit(None).cast("long"))
-        for b in bands:
-            expr = expr.when((c >= F.lit(b.c_lo)) & (c <= F.lit(b.c_hi)), F.lit(b.band_no))
-        return expr.otherwise(F.lit(top.band_no))
+        return [(c >= F.lit(b.c_lo)) & (c <= F.lit(b.c_hi)) for b in bands]
     if gaps == "next":
-        expr = F.when(pm25.isNull(), F.lit(None).cast("long"))
-        for b in bands[:-1]:
-            expr = expr.when(pm25 <= F.lit(b.c_hi), F.lit(b.band_no))
-        return expr.otherwise(F.lit(top.band_no))
+        return [pm25 <= F.lit(b.c_hi) for b in bands[:-1]]
     raise ValueError(f"gaps must be 'top' or 'next', not {gaps!r}")
 
 
-def band_field(band_no: Column, field: str, bands: Sequence[Band] = DEFAULT_BANDS) -> Column:
-    """Look up one label (``category``, ``severity``, ``health_risk``) by band number."""
-    expr = None
-    for b in bands:
-        cond = band_no == F.lit(b.band_no)
-        value = F.lit(getattr(b, field))
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr
+def _aqi_conditions(aqi: Column, bands: Sequence[Band]) -> list[Column]:
+    return [(aqi >= F.lit(b.i_lo)) & (aqi <= F.lit(b.i_hi)) for b in bands]
+
+
+# Type of the label triple returned by the classifiers.
+LABELS_TYPE = "struct<aqi_category:string,severity:string,health_risk:string>"
+
+
+def _choose(value: Column, conditions: list[Column], bands: Sequence[Band], pick, null_type: str) -> Column:
+    """``CASE WHEN cond_1 THEN pick(band_1) ... ELSE pick(top band)``, NULL for a NULL value.
+
+    One chain, each branch a constant, so the conditions are evaluated once
+    per row and the generated code stays small.
+    """
+    expr = F.when(value.isNull(), F.lit(None).cast(null_type))
+    for cond, b in zip(conditions, bands):
+        expr = expr.when(cond, pick(b))
+    return expr.otherwise(pick(bands[-1]))
+
+
+def _labels(b: Band) -> Column:
+    return F.struct(
+        F.lit(b.category).alias("aqi_category"),
+        F.lit(b.severity).alias("severity"),
+        F.lit(b.health_risk).alias("health_risk"),
+    )
+
+
+def _number(b: Band) -> Column:
+    return F.lit(b.band_no)
+
+
+def pm25_band_no(pm25: Column, bands: Sequence[Band] = DEFAULT_BANDS, gaps: str = "top") -> Column:
+    """Band number of a concentration; NULL for NULL (NaN must already be NULL)."""
+    return _choose(pm25, _pm25_conditions(pm25, bands, gaps), bands, _number, "long")
 
 
 def aqi_score(pm25: Column, bands: Sequence[Band] = DEFAULT_BANDS) -> Column:
@@ -101,20 +121,12 @@ def aqi_score_sql(pm25: Column, bands: Sequence[Band] = DEFAULT_BANDS) -> Column
 
 def classify_pm25(pm25: Column, bands: Sequence[Band] = DEFAULT_BANDS, gaps: str = "top") -> Column:
     """``struct(aqi_category, severity, health_risk)`` of a concentration."""
-    band_no = pm25_band_no(pm25, bands, gaps)
-    return F.struct(
-        band_field(band_no, "category", bands).alias("aqi_category"),
-        band_field(band_no, "severity", bands).alias("severity"),
-        band_field(band_no, "health_risk", bands).alias("health_risk"),
-    )
+    return _choose(pm25, _pm25_conditions(pm25, bands, gaps), bands, _labels, LABELS_TYPE)
 
 
 def aqi_band_no(aqi: Column, bands: Sequence[Band] = DEFAULT_BANDS) -> Column:
     """Band of an index value: closed ``[i_lo, i_hi]``, anything unmatched to the top band."""
-    expr = F.when(aqi.isNull(), F.lit(None).cast("long"))
-    for b in bands:
-        expr = expr.when((aqi >= F.lit(b.i_lo)) & (aqi <= F.lit(b.i_hi)), F.lit(b.band_no))
-    return expr.otherwise(F.lit(bands[-1].band_no))
+    return _choose(aqi, _aqi_conditions(aqi, bands), bands, _number, "long")
 
 
 def classify_aqi(aqi: Column, bands: Sequence[Band] = DEFAULT_BANDS) -> Column:
@@ -123,12 +135,7 @@ def classify_aqi(aqi: Column, bands: Sequence[Band] = DEFAULT_BANDS) -> Column:
     Index bands leave holes too (50.5, 100.5, negatives); those fall to the
     top band, as the pipeline does.
     """
-    band_no = aqi_band_no(aqi, bands)
-    return F.struct(
-        band_field(band_no, "category", bands).alias("aqi_category"),
-        band_field(band_no, "severity", bands).alias("severity"),
-        band_field(band_no, "health_risk", bands).alias("health_risk"),
-    )
+    return _choose(aqi, _aqi_conditions(aqi, bands), bands, _labels, LABELS_TYPE)
 
 
 # Upper index bounds of the dashboard's six display bands (gap-free).

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 # Accepted layout: date, 'T' or one space, time with an optional 1-6 digit
 # fraction, then optionally 'Z' or an offset +hh:mm / -hh:mm.
 ISO_READING_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -19,11 +18,14 @@ MICROS_PER_DAY = 86_400_000_000
 def parse_timestamps(text: Column) -> Column:
     """Parse reading-time text to a UTC ``TIMESTAMP``; anything else is NULL.
 
-    Each row is parsed on its own. The layout is checked with a regular
-    expression first; the cast then rejects impossible dates and times
-    (month 13, February 30, hour 25) by returning NULL instead of failing.
+    Each row is parsed on its own. The layout is checked with one regular
+    expression; in text that passes it, a zone is present exactly when the
+    text ends in ``Z`` or its sixth character from the end is a sign. The
+    cast then rejects impossible dates and times (month 13, February 30,
+    hour 25) by returning NULL instead of failing.
     """
-    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_READING_TIME), zoned.try_cast("timestamp"))
 
 
