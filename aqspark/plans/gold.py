@@ -38,12 +38,15 @@ def run_gold_job(
     now: datetime | None = None,
     mode: str = "overwrite",
     table: str | None = None,
+    table_mode: str = "append",
 ) -> dict:
     """Build the daily layer, write it, and optionally load it into a table.
 
     Reports the cleaned rows kept by the recency cut and the daily rows
     written, both observed during the single write. An empty result is not
-    loaded into the table. The table load adds ``daily_id`` and ``created_at``.
+    loaded into the table. The table load adds ``daily_id`` and
+    ``created_at``; ``table_mode="rebuild"`` replaces the table's content so
+    a rerun leaves the same rows, ``"append"`` adds them.
     """
     placed = drop_unplaceable(cleaned)
     if recent is not None:
@@ -63,8 +66,13 @@ def run_gold_job(
     if table is not None and metrics["gold_rows"] > 0:
         spark = cleaned.sparkSession
         written = read_daily(spark, out_path)
-        with_ids = assign_surrogate_ids(written, spark.table(table), "daily_id", "daily_id")
-        metrics["table_rows"] = append_to_table(stamp(with_ids, "created_at", now), table)
+        if table_mode == "rebuild":
+            base = spark.createDataFrame([], "daily_id long")
+            with_ids = assign_surrogate_ids(written, base, "daily_id", "daily_id")
+            metrics["table_rows"] = rebuild_table(stamp(with_ids, "created_at", now), table)
+        else:
+            with_ids = assign_surrogate_ids(written, spark.table(table), "daily_id", "daily_id")
+            metrics["table_rows"] = append_to_table(stamp(with_ids, "created_at", now), table)
     return metrics
 
 
