@@ -80,17 +80,66 @@ def pivot_by_city(measurements: DataFrame) -> DataFrame:
     )
 
 
-def _daily_measures(count: Column) -> list[Column]:
-    aqi = F.col("aqi_value")
-    return [
-        exact_avg(aqi).alias("avg_aqi"),
-        F.max(aqi).alias("max_aqi"),
-        F.min(aqi).alias("min_aqi"),
-        exact_avg("pm25").alias("avg_pm25"),
-        exact_avg("co2_ppm").alias("avg_co2"),
-        F.mode("health_risk", deterministic=True).alias("dominant_risk"),
-        count.alias("reading_count"),
-    ]
+def _exact(name: str) -> Column:
+    return F.col(name).try_cast(EXACT_SUM_TYPE)
+
+
+def daily_partials(rows: DataFrame) -> DataFrame:
+    """First step of the daily roll-up: partial sums per (city, UTC day, health risk).
+
+    Only algebraic aggregates, so Spark runs it as a code-generated hash
+    aggregation combined map-side; its output has at most one row per city,
+    day and risk label, whatever the input size.
+    """
+    return rows.groupBy("city", utc_date(F.col("recorded_at")).alias("report_date"), "health_risk").agg(
+        F.sum(_exact("aqi_value")).alias("sum_aqi"),
+        F.count("aqi_value").alias("n_aqi"),
+        F.max("aqi_value").alias("max_aqi"),
+        F.min("aqi_value").alias("min_aqi"),
+        F.sum(_exact("pm25")).alias("sum_pm25"),
+        F.count("pm25").alias("n_pm25"),
+        F.sum(_exact("co2_ppm")).alias("sum_co2"),
+        F.count("co2_ppm").alias("n_co2"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+
+
+def _mean(total: str, n: str) -> Column:
+    return F.try_divide(F.sum(total), F.sum(n)).cast("double")
+
+
+def daily_from_partials(partials: DataFrame, count_rows: str = "all") -> DataFrame:
+    """Second step: combine the per-risk partials into one row per city and day.
+
+    Means are exact decimal sums over exact counts; ``dominant_risk`` is the
+    label with the most rows, ties to the alphabetically first, NULL when no
+    row has a label.
+    """
+    risk = F.col("health_risk")
+    best = F.min(F.when(risk.isNotNull(), F.struct((-F.col("n_rows")).alias("neg_rows"), risk.alias("risk"))))
+    count = F.sum("n_rows") if count_rows == "all" else F.sum("n_aqi")
+    return partials.groupBy("city", "report_date").agg(
+        _mean("sum_aqi", "n_aqi").alias("avg_aqi"),
+        F.max("max_aqi").alias("max_aqi"),
+        F.min("min_aqi").alias("min_aqi"),
+        _mean("sum_pm25", "n_pm25").alias("avg_pm25"),
+        _mean("sum_co2", "n_co2").alias("avg_co2"),
+        best.getField("risk").alias("dominant_risk"),
+        count.cast("long").alias("reading_count"),
+    )
+
+
+def round_daily(daily: DataFrame, rounding: str) -> DataFrame:
+    """Apply one of the daily layer's rounding rules (see ``city_daily``)."""
+    if rounding == "scaled":
+        for name in ("avg_aqi", "max_aqi", "min_aqi", "avg_pm25", "avg_co2"):
+            daily = daily.withColumn(name, round_scaled(F.col(name)))
+    elif rounding == "sql":
+        for name in ("avg_aqi", "avg_pm25", "avg_co2"):
+            daily = daily.withColumn(name, round_half_up(F.col(name)))
+    elif rounding != "none":
+        raise ValueError(f"unknown rounding {rounding!r}")
+    return daily
 
 
 def city_daily(cleaned: DataFrame, rounding: str = "scaled", count_rows: str = "all", keep_null_keys: bool = False) -> DataFrame:
@@ -105,20 +154,13 @@ def city_daily(cleaned: DataFrame, rounding: str = "scaled", count_rows: str = "
       otherwise rows with NULL city or time are dropped first.
 
     ``dominant_risk`` is the most frequent non-NULL health risk, ties to the
-    alphabetically first label, NULL when there is none.
+    alphabetically first label, NULL when there is none. The roll-up runs in
+    two steps (``daily_partials`` then ``daily_from_partials``): the large
+    pass is a code-generated hash aggregation, and the label count needs no
+    per-group map.
     """
     rows = cleaned if keep_null_keys else cleaned.where(F.col("city").isNotNull() & F.col("recorded_at").isNotNull())
-    count = F.count(F.lit(1)) if count_rows == "all" else F.count("aqi_value")
-    daily = rows.groupBy("city", utc_date(F.col("recorded_at")).alias("report_date")).agg(*_daily_measures(count))
-    if rounding == "scaled":
-        for name in ("avg_aqi", "max_aqi", "min_aqi", "avg_pm25", "avg_co2"):
-            daily = daily.withColumn(name, round_scaled(F.col(name)))
-    elif rounding == "sql":
-        for name in ("avg_aqi", "avg_pm25", "avg_co2"):
-            daily = daily.withColumn(name, round_half_up(F.col(name)))
-    elif rounding != "none":
-        raise ValueError(f"unknown rounding {rounding!r}")
-    return daily
+    return round_daily(daily_from_partials(daily_partials(rows), count_rows), rounding)
 
 
 def dominant_risk_by_city(cleaned: DataFrame) -> DataFrame:

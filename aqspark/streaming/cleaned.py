@@ -8,10 +8,10 @@ dynamic partition overwrite, after the merged rows are checkpointed so the
 overwrite never reads what it replaces. Replaying a batch yields the same
 table, so a restart from the checkpoint neither loses nor repeats rows.
 
-Live daily summary: a streaming aggregation per (city, UTC day) with no
-watermark, since arbitrarily late readings must still count; its state is
-one row per city and day. Each trigger replaces the daily table with the
-complete result.
+Live daily summary: a streaming aggregation of partial sums per (city, UTC
+day, risk) with no watermark, since arbitrarily late readings must still
+count; its state is a few rows per city and day. Each trigger combines the
+partials and replaces the daily table with the complete result.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aqspark import schemas
 from aqspark.dimensions import DEFAULT_BANDS, Band
-from aqspark.operators.aggregates import city_daily
+from aqspark.operators.aggregates import daily_from_partials, daily_partials
 from aqspark.operators.windows import SENSOR_KEY, dedupe_keep_last, keep_top, valid_sensor_readings
 from aqspark.plans.silver import silver_sensors
 from aqspark.sources.scratch import shared_root
@@ -103,12 +103,19 @@ def start_city_daily(
     available_now: bool = False,
     interval: str = "30 seconds",
 ) -> StreamingQuery:
-    """Maintain the live daily summary; each trigger replaces the daily files with the full result."""
-    live = city_daily(cleaned, rounding="none", count_rows="aqi")
+    """Maintain the live daily summary; each trigger replaces the daily files with the full result.
+
+    The stream keeps the partial sums per (city, day, risk) as its state;
+    each trigger combines the complete partials into daily rows (a small
+    batch aggregation) and overwrites the daily files.
+    """
+    placed = cleaned.where(F.col("city").isNotNull() & F.col("recorded_at").isNotNull())
+    partials = daily_partials(placed)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*schemas.DAILY_COLUMNS).write.mode("overwrite").parquet(daily_path)
+        daily = daily_from_partials(batch, count_rows="aqi")
+        daily.select(*schemas.DAILY_COLUMNS).write.mode("overwrite").parquet(daily_path)
 
-    writer = live.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint)
+    writer = partials.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

@@ -38,11 +38,18 @@ def test_filters_reach_the_scan_and_columns_are_pruned(spark, data_root):
 
 def test_one_shuffle_for_sensor_cleaning_and_station_pivot(spark, data_root):
     folder = str(data_root / "sf0.01")
-    for df in (q.silver_sensors_report(spark, folder), q.silver_stations_report(spark, folder), q.city_daily_report(spark, folder)):
+    for df in (q.silver_sensors_report(spark, folder), q.silver_stations_report(spark, folder)):
         plan = _plan(df)
         assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_daily_rollup_pre_aggregates_before_each_shuffle(spark, data_root):
+    plan = _plan(q.city_daily_report(spark, str(data_root / "sf0.01")))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "ObjectHashAggregate" not in plan
+    assert plan.count("partial_sum") >= 1
+
+
 def test_dedupe_thins_duplicates_before_the_shuffle(spark, data_root):
     plan = _plan(q.dedupe_keep_last_report(spark, str(data_root / "sf0.01")))
     exchange_at = plan.index("Exchange")
