@@ -59,7 +59,17 @@ def silver_sensors(bronze: DataFrame, centroids: DataFrame, bands: Sequence[Band
     The incoming ``aqi_value`` is trusted and passed through; the labels are
     recomputed from PM2.5. A time that does not parse stays as NULL.
     """
-    kept = dedupe_keep_last(valid_sensor_readings(bronze))
+    return label_sensor_rows(dedupe_keep_last(valid_sensor_readings(bronze)), centroids, bands)
+
+
+def label_sensor_rows(
+    kept: DataFrame, centroids: DataFrame, bands: Sequence[Band] = DEFAULT_BANDS, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Shape validated, deduplicated sensor readings as cleaned rows.
+
+    Labels come from PM2.5, coordinates from the city's centroid, the time is
+    parsed from its text. ``carry`` lists extra input columns to keep.
+    """
     labels = classify_pm25(F.col("pm25"), bands, gaps="top")
     labelled = (
         kept.withColumn("_labels", labels)
@@ -68,7 +78,7 @@ def silver_sensors(bronze: DataFrame, centroids: DataFrame, bands: Sequence[Band
         .withColumn("recorded_at", parse_timestamps(F.col("recorded_at")))
     )
     placed = city_centroid_join(labelled, centroids)
-    return conform_silver(placed, SENSOR_SOURCE, keep=["reading_id"])
+    return conform_silver(placed, SENSOR_SOURCE, keep=["reading_id", *carry])
 
 
 def silver_stations(bronze: DataFrame, centroids: Sequence[Centroid], bands: Sequence[Band] = DEFAULT_BANDS) -> DataFrame:

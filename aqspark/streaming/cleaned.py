@@ -27,7 +27,7 @@ from aqspark import schemas
 from aqspark.dimensions import DEFAULT_BANDS, Band
 from aqspark.operators.aggregates import daily_from_partials, daily_partials
 from aqspark.operators.windows import SENSOR_KEY, dedupe_keep_last, keep_top, valid_sensor_readings
-from aqspark.plans.silver import silver_sensors
+from aqspark.plans.silver import label_sensor_rows
 from aqspark.sources.scratch import shared_root
 
 # Number of hash buckets of the upserted cleaned-sensor table.
@@ -42,7 +42,9 @@ def upsert_cleaned_sensors(batch: DataFrame, target: str, centroids: DataFrame,
     """Merge one batch of sensor Bronze rows into the cleaned-sensor table at ``target``.
 
     Rows are stored with their sent time text (``key_time``) and bucket, so
-    later deliveries of the same key can be matched.
+    later deliveries of the same key can be matched. Stored rows are read
+    only from the buckets the batch touches: a semi join on the partition
+    column, which dynamic partition pruning turns into a file filter.
     """
     spark = batch.sparkSession
     winners = (
@@ -50,15 +52,11 @@ def upsert_cleaned_sensors(batch: DataFrame, target: str, centroids: DataFrame,
         .withColumn("bucket", _bucket())
         .withColumn("key_time", F.col("recorded_at"))
     )
-    touched = [r.bucket for r in winners.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    incoming = silver_sensors(winners.drop("bucket"), centroids, bands).join(
-        winners.select("reading_id", "key_time", "bucket"), on="reading_id"
-    )
+    incoming = label_sensor_rows(winners, centroids, bands, carry=("key_time", "bucket"))
     try:
-        current = spark.read.schema(incoming.schema).parquet(target).where(F.col("bucket").isin(touched))
-        candidates = current.unionByName(incoming)
+        stored = spark.read.schema(incoming.schema).parquet(target)
+        touched = F.broadcast(incoming.select("bucket").distinct())
+        candidates = stored.join(touched, on="bucket", how="left_semi").unionByName(incoming)
     except AnalysisException:
         candidates = incoming
     merged = keep_top(candidates, ["sensor_id", "key_time"], [F.col("reading_id").desc()])
