@@ -1,9 +1,12 @@
 """Silver -> Gold: the daily city layer, its job, rebuild and late-day merge.
 
-The daily layer is stored as Parquet partitioned by ``report_date``, one
-file per date (the layer holds a few rows per city and day). A late batch of
-cleaned rows only rewrites the dates it touches (dynamic partition
-overwrite); every other date's files are left alone.
+The daily layer is stored as Parquet partitioned by ``report_month`` (the
+first day of the report date's month), one file per month: the layer holds
+only a few rows per city and day, and stale stations spread it over years,
+so per-date partitions would mean thousands of tiny files to write and to
+list on every read. A late batch of cleaned rows only rewrites the months it
+touches (dynamic partition overwrite); every other month's files are left
+alone.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aqspark import schemas
 from aqspark.functions.time import utc_date
@@ -21,6 +25,30 @@ from aqspark.sources.scratch import shared_root
 from aqspark.sources.sinks import append_to_table, assign_surrogate_ids, rebuild_table, stamp
 
 
+MONTH_COLUMN = "report_month"
+DAILY_STORED = T.StructType(list(schemas.DAILY.fields) + [T.StructField(MONTH_COLUMN, T.DateType())])
+
+
+def _month(date_col: str = "report_date"):
+    return F.trunc(F.col(date_col), "month")
+
+
+def write_daily(daily: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False) -> None:
+    """Write daily rows partitioned by month, one file per month.
+
+    ``dynamic`` replaces only the months present in ``daily``.
+    """
+    writer = (
+        daily.select(*schemas.DAILY_COLUMNS)
+        .withColumn(MONTH_COLUMN, _month())
+        .repartition(MONTH_COLUMN)
+        .write.mode(mode)
+    )
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(MONTH_COLUMN).parquet(path)
+
+
 def build_gold(cleaned: DataFrame, recent: int | None = None, now: datetime | None = None) -> DataFrame:
     """The daily layer: rows with a city and a time, optional recency cut, rounded measures."""
     placed = drop_unplaceable(cleaned)
@@ -55,13 +83,7 @@ def run_gold_job(
     placed = placed.observe(kept_obs, F.count(F.lit(1)).alias("kept_rows"))
     daily = city_daily(placed, rounding="scaled", count_rows="all").select(*schemas.DAILY_COLUMNS)
     out_obs = Observation("gold_written")
-    (
-        daily.observe(out_obs, F.count(F.lit(1)).alias("gold_rows"))
-        .repartition("report_date")
-        .write.mode(mode)
-        .partitionBy("report_date")
-        .parquet(out_path)
-    )
+    write_daily(daily.observe(out_obs, F.count(F.lit(1)).alias("gold_rows")), out_path, mode)
     metrics = {"kept_rows": int(kept_obs.get.get("kept_rows", 0)), "gold_rows": int(out_obs.get.get("gold_rows", 0))}
     if table is not None and metrics["gold_rows"] > 0:
         spark = cleaned.sparkSession
@@ -78,7 +100,7 @@ def run_gold_job(
 
 def read_daily(spark, path: str) -> DataFrame:
     """Read a daily layer folder under its declared schema."""
-    return spark.read.schema(schemas.DAILY).parquet(path).select(*schemas.DAILY_COLUMNS)
+    return spark.read.schema(DAILY_STORED).parquet(path).select(*schemas.DAILY_COLUMNS)
 
 
 def rebuild_daily_table(cleaned: DataFrame, table: str) -> int:
@@ -92,10 +114,10 @@ def merge_late_days(cleaned_all: DataFrame, late: DataFrame, daily_path: str) ->
 
     Only the (city, day) groups the late rows touch are recomputed, from the
     whole cleaned layer restricted to those groups by a semi join; their
-    dates are rewritten by dynamic partition overwrite together with the
-    untouched cities of the same dates, which are carried over as stored.
-    Dates no late row touches are not rewritten. Running the merge again
-    with the same late rows gives the same layer.
+    months are rewritten by dynamic partition overwrite together with the
+    untouched city-days of the same months, which are carried over as
+    stored. Months no late row touches are not rewritten. Running the merge
+    again with the same late rows gives the same layer.
     """
     spark = cleaned_all.sparkSession
     keys = (
@@ -108,20 +130,15 @@ def merge_late_days(cleaned_all: DataFrame, late: DataFrame, daily_path: str) ->
         keys.withColumnRenamed("report_date", "_day"), on=["city", "_day"], how="left_semi"
     ).drop("_day")
     recomputed = city_daily(touched_rows, rounding="scaled", count_rows="all").select(*schemas.DAILY_COLUMNS)
-    touched_days = keys.select("report_date").distinct()
-    existing = read_daily(spark, daily_path)
-    carried = existing.join(touched_days, on="report_date", how="left_semi").join(
-        keys, on=["city", "report_date"], how="left_anti"
+    touched_months = keys.select(_month().alias(MONTH_COLUMN)).distinct()
+    existing = spark.read.schema(DAILY_STORED).parquet(daily_path)
+    carried = (
+        existing.join(touched_months, on=MONTH_COLUMN, how="left_semi")
+        .select(*schemas.DAILY_COLUMNS)
+        .join(keys, on=["city", "report_date"], how="left_anti")
     )
     shared_root(spark)
     merged = carried.unionByName(recomputed).checkpoint(eager=True)
     obs = Observation("late_merge")
-    (
-        merged.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .repartition("report_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date")
-        .parquet(daily_path)
-    )
+    write_daily(merged.observe(obs, F.count(F.lit(1)).alias("rows")), daily_path, dynamic=True)
     return {"rewritten_rows": int(obs.get.get("rows", 0))}

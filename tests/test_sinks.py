@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from aqspark import schemas
+from aqspark.functions.time import utc_date
 from aqspark.plans import gold
 from aqspark.sources import sinks, tables
 from aqspark.sources.scratch import new_work_dir
@@ -89,19 +90,21 @@ def test_surrogate_ids_are_unique_and_above_existing(spark, data_root):
     assert stats[0] == stats[1] == loaded.count() and stats[2] > top
 
 
-def test_late_merge_equals_full_recompute_and_leaves_other_dates(spark, data_root):
+def test_late_merge_equals_full_recompute_and_leaves_other_months(spark, data_root):
     clean = _clean(spark, data_root)
     since = F.lit(dt.datetime(2025, 5, 15, tzinfo=UTC)).cast("timestamp")
     path = new_work_dir(spark, "merge_test")
-    gold.build_gold(clean.where(F.col("processed_at") < since)).write.partitionBy("report_date").parquet(path)
-    stamps = {d: os.path.getmtime(os.path.join(path.replace("file:", ""), d)) for d in os.listdir(path.replace("file:", "")) if d.startswith("report_date=")}
+    local = path.replace("file:", "")
+    gold.write_daily(gold.build_gold(clean.where(F.col("processed_at") < since)), path)
+    stamps = {d: os.path.getmtime(os.path.join(local, d)) for d in os.listdir(local) if d.startswith("report_month=")}
     late = clean.where(F.col("processed_at") >= since)
     gold.merge_late_days(clean, late, path)
     gold.merge_late_days(clean, late, path)
     got = sorted(map(tuple, gold.read_daily(spark, path).collect()), key=str)
     want = sorted(map(tuple, gold.build_gold(clean).collect()), key=str)
     assert got == want
-    touched = {f"report_date={r[0]}" for r in late.select(F.to_date(F.col("recorded_at"))).distinct().collect()}
-    after = {d: os.path.getmtime(os.path.join(path.replace("file:", ""), d)) for d in stamps}
+    months = late.where(F.col("city").isNotNull()).select(F.trunc(utc_date(F.col("recorded_at")), "month")).distinct().collect()
+    touched = {f"report_month={r[0]}" for r in months}
     untouched = [d for d in stamps if d not in touched]
-    assert untouched and all(after[d] == stamps[d] for d in untouched[:50])
+    assert untouched
+    assert all(os.path.getmtime(os.path.join(local, d)) == stamps[d] for d in untouched)
