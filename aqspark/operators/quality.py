@@ -1,15 +1,15 @@
 """Data-quality reports of the Bronze feeds.
 
-Both are single partial/final aggregations over the whole feed (the
-rejection report adds the deduplication window it explains), so they scale
-with the data like the cleaning jobs themselves.
+Both are partial/final hash aggregations over the whole feed, so they scale
+with the data like the cleaning jobs themselves and never hold a group's
+rows in one task.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqspark.functions.time import parse_timestamps
@@ -30,30 +30,31 @@ def sensor_rejections(bronze: DataFrame) -> DataFrame:
     of the same sensor and sent time won), else ``accepted``.
     ``unparsed_times`` counts accepted readings whose time text does not
     parse (they are kept with a NULL time).
+
+    Only counts are needed, so no window ranks the readings: a first hash
+    aggregation counts readings per (sensor, sent time, validity) and a
+    second one sums those per sensor. A key that holds a large share of all
+    readings is combined map-side like any other.
     """
     complete = _present(F.col("pm25")) & _present(F.col("aqi_value"))
     in_range = F.lit(True)
     for name, lo, hi in SENSOR_RANGES:
         c = F.col(name)
         in_range = in_range & _present(c) & (c >= F.lit(lo)) & (c <= F.lit(hi))
-    valid = complete & in_range
-    # rank valid readings per key by delivery; invalid ones sit in their own partition of the window
-    w = Window.partitionBy(valid.alias("_valid"), *[F.col(k) for k in SENSOR_KEY]).orderBy(F.col("reading_id").desc())
-    ranked = bronze.select(
-        "sensor_id",
-        "recorded_at",
-        complete.alias("complete"),
-        valid.alias("valid"),
-        F.row_number().over(w).alias("rank"),
+    per_key = (
+        bronze.select(*SENSOR_KEY, complete.alias("complete"), (complete & in_range).alias("valid"))
+        .groupBy(*SENSOR_KEY, "complete", "valid")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    accepted = F.col("valid") & (F.col("rank") == 1)
-    return ranked.groupBy("sensor_id").agg(
-        F.count(F.lit(1)).alias("delivered"),
-        F.count_if(~F.col("complete")).alias("incomplete"),
-        F.count_if(F.col("complete") & ~F.col("valid")).alias("out_of_range"),
-        F.count_if(F.col("valid") & (F.col("rank") > 1)).alias("superseded"),
-        F.count_if(accepted).alias("accepted"),
-        F.count_if(accepted & parse_timestamps(F.col("recorded_at")).isNull()).alias("unparsed_times"),
+    valid, n = F.col("valid"), F.col("n")
+    unparsed = parse_timestamps(F.col("recorded_at")).isNull()
+    return per_key.groupBy("sensor_id").agg(
+        F.sum(n).alias("delivered"),
+        F.coalesce(F.sum(F.when(~F.col("complete"), n)), F.lit(0)).alias("incomplete"),
+        F.coalesce(F.sum(F.when(F.col("complete") & ~valid, n)), F.lit(0)).alias("out_of_range"),
+        F.coalesce(F.sum(F.when(valid, n - F.lit(1))), F.lit(0)).alias("superseded"),
+        F.count_if(valid).alias("accepted"),
+        F.count_if(valid & unparsed).alias("unparsed_times"),
     )
 
 
