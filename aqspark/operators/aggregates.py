@@ -163,6 +163,22 @@ def city_daily(cleaned: DataFrame, rounding: str = "scaled", count_rows: str = "
     return round_daily(daily_from_partials(daily_partials(rows), count_rows), rounding)
 
 
+def city_hourly_profile(cleaned: DataFrame) -> DataFrame:
+    """Daily cycle per city: mean AQI and PM2.5 by UTC hour of day (0-23), with row counts.
+
+    The hour is taken from the instant's microseconds, so it is the UTC hour
+    whatever the session zone. Rows without a city or time are left out.
+    """
+    placed = cleaned.where(F.col("city").isNotNull() & F.col("recorded_at").isNotNull())
+    micros = F.unix_micros(F.col("recorded_at"))
+    hour = (F.pmod(micros, F.lit(86_400_000_000)) / F.lit(3_600_000_000)).cast("int")
+    return placed.groupBy("city", hour.alias("hour_utc")).agg(
+        exact_avg("aqi_value").alias("avg_aqi"),
+        exact_avg("pm25").alias("avg_pm25"),
+        F.count(F.lit(1)).alias("readings"),
+    )
+
+
 def dominant_risk_by_city(cleaned: DataFrame) -> DataFrame:
     """Per non-NULL city: the most frequent health risk and how often it occurs.
 

@@ -497,6 +497,11 @@ def critical_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.critical_share(_t(spark, data_dir, "aqi_clean"))
 
 
+def city_hourly_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean AQI and PM2.5 per city and UTC hour of day."""
+    return agg.city_hourly_profile(_t(spark, data_dir, "aqi_clean"))
+
+
 def station_map_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map points with mean AQI."""
     return agg.station_map(_t(spark, data_dir, "aqi_clean"))

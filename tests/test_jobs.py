@@ -47,3 +47,13 @@ def test_station_job_appends(spark, data_root, tmp_path):
 def test_report_job(data_root, tmp_path):
     result = main(["report", "city_list", "--data", str(data_root / "sf0.001"), "--out", str(tmp_path / "r")])
     assert result["rows"] > 0
+
+
+def test_silver_job_rerun_with_overwrite_leaves_the_same_rows(spark, data_root, tmp_path):
+    data = str(data_root / "sf0.001")
+    out = str(tmp_path / "cleaned")
+    first = main(["silver", "--data", data, "--out", out, "--clock", "2025-06-01T00:00:00Z"])
+    rows1 = sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
+    second = main(["silver", "--data", data, "--out", out, "--clock", "2025-06-01T00:00:00Z"])
+    rows2 = sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
+    assert first == second and rows1 == rows2 and len(rows1) == first["total_rows"]
