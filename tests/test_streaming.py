@@ -90,3 +90,17 @@ def test_live_daily_summary_after_restart(spark, tmp_path, data_root):
     for a, b in zip(got, want):
         assert a[:2] == b[:2] and a[7:] == b[7:]
         assert all(x == pytest.approx(y, rel=1e-12) if x is not None else y is None for x, y in zip(a[2:7], b[2:7]))
+
+
+def test_failing_table_sink_does_not_stop_the_file_sink(spark, tmp_path):
+    root = str(tmp_path)
+    landing = f"{root}/landing"
+    _readings(spark, FIRST + SECOND).coalesce(2).write.parquet(landing)
+    stream = spark.readStream.schema(schemas.SENSOR_BRONZE).option("maxFilesPerTrigger", 1).parquet(landing)
+    queries = ingest.start_ingest(stream, f"{root}/bronze", f"{root}/ck", table="no_such_db.no_such_table", available_now=True)
+    for q in queries:
+        q.awaitTermination()
+        assert q.exception() is None
+    assert spark.read.parquet(f"{root}/bronze").count() == 7
+    counts = ingest.batch_row_counts(queries[0])
+    assert sum(n for _, n in counts) == 7
