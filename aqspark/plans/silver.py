@@ -162,6 +162,10 @@ def run_silver_job(
     adds them again. The table load gives rows surrogate ``clean_id`` values
     above any already stored. Returns the run counts (rows per feed, total,
     unparseable times), observed while the files are written.
+
+    Each file is sorted by ``recorded_at``, so its row groups carry narrow
+    time ranges and the time cuts readers apply (recent days, the last hours
+    of the dashboard) skip most of them at the Parquet scan.
     """
     obs = Observation("silver_job")
     counted = silver.observe(
@@ -171,7 +175,7 @@ def run_silver_job(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("recorded_at").isNull()).alias("bad_times"),
     )
-    counted.write.mode(mode).parquet(out_path)
+    counted.sortWithinPartitions("recorded_at").write.mode(mode).parquet(out_path)
     metrics = {k: int(v) for k, v in obs.get.items()}
     if table is not None:
         from aqspark.sources.sinks import append_to_table, assign_surrogate_ids
