@@ -10,8 +10,9 @@ per station and instant (one aggregation shuffle, combined map-side), score
 the mean PM2.5 and snap the station to its nearest city with a literal
 expression.
 
-The SQL variants reproduce the warehouse script's rules: newest ingest wins
-per parsed instant, labels by upper band bounds, stations merged by raw city.
+The SQL variants apply the set-based rules of the SQL form of the cleaning:
+newest ingest wins per parsed instant, labels by upper band bounds, stations
+merged by raw city text.
 """
 
 from __future__ import annotations

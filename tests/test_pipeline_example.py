@@ -19,22 +19,22 @@ from aqspark.operators.windows import flag_anomalies
 from aqspark.plans import gold, silver
 from aqspark.sources.sinks import stamp
 
-CENTROIDS = [("Karachi", 0, 24.8607, 67.0011), ("Lahore", 1, 31.5204, 74.3587), ("Islamabad", 2, 33.6844, 73.0479),
-             ("Peshawar", 3, 34.0151, 71.5249), ("Multan", 4, 30.1575, 71.5249)]
+CENTROIDS = [("Saltmarsh", 0, 24.9, 67.0), ("Riverton", 1, 31.5, 74.4), ("Highgate", 2, 33.7, 73.0),
+             ("Northfold", 3, 34.0, 71.5), ("Ashby", 4, 30.2, 71.5)]
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 # (reading_id, sensor, city, pm25, co2, humidity, aqi, time text), in arrival order
 SENSOR_ROWS = [
-    (1, "A", "Lahore", 20.0, 450.0, 50.0, 67.6, "2024-01-01T10:00:00"),
-    (2, "A", "Lahore", 40.0, 500.0, 50.0, 112.1, "2024-01-01T10:00:00"),
-    (3, "A", "Lahore", 100.0, 399.9, 50.0, 174.0, "2024-01-01T10:00:00"),
-    (4, "A", "Lahore", 100.0, 2000.0, 100.0, 174.0, "2024-01-01T11:00:00"),
-    (5, "A", "Lahore", 300.0, 400.0, 0.0, 340.4, "2024-01-01T12:00:00"),
-    (6, "B", "Quetta", 6.0, 410.0, 50.0, 25.0, "2024-01-02T02:00:00+05:00"),
-    (7, "B", "Quetta", None, 410.0, 50.0, 25.0, "2024-01-01T13:00:00"),
-    (8, "B", "Quetta", 6.0, None, 50.0, 25.0, "2024-01-01T14:00:00"),
-    (9, "B", "Quetta", 6.0, 410.0, 50.0, 25.0, "junk"),
+    (1, "A", "Riverton", 20.0, 450.0, 50.0, 67.6, "2024-01-01T10:00:00"),
+    (2, "A", "Riverton", 40.0, 500.0, 50.0, 112.1, "2024-01-01T10:00:00"),
+    (3, "A", "Riverton", 100.0, 399.9, 50.0, 174.0, "2024-01-01T10:00:00"),
+    (4, "A", "Riverton", 100.0, 2000.0, 100.0, 174.0, "2024-01-01T11:00:00"),
+    (5, "A", "Riverton", 300.0, 400.0, 0.0, 340.4, "2024-01-01T12:00:00"),
+    (6, "B", "Dunmore", 6.0, 410.0, 50.0, 25.0, "2024-01-02T02:00:00+05:00"),
+    (7, "B", "Dunmore", None, 410.0, 50.0, 25.0, "2024-01-01T13:00:00"),
+    (8, "B", "Dunmore", 6.0, None, 50.0, 25.0, "2024-01-01T14:00:00"),
+    (9, "B", "Dunmore", 6.0, 410.0, 50.0, 25.0, "junk"),
 ]
 
 # (raw_id, location, latitude, longitude, pollutant, value, time text)
@@ -73,30 +73,30 @@ def test_silver_rows(layers):
     station = sorted((r for r in rows if r.source == "openaq_v3"), key=lambda r: str(r.recorded_at))
     assert len(sensor) == 5 and len(station) == 2
     assert [(r.pm25, r.health_risk) for r in sensor if r.sensor_id == "A"] == [(40.0, "MEDIUM"), (100.0, "HIGH"), (300.0, "CRITICAL")]
-    quetta = [r for r in sensor if r.sensor_id == "B"]
-    assert all(r.latitude is None for r in quetta)
-    times = sorted((r.recorded_at.astimezone(dt.timezone.utc).replace(tzinfo=None) if r.recorded_at else None) is None for r in quetta)
+    dunmore = [r for r in sensor if r.sensor_id == "B"]
+    assert all(r.latitude is None for r in dunmore)
+    times = sorted((r.recorded_at.astimezone(dt.timezone.utc).replace(tzinfo=None) if r.recorded_at else None) is None for r in dunmore)
     assert times == [False, True]
     first, second = station
-    assert (first.city, first.pm25, first.pm10, first.aqi_value, first.health_risk) == ("Lahore", 30.0, 60.0, 88.6, "LOW")
+    assert (first.city, first.pm25, first.pm10, first.aqi_value, first.health_risk) == ("Riverton", 30.0, 60.0, 88.6, "LOW")
     assert (second.pm25, second.pm10, second.aqi_value, second.health_risk) == (None, 80.0, None, None)
 
 
 def test_gold_rows(layers):
     _, _, cleaned = layers
     got = {r.city: r for r in gold.build_gold(cleaned).collect()}
-    assert set(got) == {"Lahore", "Quetta"}
-    lahore, quetta = got["Lahore"], got["Quetta"]
-    assert lahore.report_date == dt.date(2024, 1, 1) and quetta.report_date == dt.date(2024, 1, 1)
-    assert (lahore.avg_aqi, lahore.max_aqi, lahore.min_aqi, lahore.avg_pm25, lahore.avg_co2) == (178.8, 340.4, 88.6, 117.5, 966.7)
-    assert (lahore.dominant_risk, lahore.reading_count) == ("CRITICAL", 5)
-    assert (quetta.avg_aqi, quetta.avg_pm25, quetta.avg_co2, quetta.dominant_risk, quetta.reading_count) == (25.0, 6.0, 410.0, "LOW", 1)
+    assert set(got) == {"Riverton", "Dunmore"}
+    riverton, dunmore = got["Riverton"], got["Dunmore"]
+    assert riverton.report_date == dt.date(2024, 1, 1) and dunmore.report_date == dt.date(2024, 1, 1)
+    assert (riverton.avg_aqi, riverton.max_aqi, riverton.min_aqi, riverton.avg_pm25, riverton.avg_co2) == (178.8, 340.4, 88.6, 117.5, 966.7)
+    assert (riverton.dominant_risk, riverton.reading_count) == ("CRITICAL", 5)
+    assert (dunmore.avg_aqi, dunmore.avg_pm25, dunmore.avg_co2, dunmore.dominant_risk, dunmore.reading_count) == (25.0, 6.0, 410.0, "LOW", 1)
 
 
 def test_live_view_counts_rows_with_an_index(layers):
     _, _, cleaned = layers
     live = {r.city: r.reading_count for r in agg.city_daily(cleaned, rounding="none", count_rows="aqi").collect()}
-    assert live["Lahore"] == 4
+    assert live["Riverton"] == 4
 
 
 def test_spikes(layers):
@@ -105,8 +105,8 @@ def test_spikes(layers):
     spikes = [(r.sensor_id, r.pm25) for r in flagged.where("is_anomaly").collect()]
     assert spikes == [("A", 300.0)]
     assert topk.anomalies_last_hour(flagged).first().anomalies == 0
-    lahore = flag_anomalies(sensor_rows(city_filter(cleaned, ["Lahore"])))
-    assert topk.anomalies_last_hour(lahore).first().anomalies == 1
+    riverton = flag_anomalies(sensor_rows(city_filter(cleaned, ["Riverton"])))
+    assert topk.anomalies_last_hour(riverton).first().anomalies == 1
 
 
 def test_counts_add_up(layers):
