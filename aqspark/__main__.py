@@ -1,9 +1,10 @@
 """Command-line jobs, for ``spark-submit`` or ``python -m aqspark``.
 
     python -m aqspark layers  --root /lake [--prefix dev_]
-    python -m aqspark silver  --data /landing --out /lake/cleaned [--table clean.aqi_clean] [--clock 2025-06-01T00:00:00Z]
-    python -m aqspark gold    --cleaned /lake/cleaned --out /lake/daily [--recent-days 30 --now 2025-06-01T00:00:00Z]
-                              [--table analytics.city_daily --table-mode rebuild]
+    python -m aqspark silver  --data /landing --out /lake/cleaned [--bronze-db raw] [--table clean.aqi_clean]
+                              [--clock 2025-06-01T00:00:00Z]
+    python -m aqspark gold    (--cleaned /lake/cleaned | --cleaned-table clean.aqi_clean) --out /lake/daily
+                              [--recent-days 30 --now 2025-06-01T00:00:00Z] [--table analytics.city_daily --table-mode rebuild]
     python -m aqspark stations --data /landing --out /lake/openaq_raw
     python -m aqspark report  city_daily --data /lake/tables --out /lake/reports/city_daily
 
@@ -23,7 +24,7 @@ from aqspark import schemas
 from aqspark.dimensions import load_bands, load_centroids
 from aqspark.plans import gold, queries, silver, stations
 from aqspark.sources.catalog import create_layers
-from aqspark.sources.tables import read_table
+from aqspark.sources.tables import read_catalog_table, read_table
 
 
 def _instant(text: str | None) -> datetime | None:
@@ -39,14 +40,17 @@ def _parser() -> argparse.ArgumentParser:
     layers.add_argument("--prefix", default="")
 
     s = sub.add_parser("silver", help="Bronze -> cleaned layer")
-    s.add_argument("--data", required=True, help="folder with iot_readings, openaq_raw, city_centroids, aqi_bands")
+    s.add_argument("--data", required=True, help="folder with city_centroids and aqi_bands (and the Bronze tables)")
+    s.add_argument("--bronze-db", help="read iot_readings and openaq_raw from this catalog database instead")
     s.add_argument("--out", required=True)
     s.add_argument("--mode", default="overwrite", choices=["overwrite", "append"])
     s.add_argument("--table")
     s.add_argument("--clock")
 
     g = sub.add_parser("gold", help="cleaned layer -> daily layer")
-    g.add_argument("--cleaned", required=True)
+    src = g.add_mutually_exclusive_group(required=True)
+    src.add_argument("--cleaned", help="cleaned-layer Parquet folder")
+    src.add_argument("--cleaned-table", help="cleaned-layer catalog table")
     g.add_argument("--out", required=True)
     g.add_argument("--recent-days", type=int)
     g.add_argument("--now")
@@ -72,9 +76,15 @@ def main(argv: list[str] | None = None) -> dict:
         result = {"tables": create_layers(spark, args.root, args.prefix)}
     elif args.job == "silver":
         centroids = read_table(spark, args.data, "city_centroids")
+        if args.bronze_db:
+            sensors = read_catalog_table(spark, f"{args.bronze_db}.iot_readings").select(*schemas.SENSOR_BRONZE.fieldNames())
+            stations_raw = read_catalog_table(spark, f"{args.bronze_db}.openaq_raw").select(*schemas.STATION_BRONZE.fieldNames())
+        else:
+            sensors = read_table(spark, args.data, "iot_readings")
+            stations_raw = read_table(spark, args.data, "openaq_raw")
         cleaned = silver.build_silver(
-            read_table(spark, args.data, "iot_readings"),
-            read_table(spark, args.data, "openaq_raw"),
+            sensors,
+            stations_raw,
             centroids,
             load_bands(read_table(spark, args.data, "aqi_bands")),
             load_centroids(centroids),
@@ -82,7 +92,10 @@ def main(argv: list[str] | None = None) -> dict:
         )
         result = silver.run_silver_job(cleaned, args.out, mode=args.mode, table=args.table)
     elif args.job == "gold":
-        cleaned = spark.read.schema(schemas.SILVER_FILES).parquet(args.cleaned)
+        if args.cleaned_table:
+            cleaned = read_catalog_table(spark, args.cleaned_table).select(*schemas.SILVER_FILES.fieldNames())
+        else:
+            cleaned = spark.read.schema(schemas.SILVER_FILES).parquet(args.cleaned)
         now = _instant(args.now) or (datetime.now().astimezone() if args.recent_days is not None else None)
         result = gold.run_gold_job(
             cleaned, args.out, recent=args.recent_days, now=now, table=args.table, table_mode=args.table_mode

@@ -57,3 +57,20 @@ def test_silver_job_rerun_with_overwrite_leaves_the_same_rows(spark, data_root,
     second = main(["silver", "--data", data, "--out", out, "--clock", "2025-06-01T00:00:00Z"])
     rows2 = sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
     assert first == second and rows1 == rows2 and len(rows1) == first["total_rows"]
+
+
+def test_jobs_read_layer_tables(spark, data_root, tmp_path):
+    data = str(data_root / "sf0.001")
+    prefix = f"k{uuid.uuid4().hex[:6]}_"
+    create_layers(spark, str(tmp_path / "lake"), prefix)
+    from aqspark.sources.sinks import append_to_table
+    from aqspark.sources.tables import read_table
+
+    append_to_table(read_table(spark, data, "iot_readings"), f"{prefix}raw.iot_readings")
+    append_to_table(read_table(spark, data, "openaq_raw"), f"{prefix}raw.openaq_raw")
+    from_tables = main(["silver", "--data", data, "--bronze-db", f"{prefix}raw", "--out", str(tmp_path / "c1"),
+                        "--table", f"{prefix}clean.aqi_clean"])
+    from_files = main(["silver", "--data", data, "--out", str(tmp_path / "c2")])
+    assert {k: from_tables[k] for k in from_files} == from_files
+    daily = main(["gold", "--cleaned-table", f"{prefix}clean.aqi_clean", "--out", str(tmp_path / "d")])
+    assert daily["gold_rows"] > 0
