@@ -27,6 +27,28 @@ from aqspark.sources.catalog import create_layers
 from aqspark.sources.tables import read_catalog_table, read_table
 
 
+# Execution defaults for large inputs, applied only where spark-submit did not set
+# the key: adaptive execution coalesces small shuffles and splits skewed join
+# partitions; a high initial partition count keeps each shuffle partition of a
+# very large input near the advisory size.
+LARGE_INPUT_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Set ``LARGE_INPUT_DEFAULTS`` for every key the submitted configuration leaves unset."""
+    submitted = spark.sparkContext.getConf()
+    for key, value in LARGE_INPUT_DEFAULTS.items():
+        if not submitted.contains(key):
+            spark.conf.set(key, value)
+
+
 def _instant(text: str | None) -> datetime | None:
     return datetime.fromisoformat(text.replace("Z", "+00:00")) if text else None
 
@@ -72,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> dict:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"aqspark-{args.job}").getOrCreate()
+    apply_defaults(spark)
     if args.job == "layers":
         result = {"tables": create_layers(spark, args.root, args.prefix)}
     elif args.job == "silver":
