@@ -42,7 +42,12 @@ LARGE_INPUT_DEFAULTS = {
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Set ``LARGE_INPUT_DEFAULTS`` for every key the submitted configuration leaves unset."""
+    """Set ``LARGE_INPUT_DEFAULTS`` for every key the submitted configuration leaves unset.
+
+    Local sessions keep their own settings.
+    """
+    if spark.sparkContext.master.startswith("local"):
+        return
     submitted = spark.sparkContext.getConf()
     for key, value in LARGE_INPUT_DEFAULTS.items():
         if not submitted.contains(key):
