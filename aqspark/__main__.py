@@ -30,7 +30,8 @@ from aqspark.sources.tables import read_catalog_table, read_table
 # Execution defaults for large inputs, applied only where spark-submit did not set
 # the key: adaptive execution coalesces small shuffles and splits skewed join
 # partitions; a high initial partition count keeps each shuffle partition of a
-# very large input near the advisory size.
+# very large input near the advisory size; MIN/MAX/COUNT over Parquet (the
+# largest stored id before a load) are answered from file footers.
 LARGE_INPUT_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -38,6 +39,7 @@ LARGE_INPUT_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
