@@ -12,7 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqspark.functions.time import parse_timestamps
+from aqspark.dimensions import SENSOR_SOURCE
+from aqspark.functions.time import parse_timestamps, utc_date
 from aqspark.operators.filters import SENSOR_RANGES
 from aqspark.operators.windows import SENSOR_KEY
 
@@ -83,3 +84,42 @@ def station_staleness(station_bronze: DataFrame, now: datetime, stale_days: int
         lag.alias("lag_hours"),
         F.coalesce(F.col("newest_reading") < now_col - F.make_dt_interval(F.lit(stale_days)), F.lit(True)).alias("stale"),
     )
+
+
+def sensor_drift(cleaned: DataFrame) -> DataFrame:
+    """Per sensor, city and UTC week: the sensor's median PM2.5 next to its city's.
+
+    ``week_start`` is the Monday (UTC) of the reading's week. ``city_median``
+    is the exact median over all sensor readings of that city and week, and
+    ``ratio`` = sensor median / city median (NULL when the city median is 0
+    or missing). A sensor reading consistently above or below its city shows
+    a ratio far from 1 week after week.
+
+    Both medians are aggregates whose buffers hold value counts, so a city
+    holding a large share of all readings is combined map-side; the city
+    medians (one row per city and week) are joined back on their key.
+    """
+    rows = cleaned.where(
+        (F.col("source") == F.lit(SENSOR_SOURCE))
+        & F.col("sensor_id").isNotNull()
+        & F.col("city").isNotNull()
+        & F.col("recorded_at").isNotNull()
+    ).select(
+        "sensor_id",
+        "city",
+        F.nanvl(F.col("pm25"), F.lit(None).cast("double")).alias("pm25"),
+        utc_week_start(F.col("recorded_at")).alias("week_start"),
+    )
+    per_sensor = rows.groupBy("sensor_id", "city", "week_start").agg(
+        F.median("pm25").alias("sensor_median"), F.count("pm25").alias("readings")
+    )
+    per_city = rows.groupBy("city", "week_start").agg(F.median("pm25").alias("city_median"))
+    joined = per_sensor.join(per_city, on=["city", "week_start"], how="left")
+    ratio = F.when(F.col("city_median") != F.lit(0.0), F.col("sensor_median") / F.col("city_median"))
+    return joined.select("sensor_id", "city", "week_start", "readings", "sensor_median", "city_median", ratio.alias("ratio"))
+
+
+def utc_week_start(ts):
+    """Monday (UTC) of the week an instant falls in, independent of the session zone."""
+    day = utc_date(ts)
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)).cast("int"))

@@ -525,3 +525,8 @@ def rejection_report_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_staleness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: newest measurement and arrival, lag and staleness at the run clock."""
     return quality.station_staleness(_t(spark, data_dir, "openaq_raw"), RUN_CLOCK, RECENT_DAYS_SHORT)
+
+
+def sensor_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and UTC week: the sensor's median PM2.5 against its city's."""
+    return quality.sensor_drift(_t(spark, data_dir, "aqi_clean"))
