@@ -14,8 +14,8 @@ p AS (
   WHERE pollutant_type IN ('pm25', 'pm10') AND NOT isnan(pollutant_value) AND pollutant_value > 0),
 w AS (
   SELECT location_id, station_name, city, country_code, latitude, longitude, ts,
-         avg(pollutant_value) FILTER (WHERE pollutant_type = 'pm25') AS pm25,
-         avg(pollutant_value) FILTER (WHERE pollutant_type = 'pm10') AS pm10,
+         avg(TRY_CAST(CAST(pollutant_value AS VARCHAR) AS DECIMAL(38, 18))) FILTER (WHERE pollutant_type = 'pm25') AS pm25,
+         avg(TRY_CAST(CAST(pollutant_value AS VARCHAR) AS DECIMAL(38, 18))) FILTER (WHERE pollutant_type = 'pm10') AS pm10,
          row_number() OVER () AS gid
   FROM p
   WHERE location_id IS NOT NULL AND station_name IS NOT NULL AND city IS NOT NULL AND country_code IS NOT NULL
@@ -39,8 +39,8 @@ base AS (
 rc AS (SELECT city, report_date, health_risk, count(*) AS n FROM base WHERE health_risk IS NOT NULL GROUP BY ALL),
 dom AS (SELECT city, report_date, health_risk FROM rc
         QUALIFY row_number() OVER (PARTITION BY city, report_date ORDER BY n DESC, health_risk) = 1),
-agg AS (SELECT city, report_date, avg(aqi_value) AS avg_aqi, max(aqi_value) AS max_aqi, min(aqi_value) AS min_aqi,
-               avg(pm25) AS avg_pm25, avg(co2_ppm) AS avg_co2, count(*) AS reading_count
+agg AS (SELECT city, report_date, avg(TRY_CAST(CAST(aqi_value AS VARCHAR) AS DECIMAL(38, 18))) AS avg_aqi, max(aqi_value) AS max_aqi, min(aqi_value) AS min_aqi,
+               avg(TRY_CAST(CAST(pm25 AS VARCHAR) AS DECIMAL(38, 18))) AS avg_pm25, avg(TRY_CAST(CAST(co2_ppm AS VARCHAR) AS DECIMAL(38, 18))) AS avg_co2, count(*) AS reading_count
         FROM base GROUP BY city, report_date),
 daily AS (
   SELECT a.city, a.report_date,

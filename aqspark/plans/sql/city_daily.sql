@@ -5,8 +5,8 @@ WITH base AS (
 rc AS (SELECT city, report_date, health_risk, count(*) AS n FROM base WHERE health_risk IS NOT NULL GROUP BY ALL),
 dom AS (SELECT city, report_date, health_risk FROM rc
         QUALIFY row_number() OVER (PARTITION BY city, report_date ORDER BY n DESC, health_risk) = 1),
-agg AS (SELECT city, report_date, avg(aqi_value) AS avg_aqi, max(aqi_value) AS max_aqi, min(aqi_value) AS min_aqi,
-               avg(pm25) AS avg_pm25, avg(co2_ppm) AS avg_co2, count(*) AS reading_count
+agg AS (SELECT city, report_date, avg(TRY_CAST(CAST(aqi_value AS VARCHAR) AS DECIMAL(38, 18))) AS avg_aqi, max(aqi_value) AS max_aqi, min(aqi_value) AS min_aqi,
+               avg(TRY_CAST(CAST(pm25 AS VARCHAR) AS DECIMAL(38, 18))) AS avg_pm25, avg(TRY_CAST(CAST(co2_ppm AS VARCHAR) AS DECIMAL(38, 18))) AS avg_co2, count(*) AS reading_count
         FROM base GROUP BY city, report_date)
 SELECT a.city, a.report_date,
   round_even(a.avg_aqi * 10, 0) / 10 AS avg_aqi, round_even(a.max_aqi * 10, 0) / 10 AS max_aqi,

@@ -5,8 +5,8 @@ WITH p AS (
   WHERE pollutant_type IN ('pm25', 'pm10') AND NOT isnan(pollutant_value) AND pollutant_value > 0),
 w AS (
   SELECT city, ts,
-         avg(pollutant_value) FILTER (WHERE pollutant_type = 'pm25') AS pm25,
-         avg(pollutant_value) FILTER (WHERE pollutant_type = 'pm10') AS pm10,
+         avg(TRY_CAST(CAST(pollutant_value AS VARCHAR) AS DECIMAL(38, 18))) FILTER (WHERE pollutant_type = 'pm25') AS pm25,
+         avg(TRY_CAST(CAST(pollutant_value AS VARCHAR) AS DECIMAL(38, 18))) FILTER (WHERE pollutant_type = 'pm10') AS pm10,
          min(latitude) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS lat
   FROM p GROUP BY city, ts),
 l AS (

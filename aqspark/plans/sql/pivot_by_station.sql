@@ -7,8 +7,8 @@ WITH p AS (
   FROM openaq_raw
   WHERE pollutant_type IN ('pm25', 'pm10') AND NOT isnan(pollutant_value) AND pollutant_value > 0)
 SELECT location_id, station_name, city, country_code, latitude, longitude, ts AS recorded_at,
-       avg(pollutant_value) FILTER (WHERE pollutant_type = 'pm25') AS pm25,
-       avg(pollutant_value) FILTER (WHERE pollutant_type = 'pm10') AS pm10
+       avg(TRY_CAST(CAST(pollutant_value AS VARCHAR) AS DECIMAL(38, 18))) FILTER (WHERE pollutant_type = 'pm25') AS pm25,
+       avg(TRY_CAST(CAST(pollutant_value AS VARCHAR) AS DECIMAL(38, 18))) FILTER (WHERE pollutant_type = 'pm10') AS pm10
 FROM p
 WHERE location_id IS NOT NULL AND station_name IS NOT NULL AND city IS NOT NULL AND country_code IS NOT NULL
   AND latitude IS NOT NULL AND longitude IS NOT NULL AND ts IS NOT NULL
