@@ -10,11 +10,14 @@ appended to Parquet with the file sink's exactly-once commit log.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aqspark.plans.stations import to_station_bronze
 from aqspark.sources import landing
+from aqspark.sources.sinks import append_to_table
 
 BRONZE_STATION_COLUMNS = [
     "location_id",
@@ -58,10 +61,43 @@ def start_bronze_stations(
     checkpoint: str,
     available_now: bool = False,
     interval: str = "1 minute",
+    table: str | None = None,
 ) -> StreamingQuery:
-    """Append station Bronze rows as responses land; restarts resume from ``checkpoint``."""
+    """Append station Bronze rows as responses land; restarts resume from ``checkpoint``.
+
+    Rows go to Parquet files at ``out_path``. With ``table``, each micro-batch
+    is written to its own ``batch_id=`` folder under ``out_path`` (overwritten
+    if the batch is replayed) and also appended to that station Bronze table
+    with new ``raw_id`` values and the batch's load time as ``ingested_at``;
+    a batch whose table load already completed is recognised by its marker
+    and not loaded again.
+    """
     dimension = landing.station_dimension(pages).cache()
     rows = bronze_rows_from_stream(docs, dimension)
-    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    marks = f"{checkpoint}/table_loaded"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        persisted = batch.persist()
+        persisted.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        mark = f"{marks}/batch={batch_id}"
+        if not _exists(spark, mark):
+            append_to_table(to_station_bronze(persisted, spark.table(table)), table)
+            spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(mark)
+        persisted.unpersist()
+
+    if table is None:
+        writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+        return writer.start(out_path)
+    writer = rows.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start(out_path)
+    return writer.start()
+
+
+def _exists(spark, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False

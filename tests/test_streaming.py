@@ -104,3 +104,30 @@ def test_failing_table_sink_does_not_stop_the_file_sink(spark, tmp_path):
     assert spark.read.parquet(f"{root}/bronze").count() == 7
     counts = ingest.batch_row_counts(queries[0])
     assert sum(n for _, n in counts) == 7
+
+
+def test_station_stream_loads_the_bronze_table(spark, data_root, tmp_path):
+    import uuid
+
+    from aqspark.sources.catalog import create_layers
+    from aqspark.sources.landing import bronze_station_rows
+    from aqspark.streaming.stations import BRONZE_STATION_COLUMNS, start_bronze_stations
+
+    folder = str(data_root / "sf0.001")
+    pages = spark.read.parquet(f"{folder}/station_pages.parquet")
+    docs = spark.read.parquet(f"{folder}/latest_docs.parquet")
+    prefix = f"s{uuid.uuid4().hex[:6]}_"
+    create_layers(spark, str(tmp_path / "lake"), prefix)
+    landing = str(tmp_path / "landing")
+    mid = docs.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    for part in (docs.where(F.col("fetched_at") <= F.lit(mid)), docs.where(F.col("fetched_at") > F.lit(mid))):
+        part.write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schemas.LATEST_DOCS).parquet(landing)
+        start_bronze_stations(stream, pages, str(tmp_path / "out"), str(tmp_path / "ck"), available_now=True,
+                              table=f"{prefix}raw.openaq_raw").awaitTermination()
+    want = sorted(map(tuple, bronze_station_rows(pages, docs).collect()), key=str)
+    files = sorted(map(tuple, spark.read.parquet(str(tmp_path / "out")).select(*BRONZE_STATION_COLUMNS).collect()), key=str)
+    table = spark.table(f"{prefix}raw.openaq_raw")
+    assert files == want
+    assert table.count() == len(want) == table.select("raw_id").distinct().count()
+    assert table.where(F.col("ingested_at").isNull()).count() == 0
