@@ -33,16 +33,19 @@ def run_bronze_stations_job(
 ) -> dict:
     """Append station Bronze rows built from landed JSON; returns counts.
 
-    ``skipped_responses`` counts landed responses that were not successful.
+    ``failed_responses`` counts landed responses that were not successful,
+    ``malformed_responses`` successful ones whose body could not be read, and
+    ``skipped_responses`` both together; all are observed during the write.
     """
     spark = pages.sparkSession
     obs = Observation("landed_docs")
+    parse_obs = Observation("parsed_docs")
     docs = docs.observe(
         obs,
         F.count(F.lit(1)).alias("responses"),
-        F.count_if(F.col("http_status") != F.lit(200)).alias("skipped_responses"),
+        F.count_if(F.col("http_status") != F.lit(200)).alias("failed_responses"),
     )
-    rows = bronze_station_rows(pages, docs)
+    rows = bronze_station_rows(pages, docs, observation=parse_obs)
     metrics: dict = {}
     if table is not None:
         shaped = to_station_bronze(rows, spark.table(table), clock)
@@ -59,4 +62,6 @@ def run_bronze_stations_job(
     else:
         raise ValueError("give an output path or a table")
     metrics.update({k: int(v) for k, v in obs.get.items()})
+    metrics.update({k: int(v) for k, v in parse_obs.get.items()})
+    metrics["skipped_responses"] = metrics["failed_responses"] + metrics["malformed_responses"]
     return metrics

@@ -74,3 +74,18 @@ def test_jobs_read_layer_tables(spark, data_root, tmp_path):
     assert {k: from_tables[k] for k in from_files} == from_files
     daily = main(["gold", "--cleaned-table", f"{prefix}clean.aqi_clean", "--out", str(tmp_path / "d")])
     assert daily["gold_rows"] > 0
+
+
+def test_station_job_counts_skipped_responses(spark, data_root, tmp_path):
+    import duckdb
+
+    data = str(data_root / "odd")
+    counts = main(["stations", "--data", data, "--out", str(tmp_path / "raw")])
+    con = duckdb.connect()
+    failed = con.execute(f"SELECT count(*) FROM '{data}/latest_docs.parquet' WHERE http_status <> 200").fetchone()[0]
+    malformed = con.execute(
+        f"SELECT count(*) FROM (SELECT DISTINCT * FROM '{data}/latest_docs.parquet') WHERE http_status = 200 AND NOT json_valid(body)"
+    ).fetchone()[0]
+    assert counts["failed_responses"] == failed
+    assert counts["malformed_responses"] == malformed
+    assert counts["skipped_responses"] == failed + malformed
