@@ -1,9 +1,9 @@
 """Aggregations: station pivots, the daily city layer and dashboard figures.
 
-Every aggregate here is algebraic or has a bounded buffer (``mode`` keeps a
-count per distinct label, at most four), so Spark combines rows map-side
-before the shuffle and a hot city, station or day never lands whole in one
-task.
+Every aggregate here is algebraic (sums, counts, min, max), so Spark combines
+rows map-side before the shuffle and a hot city, station or day never lands
+whole in one task. The dominant health risk is counted per (city, day,
+label) in a first hash aggregation and chosen in a second, small one.
 """
 
 from __future__ import annotations
