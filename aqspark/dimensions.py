@@ -9,14 +9,22 @@ broadcast blindly.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aqspark import schemas
 
+log = logging.getLogger(__name__)
+
 MAX_DIMENSION_ROWS = 1000
 
+# Largest data-derived lookup (one row per sensor, or per station sensor) that
+# is broadcast; at a few dozen bytes a row this stays well under 100 MB.
+MAX_BROADCAST_LOOKUP_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Band:
@@ -124,3 +132,22 @@ def small_frame(df: DataFrame, what: str, key: str | None = None) -> DataFrame:
             seen.setdefault(r[key], r)
         rows = list(seen.values())
     return df.sparkSession.createDataFrame(rows, df.schema)
+
+
+def broadcast_if_bounded(lookup: DataFrame, what: str, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
+    """Materialise a lookup derived from the data and broadcast it only if it is small.
+
+    The lookup (one row per sensor, say) is computed once into the shared
+    checkpoint folder, which also cuts its lineage, and counted there. At or
+    under ``max_rows`` rows it is marked for broadcast, so the large side of
+    the join is never shuffled; above that it is returned as is and the join
+    shuffles both sides, with adaptive execution splitting skewed partitions.
+    """
+    from aqspark.sources.scratch import shared_root
+
+    shared_root(lookup.sparkSession)
+    frozen = lookup.checkpoint(eager=True)
+    rows = frozen.count()
+    small = rows <= max_rows
+    log.info("%s: %d rows, %s", what, rows, "broadcast" if small else "shuffle join")
+    return F.broadcast(frozen) if small else frozen

@@ -8,8 +8,9 @@ The anomaly baseline is a per-sensor aggregate joined back to the rows, never
 a window over a sensor's whole history: one sensor may hold a third of all
 readings, and an aggregate is combined map-side (the exact median's buffer is
 a value -> count map, bounded by the sensor's distinct values, not its row
-count). The joined side has one row per sensor and adaptive execution
-broadcasts it once its real size is known.
+count). The joined side has one row per sensor; it is materialised once and
+broadcast when its row count is within a fixed bound, so the readings are
+never shuffled for the join.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aqspark.dimensions import broadcast_if_bounded
 from aqspark.functions.aqi import nan_to_null
 from aqspark.functions.time import parse_timestamps
 from aqspark.operators.filters import drop_incomplete, validate_ranges
@@ -84,7 +86,7 @@ def flag_anomalies(sensor_rows: DataFrame, exact: bool = True) -> DataFrame:
     The median covers each sensor's whole history as given. ``is_anomaly``
     is never NULL: a NULL reading or median gives false.
     """
-    medians = sensor_medians(sensor_rows, exact)
+    medians = broadcast_if_bounded(sensor_medians(sensor_rows, exact), "sensor medians")
     flagged = sensor_rows.join(medians, on="sensor_id", how="left")
     med = F.col("median_pm25")
     spike = (med > F.lit(0.0)) & (nan_to_null(F.col("pm25")) >= F.lit(2.0) * med)

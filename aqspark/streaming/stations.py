@@ -1,11 +1,12 @@
 """Streaming station Bronze: landed latest-measurement responses as they arrive.
 
 The station pages are static for the life of the query: they are read once
-at start and joined to the stream as a per-sensor dimension. Identical
-landing rows are dropped with streaming deduplication on the three small
-columns plus a body digest; without a watermark (a repeat may land any time
-later) that state keeps one small key per distinct landing. Output is
-appended to Parquet with the file sink's exactly-once commit log.
+at start, materialised as a per-sensor dimension and joined to the stream
+(broadcast while within its row bound). Identical landing rows are dropped
+with streaming deduplication on the three small columns plus a body digest;
+without a watermark (a repeat may land any time later) that state keeps one
+small key per distinct landing. Output is appended to Parquet with the file
+sink's exactly-once commit log.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aqspark.dimensions import broadcast_if_bounded
 from aqspark.plans.stations import to_station_bronze
 from aqspark.sources import landing
 from aqspark.sources.sinks import append_to_table
@@ -72,7 +74,7 @@ def start_bronze_stations(
     a batch whose table load already completed is recognised by its marker
     and not loaded again.
     """
-    dimension = landing.station_dimension(pages).cache()
+    dimension = broadcast_if_bounded(landing.station_dimension(pages), "station sensors")
     rows = bronze_rows_from_stream(docs, dimension)
     marks = f"{checkpoint}/table_loaded"
 
