@@ -74,6 +74,23 @@ def test_cleaned_sensor_upsert_keeps_the_last_delivery(spark, tmp_path):
     want = sorted(tuple(r) for r in silver_sensors(_readings(spark, FIRST + SECOND), centroids).collect())
     assert got == want
     assert 1 not in {r[0] for r in got} and 5 in {r[0] for r in got}
+    version = cleaned.compact_cleaned_sensors(spark, f"{root}/cleaned")
+    assert version is not None
+    assert cleaned.compact_cleaned_sensors(spark, f"{root}/cleaned") == version
+    compacted = sorted(tuple(r) for r in cleaned.read_cleaned_sensors(spark, f"{root}/cleaned").collect())
+    assert compacted == want
+
+
+def test_later_batches_win_over_a_snapshot(spark, tmp_path):
+    target = str(tmp_path / "cleaned")
+    centroids = spark.createDataFrame(CENTROIDS, schemas.CITY_CENTROIDS)
+    cleaned.write_delta(cleaned.cleaned_sensor_delta(_readings(spark, FIRST), centroids), target, 0)
+    assert cleaned.compact_cleaned_sensors(spark, target) == 0
+    cleaned.write_delta(cleaned.cleaned_sensor_delta(_readings(spark, SECOND), centroids), target, 1)
+    cleaned.write_delta(cleaned.cleaned_sensor_delta(_readings(spark, SECOND), centroids), target, 1)
+    got = sorted(tuple(r) for r in cleaned.read_cleaned_sensors(spark, target).collect())
+    want = sorted(tuple(r) for r in silver_sensors(_readings(spark, FIRST + SECOND), centroids).collect())
+    assert got == want
 
 
 def test_live_daily_summary_after_restart(spark, tmp_path, data_root):
