@@ -7,6 +7,7 @@
                               [--recent-days 30 --now 2025-06-01T00:00:00Z] [--table analytics.city_daily --table-mode rebuild]
     python -m aqspark stations --data /landing --out /lake/openaq_raw
     python -m aqspark report  city_daily --data /lake/tables --out /lake/reports/city_daily
+    python -m aqspark compact --target /lake/cleaned_sensors
 
 Each job prints its run counts as one JSON line. The session comes from
 ``spark-submit`` (master, resources, ``spark.checkpoint.dir``).
@@ -25,6 +26,7 @@ from aqspark.dimensions import load_bands, load_centroids
 from aqspark.plans import gold, queries, silver, stations
 from aqspark.sources.catalog import create_layers
 from aqspark.sources.tables import read_catalog_table, read_table
+from aqspark.streaming.cleaned import compact_cleaned_sensors
 
 
 # Execution defaults for large inputs, applied only where spark-submit did not set
@@ -91,6 +93,9 @@ def _parser() -> argparse.ArgumentParser:
     st.add_argument("--out", required=True)
     st.add_argument("--clock")
 
+    c = sub.add_parser("compact", help="compact the streamed cleaned sensor rows into a new snapshot")
+    c.add_argument("--target", required=True)
+
     r = sub.add_parser("report", help="write one named report as Parquet")
     r.add_argument("name")
     r.add_argument("--data", required=True)
@@ -137,6 +142,8 @@ def main(argv: list[str] | None = None) -> dict:
             out_path=args.out,
             clock=_instant(args.clock),
         )
+    elif args.job == "compact":
+        result = {"snapshot_version": compact_cleaned_sensors(spark, args.target)}
     else:
         report = getattr(queries, f"{args.name}_report", None)
         if report is None:

@@ -89,3 +89,13 @@ def test_station_job_counts_skipped_responses(spark, data_root, tmp_path):
     assert counts["failed_responses"] == failed
     assert counts["malformed_responses"] == malformed
     assert counts["skipped_responses"] == failed + malformed
+
+
+def test_compact_job(spark, tmp_path):
+    from aqspark.streaming import cleaned
+
+    target = str(tmp_path / "cs")
+    assert main(["compact", "--target", target]) == {"snapshot_version": None}
+    rows = spark.createDataFrame([], cleaned.CLEANED_SENSOR_ROWS)
+    cleaned.write_delta(rows, target, 3)
+    assert main(["compact", "--target", target]) == {"snapshot_version": 3}
