@@ -96,6 +96,7 @@ def test_compact_job(spark, tmp_path):
 
     target = str(tmp_path / "cs")
     assert main(["compact", "--target", target]) == {"snapshot_version": None}
-    rows = spark.createDataFrame([], cleaned.CLEANED_SENSOR_ROWS)
-    cleaned.write_delta(rows, target, 3)
+    # one made-up cleaned sensor row
+    row = (7, "iot_simulator", "Riverton", "S1", 10.0, 12.0, 500.0, 41.7, "Good", "LOW", 31.5, 74.4, None, "junk")
+    cleaned.write_delta(spark.createDataFrame([row], cleaned.CLEANED_SENSOR_ROWS), target, 3)
     assert main(["compact", "--target", target]) == {"snapshot_version": 3}
