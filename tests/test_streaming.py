@@ -148,3 +148,30 @@ def test_station_stream_loads_the_bronze_table(spark, data_root, tmp_path):
     assert files == want
     assert table.count() == len(want) == table.select("raw_id").distinct().count()
     assert table.where(F.col("ingested_at").isNull()).count() == 0
+
+
+def test_stop_in_the_middle_then_restart(spark, tmp_path):
+    import time
+
+    root = str(tmp_path)
+    landing = f"{root}/landing"
+    rows = FIRST + SECOND
+    for r in rows:
+        _readings(spark, [r]).coalesce(1).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(schemas.SENSOR_BRONZE).option("maxFilesPerTrigger", 1).parquet(landing)
+    first = ingest.start_ingest(stream, f"{root}/bronze", f"{root}/ck", interval="1 second")[0]
+    deadline = time.time() + 60
+    while time.time() < deadline and not [p for p in first.recentProgress if p["numInputRows"] > 0]:
+        time.sleep(0.2)
+    first.stop()
+    done_before = sum(p["numInputRows"] for p in first.recentProgress)
+    assert 0 < done_before < len(rows)
+    again = ingest.start_ingest(
+        spark.readStream.schema(schemas.SENSOR_BRONZE).option("maxFilesPerTrigger", 1).parquet(landing),
+        f"{root}/bronze",
+        f"{root}/ck",
+        available_now=True,
+    )[0]
+    again.awaitTermination()
+    ids = sorted(r.reading_id for r in spark.read.parquet(f"{root}/bronze").select("reading_id").collect())
+    assert ids == sorted(r[0] for r in rows)
