@@ -66,10 +66,23 @@ def pivot_by_city(measurements: DataFrame) -> DataFrame:
     NULL city or time forms its own group. The coordinates are the smallest
     ``(latitude, longitude)`` pair among rows having both, so the result is
     repeatable. Groups without PM2.5 are dropped.
+
+    Two steps: exact sums and counts per (city, instant, coordinate pair) in
+    a code-generated hash aggregation, then means and the smallest pair per
+    (city, instant). Only the second, much smaller step compares pairs.
     """
     lat, lon = nan_to_null(F.col("latitude")), nan_to_null(F.col("longitude"))
-    pair = F.when(lat.isNotNull() & lon.isNotNull(), F.struct(lat.alias("lat"), lon.alias("lon")))
-    wide = measurements.groupBy("city", "recorded_at").agg(*_pollutant_means(), F.min(pair).alias("_pair"))
+    kind, value = F.col("pollutant_type"), F.col("pollutant_value")
+    sums = []
+    for p in PARTICULATES:
+        picked = F.when(kind == F.lit(p), value)
+        sums += [F.sum(picked.try_cast(EXACT_SUM_TYPE)).alias(f"sum_{p}"), F.count(picked).alias(f"n_{p}")]
+    per_pair = measurements.groupBy("city", "recorded_at", lat.alias("lat"), lon.alias("lon")).agg(*sums)
+    pair = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("lat", "lon"))
+    wide = per_pair.groupBy("city", "recorded_at").agg(
+        *[_mean(f"sum_{p}", f"n_{p}").alias(p) for p in PARTICULATES],
+        F.min(pair).alias("_pair"),
+    )
     return wide.where(F.col("pm25").isNotNull()).select(
         "city",
         "recorded_at",
