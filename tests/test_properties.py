@@ -34,3 +34,20 @@ def test_daily_counts_add_up(spark, data_root):
     assert gold.build_gold(clean).agg(F.sum("reading_count")).first()[0] == placed
     live = city_daily(clean, rounding="none", count_rows="aqi").agg(F.sum("reading_count")).first()[0]
     assert live == clean.where(F.col("city").isNotNull() & F.col("recorded_at").isNotNull() & F.col("aqi_value").isNotNull()).count()
+
+
+def test_cleaning_does_not_depend_on_partitioning(spark, data_root):
+    from aqspark.dimensions import load_bands, load_centroids
+    from aqspark.plans import silver
+
+    folder = str(data_root / "odd")
+    bands = load_bands(read_table(spark, folder, "aqi_bands"))
+    centroids = read_table(spark, folder, "city_centroids")
+    iot = read_table(spark, folder, "iot_readings")
+    raw = read_table(spark, folder, "openaq_raw")
+    results = []
+    for layout in (lambda df: df.coalesce(1), lambda df: df.repartition(13)):
+        sensors = _rows(silver.silver_sensors(layout(iot), centroids, bands))
+        stations = _rows(silver.silver_stations(layout(raw), load_centroids(centroids), bands))
+        results.append((sensors, stations))
+    assert results[0] == results[1]
