@@ -84,17 +84,12 @@ def _repeated_blocks(table: pa.Table) -> pa.Table:
 
 def _send_windows(table: pa.Table, answers: pa.Table, block: int, window: int, buckets: int) -> pa.Table:
     """Each distinct whole window around a repeated block, with its first and last document in the slab."""
-    edges = kx.bucket_edges(buckets)
-    low = np.uint64(0xFFFFFFFF)
-    known = [(np.uint64(b) << np.uint64(32)) | k for b, (k,) in kx.letters(answers)]
-    known = np.concatenate(known) if known else np.zeros(0, np.uint64)
+    (known,) = kx.known_keys(answers)
     ids = ta.row_ids(table)
     keys, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for chunk in ta.chunks(table["text"]) if len(known) else ():
         words, hashes = _hashed_words(chunk)
-        blocks = ta.rolling(hashes, block)
-        bucket = (np.searchsorted(edges, blocks, "right") - 1).astype(np.uint64)
-        hits = kx.find(known, (bucket << np.uint64(32)) | (blocks & low)) >= 0
+        hits = kx.find(known, kx.short_keys(ta.rolling(hashes, block), buckets)) >= 0
         before = np.concatenate([[0], np.cumsum(hits)])
         whole = ta.same_row(words.row, window)
         start = np.flatnonzero(whole)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from aqspark.llm.textarrays import group_starts
 
 # Text bytes per slab, and so roughly what one task holds at a time.
-SLAB_BYTES = 16 << 20
+SLAB_BYTES = 8 << 20
 
 # A row between slabs and buckets: where it goes, where it comes from, and packed arrays.
 MAIL = "target int, sender int, content binary"
@@ -83,6 +83,18 @@ def to_senders(senders: np.ndarray, *values: np.ndarray) -> Iterator[tuple[int,
         yield int(senders[order[begin]]), [v[order[begin:end]] for v in values]
 
 
+def short_keys(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket number and low 32 bits of each key: what is known of keys that were sent by their low bits."""
+    bucket = np.searchsorted(bucket_edges(buckets), keys, "right") - 1
+    return (bucket.astype(np.uint64) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
+
+
+def known_keys(answers: pa.Table, *more: type) -> list[np.ndarray]:
+    """Short keys from the low bits that buckets sent back, in order, and the arrays of the types ``more`` sent with them."""
+    parts = [((np.uint64(bucket) << np.uint64(32)) | low, *rest) for bucket, (low, *rest) in letters(answers)]
+    return [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, t) for t in (np.uint64, *more)]
+
+
 def find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index in the ordered array ``known`` of each wanted key, or -1."""
     found = np.full(len(wanted), -1, dtype=np.int64)
