@@ -45,13 +45,16 @@ class Pieces(NamedTuple):
     row: np.ndarray
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, slab_bytes: int = kx.SLAB_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, whole_characters: bool = False, slab_bytes: int = kx.SLAB_BYTES
+) -> DataFrame:
     """Drop every byte covered by a string of ``min_bytes`` that also starts in a document with a smaller id.
 
     Texts are UTF-8 bytes. Returns per input row ``doc_id``, ``n_bytes``,
     ``n_removed``, ``removed`` (maximal runs, in bytes) and ``kept`` (the
-    remaining bytes, which may end inside a character). Strings are judged on
-    the input and never cross documents. A NULL text is empty; rows sharing a
+    remaining bytes). A span may begin or end inside a character; with
+    ``whole_characters`` it takes in all of it, so that ``kept`` is valid text.
+    Strings are judged on the input and never cross documents. A NULL text is empty; rows sharing a
     ``doc_id`` never remove each other's bytes; a NULL ``doc_id`` counts as the
     largest. Other columns are ignored.
     """
@@ -61,7 +64,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, slab_bytes: int
     anchors = kx.answer(kx.ask(slabs, lambda t: _send_anchors(t, min_bytes, count)), _repeated_anchors)
     pieces = kx.ask_again(slabs, anchors, lambda t, a: _send_pieces(t, a, min_bytes, count))
     firsts = kx.answer(pieces, lambda t: _first_documents(t, min_bytes))
-    return kx.ask_again(slabs, firsts, lambda t, a: _cut(t, a, min_bytes), RESULT)
+    return kx.ask_again(slabs, firsts, lambda t, a: _cut(t, a, min_bytes, whole_characters), RESULT)
 
 
 def find_pieces(chunk: ta.Chunk, length: int) -> Pieces:
@@ -269,7 +272,7 @@ def divide_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     return order, rank, divided
 
 
-def _cut(table: pa.Table, answers: pa.Table, length: int) -> pa.Table:
+def _cut(table: pa.Table, answers: pa.Table, length: int, whole_characters: bool) -> pa.Table:
     known = [arrays for _, arrays in kx.letters(answers)]
     if known:
         names, begins, ends, firsts = map(np.concatenate, zip(*known))
@@ -292,6 +295,9 @@ def _cut(table: pa.Table, answers: pa.Table, length: int) -> pa.Table:
             np.add.at(cover, pieces.begin[piece] + begins[run], 1)
             np.add.at(cover, pieces.begin[piece] + ends[run] + length - 1, -1)
         gone = np.cumsum(cover[:-1]) > 0
+        if whole_characters and gone.any():
+            lead = np.flatnonzero((chunk.data & 0xC0) != 0x80)
+            gone = np.repeat(np.logical_or.reduceat(gone, lead), np.diff(np.append(lead, len(gone))))
         columns[0].append(pa.array(np.diff(chunk.starts)))
         columns[1].append(pa.array(np.diff(np.concatenate([[0], np.cumsum(gone)])[chunk.starts])))
         columns[2].append(ta.removed_spans(gone, chunk.starts))

@@ -82,3 +82,10 @@ def test_repeated_bytes_match_brute_force(documents, seed, slab_bytes):
 def test_little_or_no_text(documents, operator, rows):
     out = operator(documents(rows)).collect()
     assert [(r.doc_id, r.n_removed, r.removed) for r in out] == [(i, 0, []) for i, _ in rows]
+
+
+def test_whole_characters_leave_valid_text(documents):
+    passage = "abcdefgh" * 7
+    rows = [(1, f"é{passage}é"), (2, f"è{passage}ê"), (3, f"xé{passage}"[:-1] + "é")]
+    out = suffix_dedup.remove_repeats(documents(rows), whole_characters=True).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in out} == {1: rows[0][1], 2: "èê", 3: "xé"}
