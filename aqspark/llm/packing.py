@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,10 @@ INNER_STEP = 64
 ROUND_TOKENS = 1 << 19
 
 # Words whose tokens a worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+
+# Words encoded together; a tokenizer spends less on one text than on as many short ones.
+WORDS_AT_ONCE = 100
 
 RESULT = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -46,6 +51,14 @@ RESULT_ARROW = pa.schema(
 )
 
 
+class Places(dict):
+    """Numbers keys in the order they are first asked for."""
+
+    def __missing__(self, key: bytes) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class WordTokens:
     """Tokens of texts, with every distinct word encoded once.
 
@@ -58,10 +71,13 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[bytes, int] = {}
+        self.places = Places()
         self.ids = np.zeros(1 << 16, np.uint32)
         self.begins = np.zeros(1, np.int64)
         self.closes = np.zeros(0, bool)
@@ -70,34 +86,67 @@ class WordTokens:
         """Token ids with end tokens, the position after each text, and the positions after its sentences."""
         if len(self.places) > REMEMBERED_WORDS:
             self.forget()
+        known = len(self.places)
         split = [text.split() for text in texts]
-        words = [word for part in split for word in part]
-        fresh = [word for word in dict.fromkeys(words) if word not in self.places]
-        if fresh:
-            self._learn(fresh)
-        place = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        sizes = np.fromiter(map(len, split), np.int64, len(split))
+        place = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum()))
+        if len(self.places) > known:
+            self._learn(list(islice(self.places, known, None)))
         counts = self.begins[place + 1] - self.begins[place]
         ids = self.ids[ta.ranges(self.begins[place], counts)]
         after = np.concatenate([[0], np.cumsum(counts)])
-        ends = after[np.cumsum([len(part) for part in split], dtype=np.int64)]
-        text_of_word = np.repeat(np.arange(len(texts)), [len(part) for part in split])
-        closing = self.closes[place]
-        sentences = (after[1:] + text_of_word)[closing]
+        ends = after[np.cumsum(sizes)]
+        sentences = (after[1:] + np.repeat(np.arange(len(texts)), sizes))[self.closes[place]]
         return np.insert(ids, ends, END_TOKEN), ends + np.arange(1, len(texts) + 1), sentences
 
     def _learn(self, words: list[bytes]) -> None:
-        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        new = [e.ids for e in encoded]
-        first = len(self.places)
-        self.places.update(zip(words, range(first, first + len(words))))
-        counts = np.fromiter(map(len, new), np.int64, len(new))
+        texts = [w.decode("utf-8", "replace") for w in words]
+        # The tokenizer splits where letters meet other characters: letters are one piece, letters and a sign are two.
+        pieces = np.fromiter(map(_pieces, texts), np.int64, len(texts))
+        counts = np.zeros(len(texts), np.int64)
+        parts = [np.zeros(0, np.uint32)]
+        order = [np.zeros(0, np.int64)]
+        letters = np.flatnonzero(pieces)
+        groups = [letters[i : i + WORDS_AT_ONCE] for i in range(0, len(letters), WORDS_AT_ONCE)]
+        single = [np.flatnonzero(pieces == 0)]
+        for group, ids in zip(groups, self._ids([" ".join([texts[i] for i in group]) for group in groups])):
+            ends = np.flatnonzero(self.ends_word[ids])
+            if len(ends) == pieces[group].sum() and ends[-1] == len(ids) - 1:
+                counts[group] = np.diff(ends[np.cumsum(pieces[group]) - 1], prepend=-1)
+                parts.append(ids)
+                order.append(group)
+            else:
+                single.append(group)
+        rest = np.concatenate(single)
+        for i, ids in zip(rest, self._ids([texts[i] for i in rest])):
+            counts[i] = len(ids)
+            parts.append(ids)
+        order.append(rest)
+        found, order = np.concatenate(parts), np.concatenate(order)
+        at = np.zeros(len(texts), np.int64)
+        at[order] = np.cumsum(counts[order]) - counts[order]
         begins = self.begins[-1] + np.concatenate([[0], np.cumsum(counts)])
         while begins[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[begins[0] : begins[-1]] = np.fromiter((i for ids in new for i in ids), np.uint32, int(counts.sum()))
+        self.ids[begins[0] : begins[-1]] = found[ta.ranges(at, counts)]
         self.begins = np.concatenate([self.begins[:-1], begins])
         self.closes = np.concatenate([self.closes, np.fromiter((w[-1] in b".!?" for w in words), bool, len(words))])
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _pieces(word: str) -> int:
+    """How many pieces a word is split into, or 0 if that takes a closer look."""
+    word = word.lower()
+    return 1 if word.isalpha() else 2 if word[-1] in ".,;:!?" and word[:-1].isalpha() else 0
+
+
+@lru_cache(maxsize=1)
+def open_words(path: str) -> WordTokens:
+    """A worker's remembered words serve all its tasks."""
+    return WordTokens(path)
+
 
 def choose_cuts(places: np.ndarray, prices: np.ndarray, size: int) -> np.ndarray:
     """Indexes of the cheapest sequence ends among ``places``, the last always one of them.
@@ -109,7 +158,7 @@ def choose_cuts(places: np.ndarray, prices: np.ndarray, size: int) -> np.ndarray
     at = np.concatenate([[0], places])
     even: dict[int, list[int]] = {}
     for length in (1 << k for k in range(size.bit_length())):
-        if length < size:
+        if size // 8 <= length < size:
             before = np.searchsorted(at, at - length)
             for i in np.flatnonzero((before < len(at)) & (at[np.minimum(before, len(at) - 1)] == at - length)):
                 even.setdefault(int(i), []).append(int(before[i]))
@@ -164,7 +213,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE_TOK
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+        words = open_words(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
         yield from pack_stream(_encoded(batches, words), TaskContext.get().partitionId() << 33, size, round_tokens)
 
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(run, RESULT)

@@ -65,7 +65,7 @@ def test_cuts_cost_as_little_as_any_choice():
 
         def price(begin, end, of):
             length = end - begin
-            return (0 if length & (length - 1) == 0 else size - length) + of + packing.ANY_SEQUENCE
+            return (0 if length in (2, 4, 8, 16) else size - length) + of + packing.ANY_SEQUENCE
 
         best = {0: 0}
         for end, of in zip(places.tolist(), prices.tolist()):
