@@ -93,10 +93,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_percent: int = MIN_PERCENT
         docs.select("doc_id", "text")
         .join(starts, "doc_id")
         .select("doc_id", shingles(F.col("text"), size).alias("all"), F.explode("found").alias("hit"))
-        .where("all is not null")
         .select("doc_id", "all", "hit", F.explode(F.sequence(F.col("hit.start") - near, F.col("hit.start") + near)).alias("start"))
         .withColumn("start", F.greatest(F.lit(0), F.least("start", F.size("all") - F.col("hit.length"))))
         .select("doc_id", "hit.item_id", "start", F.slice("all", F.col("start") + 1, F.col("hit.length")).alias("window"))
+        .where("window is not null")
         .distinct()
     )
     windows.withColumn("print", fingerprint(F.col("window"))).write.parquet(f"{path}/windows")
@@ -110,11 +110,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_percent: int = MIN_PERCENT
         .select("doc_id", "item_id", "start", "window", "item")
         .distinct()
     )
-    common = common_weight(F.col("item"), F.col("window"))
-    similar = matched.withColumn("common", common).withColumn("every", F.size("item") + F.size("window") - F.col("common"))
-    best = F.max(F.struct((F.col("common") / F.col("every")).alias("similarity"), (-F.col("start")).alias("before"), (F.size("window") + size - 1).alias("n_words")))
+    both = F.size("item") + F.size("window")
+    similarity = F.transform(F.array(common_weight(F.col("item"), F.col("window"))), lambda common: common / (both - common))[0]
+    similar = matched.select("doc_id", "item_id", "start", F.size("window").alias("size"), similarity.alias("similarity"))
+    best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), (F.col("size") + size - 1).alias("n_words")))
     return (
-        similar.where(100 * F.col("common") >= min_percent * F.col("every"))
+        similar.where(F.col("similarity") >= min_percent / 100)
         .groupBy("doc_id", "item_id")
         .agg(best.alias("best"))
         .select("doc_id", "item_id", (-F.col("best.before")).cast("long").alias("start_word"), F.col("best.n_words").cast("long").alias("n_words"), "best.similarity")
