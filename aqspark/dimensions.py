@@ -1,15 +1,13 @@
 """The three small, fixed dimensions: AQI bands, city centroids, advisories.
 
-Dimensions do not grow with the data. They are read once per job with a hard
-row bound (``MAX_DIMENSION_ROWS``) and then either compiled into literal
-column expressions (bands, centroids) or joined as a local relation, which
-Spark always broadcasts. A dimension above the bound is refused rather than
-broadcast blindly.
+Dimensions do not grow with the data. Bands and centroids are read once per job
+and compiled into literal column expressions; other lookups are joined, and
+Spark broadcasts them if their measured size allows it. A key that a lookup
+holds twice fails the job rather than repeating or dropping rows.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +15,6 @@ from pyspark.sql import functions as F
 
 from aqspark import schemas
 
-log = logging.getLogger(__name__)
-
-MAX_DIMENSION_ROWS = 1000
-
-# Largest data-derived lookup (one row per sensor, or per station sensor) that
-# is broadcast; at a few dozen bytes a row this stays well under 100 MB.
-MAX_BROADCAST_LOOKUP_ROWS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Band:
@@ -69,19 +59,9 @@ STATION_SOURCE = "openaq_v3"
 NO_ADVISORY = "—"
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_DIMENSION_ROWS + 1).collect()
-    if len(rows) > MAX_DIMENSION_ROWS:
-        raise ValueError(
-            f"{what} has more than {MAX_DIMENSION_ROWS} rows; it is meant to be a small "
-            "fixed dimension and will not be compiled into expressions or broadcast"
-        )
-    return rows
-
-
 def load_bands(bands_df: DataFrame) -> tuple[Band, ...]:
     """Read an ``aqi_bands`` table into bands ordered by ``band_no``."""
-    rows = _bounded_rows(bands_df.select(*schemas.AQI_BANDS.fieldNames()), "aqi_bands")
+    rows = bands_df.select(*schemas.AQI_BANDS.fieldNames()).collect()
     bands = tuple(
         Band(
             int(r.band_no),
@@ -102,9 +82,7 @@ def load_bands(bands_df: DataFrame) -> tuple[Band, ...]:
 
 def load_centroids(centroids_df: DataFrame) -> tuple[Centroid, ...]:
     """Read a ``city_centroids`` table into centroids ordered by ``ordinal``."""
-    rows = _bounded_rows(
-        centroids_df.select(*schemas.CITY_CENTROIDS.fieldNames()), "city_centroids"
-    )
+    rows = centroids_df.select(*schemas.CITY_CENTROIDS.fieldNames()).collect()
     return tuple(
         Centroid(r.city, int(r.ordinal), float(r.latitude), float(r.longitude))
         for r in sorted(rows, key=lambda r: r.ordinal)
@@ -119,35 +97,23 @@ def centroids_frame(spark: SparkSession, centroids: tuple[Centroid, ...]) -> Dat
     )
 
 
-def small_frame(df: DataFrame, what: str, key: str | None = None) -> DataFrame:
-    """Materialise a small dimension as a local relation after a size check.
+def unique_lookup(df: DataFrame, what: str, key: str) -> DataFrame:
+    """The lookup table ``df`` with one row per ``key``; using it fails if a key occurs twice."""
+    values = [c for c in df.columns if c != key]
+    repeated = F.raise_error(F.concat(F.lit(f"{what} holds a {key} more than once: "), F.coalesce(F.col(key).cast("string"), F.lit("NULL"))))
+    row = F.when(F.count(F.lit(1)) == 1, F.first(F.struct(*values))).otherwise(repeated)
+    return df.groupBy(key).agg(row.alias("_row")).select(key, *(F.col("_row")[c].alias(c) for c in values))
 
-    With ``key``, only the first row of each key value is kept, so a join on
-    that key can never repeat rows of the other side.
-    """
-    rows = _bounded_rows(df, what)
-    if key is not None:
-        seen: dict = {}
-        for r in rows:
-            seen.setdefault(r[key], r)
-        rows = list(seen.values())
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
-def broadcast_if_bounded(lookup: DataFrame, what: str, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """Materialise a lookup derived from the data and broadcast it only if it is small.
-
-    The lookup (one row per sensor, say) is computed once into the shared
-    checkpoint folder, which also cuts its lineage, and counted there. At or
-    under ``max_rows`` rows it is marked for broadcast, so the large side of
-    the join is never shuffled; above that it is returned as is and the join
-    shuffles both sides, with adaptive execution splitting skewed partitions.
+
+def stored_lookup(lookup: DataFrame, what: str) -> DataFrame:
+    """Compute a lookup derived from the data once, into the shared working folder.
+
+    Spark then knows its size in bytes: a small one is broadcast, so the large
+    side of a join is never shuffled; with a large one the join shuffles both
+    sides, and adaptive execution splits skewed partitions.
     """
-    from aqspark.sources.scratch import shared_root
-
-    shared_root(lookup.sparkSession)
-    frozen = lookup.checkpoint(eager=True)
-    rows = frozen.count()
-    small = rows <= max_rows
-    log.info("%s: %d rows, %s", what, rows, "broadcast" if small else "shuffle join")
-    return F.broadcast(frozen) if small else frozen
+    from aqspark.sources.scratch import new_work_dir
+
+    path = new_work_dir(lookup.sparkSession, what.replace(" ", "-"))
+    lookup.write.parquet(path)
+    return lookup.sparkSession.read.schema(lookup.schema).parquet(path)

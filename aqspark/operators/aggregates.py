@@ -106,13 +106,13 @@ def daily_partials(rows: DataFrame) -> DataFrame:
     """
     return rows.groupBy("city", utc_date(F.col("recorded_at")).alias("report_date"), "health_risk").agg(
         F.sum(_exact("aqi_value")).alias("sum_aqi"),
-        F.count("aqi_value").alias("n_aqi"),
-        F.max("aqi_value").alias("max_aqi"),
-        F.min("aqi_value").alias("min_aqi"),
+        F.count(_exact("aqi_value")).alias("n_aqi"),
+        F.max(nan_to_null(F.col("aqi_value"))).alias("max_aqi"),
+        F.min(nan_to_null(F.col("aqi_value"))).alias("min_aqi"),
         F.sum(_exact("pm25")).alias("sum_pm25"),
-        F.count("pm25").alias("n_pm25"),
+        F.count(_exact("pm25")).alias("n_pm25"),
         F.sum(_exact("co2_ppm")).alias("sum_co2"),
-        F.count("co2_ppm").alias("n_co2"),
+        F.count(_exact("co2_ppm")).alias("n_co2"),
         F.count(F.lit(1)).alias("n_rows"),
     )
 

@@ -1,30 +1,29 @@
 """Dimension lookups: city centroids, nearest city, band ranges, advisories.
 
-Each dimension is small and fixed, and its size is checked when it is read
-(``aqspark.dimensions``). Lookups therefore either compile the dimension into
-a literal expression (nearest city) or broadcast it, so the large side is
-never shuffled.
+Dimensions are small and fixed. The nearest city and the band range are found
+with literal values; other lookups are joins whose small side Spark broadcasts
+by its measured size, so the large side is not shuffled.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aqspark.dimensions import NO_ADVISORY, Band, Centroid, small_frame
+from aqspark.dimensions import NO_ADVISORY, Band, Centroid, unique_lookup
 
 
 def city_centroid_join(df: DataFrame, centroids: DataFrame) -> DataFrame:
     """Add ``latitude`` / ``longitude`` of the centroid whose city equals ``city`` exactly.
 
     Case, spaces and Unicode form matter; NULL or unknown cities get NULLs.
-    The centroid table is size-checked and broadcast; rows are never dropped
-    or repeated because centroid cities are unique.
+    Rows are never dropped or repeated; a city listed twice fails the query.
     """
-    dim = small_frame(centroids.select("city", "latitude", "longitude"), "city_centroids", key="city")
-    return df.join(F.broadcast(dim), on="city", how="left")
+    dim = unique_lookup(centroids.select("city", "latitude", "longitude"), "city_centroids", key="city")
+    return df.join(dim, on="city", how="left")
 
 
 def nearest_city(lat: Column, lon: Column, centroids: Sequence[Centroid]) -> Column:
@@ -33,20 +32,17 @@ def nearest_city(lat: Column, lon: Column, centroids: Sequence[Centroid]) -> Col
     There is no maximum radius; an exact tie goes to the lowest ordinal. A
     NULL or NaN coordinate gives NULL.
     """
-    ordered = sorted(centroids, key=lambda c: c.ordinal)
-    if not ordered:
+    if not centroids:
         return F.lit(None).cast("string")
-    dists = []
-    for c in ordered:
-        dlat = lat - F.lit(c.latitude)
-        dlon = lon - F.lit(c.longitude)
-        dists.append(dlat * dlat + dlon * dlon)
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
+    listed = json.dumps([{"lat": c.latitude, "lon": c.longitude, "ordinal": c.ordinal, "city": c.city} for c in centroids])
+    places = F.from_json(F.lit(listed), "array<struct<lat:double,lon:double,ordinal:bigint,city:string>>")
+
+    def distance(place: Column) -> Column:
+        dlat, dlon = lat - place["lat"], lon - place["lon"]
+        return F.struct((dlat * dlat + dlon * dlon).alias("squared"), place["ordinal"].alias("ordinal"), place["city"].alias("city"))
+
     unusable = lat.isNull() | lon.isNull() | F.isnan(lat) | F.isnan(lon)
-    expr = F.when(unusable, F.lit(None).cast("string"))
-    for c, d in zip(ordered, dists):
-        expr = expr.when(d == best, F.lit(c.city))
-    return expr
+    return F.when(~unusable, F.array_min(F.transform(places, distance))["city"])
 
 
 def band_ranges(bands: Sequence[Band]) -> list[tuple[int, float | None, float | None]]:
@@ -85,10 +81,10 @@ def band_range_join(df: DataFrame, bands: Sequence[Band], value_col: str = "pm25
 
 def advisory_join(df: DataFrame, advisories: DataFrame) -> DataFrame:
     """Add the ``advisory`` of each row's ``aqi_category`` (exact match), else an em dash."""
-    dim = small_frame(advisories.select("aqi_category", "advisory"), "advisories", key="aqi_category")
+    dim = unique_lookup(advisories.select("aqi_category", "advisory"), "advisories", key="aqi_category")
     dim = dim.withColumnRenamed("advisory", "_advisory")
     return (
-        df.join(F.broadcast(dim), on="aqi_category", how="left")
+        df.join(dim, on="aqi_category", how="left")
         .withColumn("advisory", F.coalesce(F.col("_advisory"), F.lit(NO_ADVISORY)))
         .drop("_advisory")
     )

@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqspark.dimensions import SENSOR_SOURCE
+from aqspark.functions.aqi import nan_to_null
 from aqspark.functions.time import parse_timestamps, utc_date
 from aqspark.operators.filters import SENSOR_RANGES
 from aqspark.operators.windows import SENSOR_KEY
 
+# Stations send this when they have no measurement.
+NO_VALUE = -999.0
+
 
 def _present(c):
     return c.isNotNull() & ~F.isnan(c)
@@ -62,14 +66,16 @@ def sensor_rejections(bronze: DataFrame) -> DataFrame:
 def station_staleness(station_bronze: DataFrame, now: datetime, stale_days: int = 7) -> DataFrame:
     """Per station: how current its measurements are at ``now``.
 
-    ``newest_reading`` is the latest parseable measurement time,
+    ``newest_reading`` is the latest parseable time of a measurement with a
+    value (-999 stands for none),
     ``newest_ingest`` the latest arrival, ``lag_hours`` the hours from the
     newest reading to ``now`` (NULL without a parseable time), and ``stale``
     is true when there is no reading within ``stale_days`` before ``now``.
     Rows without a station id are not reported.
     """
     now_col = F.lit(now).cast("timestamp")
-    ts = parse_timestamps(F.col("recorded_at"))
+    value = nan_to_null(F.col("pollutant_value"))
+    ts = F.when(value != F.lit(NO_VALUE), parse_timestamps(F.col("recorded_at")))
     per_station = station_bronze.where(F.col("location_id").isNotNull()).groupBy("location_id").agg(
         F.count(F.lit(1)).alias("measurements"),
         F.max(ts).alias("newest_reading"),

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aqspark.dimensions import broadcast_if_bounded
+from aqspark.dimensions import stored_lookup
 from aqspark.functions.aqi import nan_to_null
 from aqspark.functions.time import parse_timestamps
 from aqspark.operators.filters import drop_incomplete, validate_ranges
@@ -86,7 +86,7 @@ def flag_anomalies(sensor_rows: DataFrame, exact: bool = True) -> DataFrame:
     The median covers each sensor's whole history as given. ``is_anomaly``
     is never NULL: a NULL reading or median gives false.
     """
-    medians = broadcast_if_bounded(sensor_medians(sensor_rows, exact), "sensor medians")
+    medians = stored_lookup(sensor_medians(sensor_rows, exact), "sensor medians")
     flagged = sensor_rows.join(medians, on="sensor_id", how="left")
     med = F.col("median_pm25")
     spike = (med > F.lit(0.0)) & (nan_to_null(F.col("pm25")) >= F.lit(2.0) * med)

@@ -37,7 +37,7 @@ def load_layers(
 ) -> tuple[DataFrame, DataFrame, str]:
     """Return ``(daily, cleaned, origin)`` with ``origin`` 'tables' or 'files'."""
     if cleaned_table and daily_table and spark.catalog.tableExists(cleaned_table) and spark.catalog.tableExists(daily_table):
-        return read_catalog_table(spark, daily_table), read_catalog_table(spark, cleaned_table), "tables"
+        return read_catalog_table(spark, daily_table).select(*schemas.DAILY_COLUMNS), read_catalog_table(spark, cleaned_table), "tables"
     cleaned = spark.read.schema(schemas.CLEANED_TABLE).parquet(cleaned_files)
     daily = agg.city_daily(cleaned, rounding="none", count_rows="aqi").select(*schemas.DAILY_COLUMNS)
     return daily, cleaned, "files"

@@ -22,7 +22,7 @@ from aqspark.functions.time import utc_date
 from aqspark.operators.aggregates import city_daily
 from aqspark.operators.filters import drop_unplaceable, recent_days
 from aqspark.sources.scratch import shared_root
-from aqspark.sources.sinks import append_to_table, assign_surrogate_ids, rebuild_table, stamp
+from aqspark.sources.sinks import append_to_table, assign_surrogate_ids, files_in, rebuild_table, stamp
 
 
 MONTH_COLUMN = "report_month"
@@ -36,7 +36,8 @@ def _month(date_col: str = "report_date"):
 def write_daily(daily: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False) -> None:
     """Write daily rows partitioned by month, one file per month.
 
-    ``dynamic`` replaces only the months present in ``daily``.
+    ``dynamic`` replaces only the months present in ``daily``; otherwise an
+    overwrite leaves nothing old, whatever the session's own setting.
     """
     writer = (
         daily.select(*schemas.DAILY_COLUMNS)
@@ -44,8 +45,7 @@ def write_daily(daily: DataFrame, path: str, mode: str = "overwrite", dynamic: b
         .repartition(MONTH_COLUMN)
         .write.mode(mode)
     )
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.partitionBy(MONTH_COLUMN).parquet(path)
 
 
@@ -71,7 +71,8 @@ def run_gold_job(
     """Build the daily layer, write it, and optionally load it into a table.
 
     Reports the cleaned rows kept by the recency cut and the daily rows
-    written, both observed during the single write. An empty result is not
+    written, both taken from the files of this run, so repeated tasks never
+    count twice. Only these files are loaded. An empty result is not
     loaded into the table. The table load adds ``daily_id`` and
     ``created_at``; ``table_mode="rebuild"`` replaces the table's content so
     a rerun leaves the same rows, ``"append"`` adds them.
@@ -79,15 +80,16 @@ def run_gold_job(
     placed = drop_unplaceable(cleaned)
     if recent is not None:
         placed = recent_days(placed, now, recent)
-    kept_obs = Observation("gold_kept")
-    placed = placed.observe(kept_obs, F.count(F.lit(1)).alias("kept_rows"))
     daily = city_daily(placed, rounding="scaled", count_rows="all").select(*schemas.DAILY_COLUMNS)
-    out_obs = Observation("gold_written")
-    write_daily(daily.observe(out_obs, F.count(F.lit(1)).alias("gold_rows")), out_path, mode)
-    metrics = {"kept_rows": int(kept_obs.get.get("kept_rows", 0)), "gold_rows": int(out_obs.get.get("gold_rows", 0))}
+    spark = cleaned.sparkSession
+    earlier = files_in(spark, out_path)
+    write_daily(daily, out_path, mode)
+    new = sorted(files_in(spark, out_path) - earlier)
+    written = spark.read.schema(schemas.DAILY).parquet(*new) if new else spark.createDataFrame([], schemas.DAILY)
+    written = written.select(*schemas.DAILY_COLUMNS)
+    counts = written.agg(F.coalesce(F.sum("reading_count"), F.lit(0)).alias("kept_rows"), F.count(F.lit(1)).alias("gold_rows")).first()
+    metrics = {"kept_rows": int(counts.kept_rows), "gold_rows": int(counts.gold_rows)}
     if table is not None and metrics["gold_rows"] > 0:
-        spark = cleaned.sparkSession
-        written = read_daily(spark, out_path)
         if table_mode == "rebuild":
             base = spark.createDataFrame([], "daily_id long")
             with_ids = assign_surrogate_ids(written, base, "daily_id", "daily_id")

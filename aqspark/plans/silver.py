@@ -31,7 +31,7 @@ from aqspark.operators.aggregates import pivot_by_city, pivot_by_station
 from aqspark.operators.filters import positive_particulates
 from aqspark.operators.joins import city_centroid_join, nearest_city
 from aqspark.operators.windows import dedupe_keep_last, dedupe_latest_ingest, valid_sensor_readings
-from aqspark.sources.sinks import stamp
+from aqspark.sources.sinks import append_to_table, assign_surrogate_ids, files_in, stamp
 
 
 def _typed_null(name: str) -> F.Column:
@@ -160,7 +160,7 @@ def run_silver_job(
     """Write the cleaned layer as Parquet and optionally append it to a table.
 
     The default ``overwrite`` makes a rerun leave the same rows; ``append``
-    adds them again. The table load gives rows surrogate ``clean_id`` values
+    adds them again. Only the rows of this run go to the table. The load gives rows surrogate ``clean_id`` values
     above any already stored. Returns the run counts (rows per feed, total,
     unparseable times), observed while the files are written.
 
@@ -176,13 +176,12 @@ def run_silver_job(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("recorded_at").isNull()).alias("bad_times"),
     )
+    spark = silver.sparkSession
+    earlier = files_in(spark, out_path)
     counted.sortWithinPartitions("recorded_at").write.mode(mode).parquet(out_path)
     metrics = {k: int(v) for k, v in obs.get.items()}
     if table is not None:
-        from aqspark.sources.sinks import append_to_table, assign_surrogate_ids
-
-        spark = silver.sparkSession
-        written = spark.read.schema(silver.schema).parquet(out_path)
+        written = spark.read.schema(silver.schema).parquet(*sorted(files_in(spark, out_path) - earlier))
         existing = spark.table(table)
         with_ids = assign_surrogate_ids(written, existing, "clean_id", "clean_id")
         metrics["table_rows"] = append_to_table(with_ids, table)

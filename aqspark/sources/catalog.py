@@ -8,6 +8,8 @@ columns (surrogate id and load time).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
@@ -34,8 +36,8 @@ def create_layers(spark: SparkSession, root: str, prefix: str = "", replace: boo
     """Create the layer databases if absent and their tables; returns the table names.
 
     ``prefix`` is prepended to the database names (for separate environments).
-    With ``replace`` an existing table definition is dropped and recreated;
-    its files are kept, since the tables are external.
+    With ``replace`` an existing table is dropped and an empty one created in a
+    new folder; the old files are kept, since the tables are external.
     """
     created = []
     for db in sorted({db for db, _ in LAYER_TABLES}):
@@ -44,7 +46,7 @@ def create_layers(spark: SparkSession, root: str, prefix: str = "", replace: boo
         name = f"{prefix}{db}.{table}"
         if replace:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
-        location = f"{root.rstrip('/')}/{prefix}{db}/{table}"
+        location = f"{root.rstrip('/')}/{prefix}{db}/{table}" + (f"-{uuid.uuid4().hex[:12]}" if replace else "")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet LOCATION '{location}'")
         created.append(name)
     return created

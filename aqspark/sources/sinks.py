@@ -8,18 +8,24 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aqspark.sources.tables import CSV_TIMESTAMP_FORMAT
 
 
+# Texts may hold line breaks, so one task reads a whole file; this keeps files moderate.
+CSV_ROWS_PER_FILE = 1_000_000
+
+
 def _csv_writer(df: DataFrame, mode: str):
     return (
         df.write.mode(mode)
         .option("header", True)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("escapeQuotes", True)
+        .option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
@@ -39,10 +45,50 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:
 
 
 def append_csv(df: DataFrame, path: str) -> int:
-    """Append one batch to a CSV folder; never replaces earlier batches."""
+    """Append one batch to a CSV folder; never replaces earlier batches.
+
+    Columns are written in the order the folder already has.
+    """
+    if path_exists(df.sparkSession, path, "csv"):
+        df = df.select(*df.sparkSession.read.option("header", True).csv(path).columns)
     return write_csv(df, path, mode="append")
 
 
+def path_exists(spark: SparkSession, path: str, kind: str = "parquet") -> bool:
+    """Whether a folder holds finished files."""
+    try:
+        return bool(spark.read.format(kind).load(path).columns)
+    except AnalysisException:
+        return False
+
+
+def files_in(spark: SparkSession, path: str) -> set[str]:
+    """The Parquet files a folder holds, none if it does not exist."""
+    return set(spark.read.parquet(path).inputFiles()) if path_exists(spark, path) else set()
+
+
+def load_batch_once(rows: DataFrame, table: str, id_column: str, folder: str) -> int:
+    """Append one batch of a stream to a table exactly once, however often it is tried; returns rows appended.
+
+    The batch is first stored in ``folder``, so a repeat loads the same rows
+    with the same ids. A repeat that finds no sign of a finished load leaves
+    out the rows that the table already holds.
+    """
+    spark = rows.sparkSession
+    stored, done = f"{folder}/rows", f"{folder}/done"
+    if path_exists(spark, done):
+        return 0
+    repeated = path_exists(spark, stored)
+    if not repeated:
+        rows.write.mode("overwrite").parquet(stored)
+    batch = spark.read.schema(rows.schema).parquet(stored)
+    if repeated:
+        batch = batch.join(spark.table(table).select(id_column), id_column, "left_anti")
+    loaded = append_to_table(batch, table)
+    spark.createDataFrame([(loaded,)], "rows long").write.mode("overwrite").parquet(done)
+    return loaded
+
+
 def append_to_table(df: DataFrame, table: str) -> int:
     """Append ``df`` to an existing catalog table, matching columns by name.
 

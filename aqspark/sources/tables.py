@@ -50,14 +50,15 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder with a header under ``schema``; a missing path is an empty table.
 
-    The header row of each part file is skipped, values are matched to the
-    declared columns by position, and nothing is inferred.
+    The header of each part file must name the declared columns in their
+    order, and nothing is inferred. Texts may hold line breaks.
     """
     try:
         return (
             spark.read.schema(schema)
             .option("header", True)
-            .option("enforceSchema", True)
+            .option("enforceSchema", False)
+            .option("multiLine", True)
             .option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

@@ -11,14 +11,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aqspark.dimensions import DEFAULT_BANDS, Band
 from aqspark.functions.aqi import aqi_score, classify_pm25, nan_to_null
-from aqspark.sources.sinks import append_to_table
+from aqspark.sources.sinks import load_batch_once
 
 log = logging.getLogger(__name__)
 
@@ -43,14 +42,6 @@ def alerts(scored: DataFrame) -> DataFrame:
     )
 
 
-def _exists(spark, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
-
-
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -68,9 +59,8 @@ def start_ingest(
 
     The file sink appends Parquet exactly once per micro-batch (the file
     sink's own commit log). The table sink appends each micro-batch through
-    ``foreachBatch``; a batch already committed (after a restart) is skipped
-    by a marker written after its load, and a failing table write is logged
-    and the stream goes on.
+    ``foreachBatch``. A failing load is logged and stops that query only;
+    started again, it resumes with the same batch and loads each reading once.
     Per-batch row counts are in each query's ``recentProgress``.
     """
     scored = score_readings(readings, bands)
@@ -82,19 +72,15 @@ def start_ingest(
     ).start(bronze_path)
     queries = [files]
     if table is not None:
-        marks = f"{checkpoint_root}/bronze_table_loaded"
+        loads = f"{checkpoint_root}/bronze_table_loads"
 
         def load(batch: DataFrame, batch_id: int) -> None:
-            spark = batch.sparkSession
-            mark = f"{marks}/batch={batch_id}"
-            if _exists(spark, mark):
-                return
             try:
-                rows = append_to_table(batch, table)
-                spark.createDataFrame([(batch_id, rows)], "batch_id long, rows long").write.mode("overwrite").parquet(mark)
-                log.info("ingest batch %s: %s rows appended to %s", batch_id, rows, table)
-            except Exception as err:  # the table is optional: report and continue
-                log.warning("ingest batch %s: table load failed: %s", batch_id, err)
+                rows = load_batch_once(batch, table, "reading_id", f"{loads}/{batch_id}")
+            except Exception:
+                log.exception("ingest batch %s: load into %s failed; the table stream stops and can be started again", batch_id, table)
+                raise
+            log.info("ingest batch %s: %s rows appended to %s", batch_id, rows, table)
 
         queries.append(
             _trigger(

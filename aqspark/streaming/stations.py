@@ -11,15 +11,14 @@ sink's exactly-once commit log.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aqspark.dimensions import broadcast_if_bounded
+from aqspark.dimensions import stored_lookup
 from aqspark.plans.stations import to_station_bronze
 from aqspark.sources import landing
-from aqspark.sources.sinks import append_to_table
+from aqspark.sources.sinks import load_batch_once
 
 BRONZE_STATION_COLUMNS = [
     "location_id",
@@ -71,22 +70,15 @@ def start_bronze_stations(
     is written to its own ``batch_id=`` folder under ``out_path`` (overwritten
     if the batch is replayed) and also appended to that station Bronze table
     with new ``raw_id`` values and the batch's load time as ``ingested_at``;
-    a batch whose table load already completed is recognised by its marker
-    and not loaded again.
+    a batch that is tried again is loaded with the same ids and only once.
     """
-    dimension = broadcast_if_bounded(landing.station_dimension(pages), "station sensors")
+    dimension = stored_lookup(landing.station_dimension(pages), "station sensors")
     rows = bronze_rows_from_stream(docs, dimension)
-    marks = f"{checkpoint}/table_loaded"
-
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        persisted = batch.persist()
-        persisted.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
-        mark = f"{marks}/batch={batch_id}"
-        if not _exists(spark, mark):
-            append_to_table(to_station_bronze(persisted, spark.table(table)), table)
-            spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(mark)
-        persisted.unpersist()
+        path = f"{out_path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        written = batch.sparkSession.read.schema(batch.schema).parquet(path)
+        load_batch_once(to_station_bronze(written, batch.sparkSession.table(table)), table, "raw_id", f"{checkpoint}/table_loads/{batch_id}")
 
     if table is None:
         writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
@@ -95,11 +87,3 @@ def start_bronze_stations(
     writer = rows.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
-
-
-def _exists(spark, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False

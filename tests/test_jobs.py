@@ -100,3 +100,48 @@ def test_compact_job(spark, tmp_path):
     row = (7, "iot_simulator", "Riverton", "S1", 10.0, 12.0, 500.0, 41.7, "Good", "LOW", 31.5, 74.4, None, "junk")
     cleaned.write_delta(spark.createDataFrame([row], cleaned.CLEANED_SENSOR_ROWS), target, 3)
     assert main(["compact", "--target", target]) == {"snapshot_version": 3}
+
+
+def test_appending_twice_leaves_twice_the_rows(spark, data_root, tmp_path):
+    data, out, prefix = str(data_root / "sf0.001"), str(tmp_path / "cleaned"), f"a{uuid.uuid4().hex[:6]}_"
+    create_layers(spark, str(tmp_path / "lake"), prefix)
+    job = ["silver", "--data", data, "--out", out, "--mode", "append", "--table", f"{prefix}clean.aqi_clean"]
+    first, second = main(job), main(job)
+    assert first == second and first["table_rows"] == first["total_rows"]
+    assert spark.read.parquet(out).count() == spark.table(f"{prefix}clean.aqi_clean").count() == 2 * first["total_rows"]
+
+
+def test_overwriting_the_daily_layer_leaves_nothing_old(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from aqspark.plans import gold
+
+    cleaned = spark.read.parquet(str(data_root / "sf0.001" / "aqi_clean.parquet"))
+    for setting in ("static", "dynamic"):
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", setting)
+        gold.run_gold_job(cleaned, str(tmp_path / setting))
+        counts = gold.run_gold_job(cleaned.where(F.col("recorded_at") >= "2025-05-01"), str(tmp_path / setting))
+        assert gold.read_daily(spark, str(tmp_path / setting)).count() == counts["gold_rows"]
+    spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_replaced_layers_are_empty(spark, data_root, tmp_path):
+    from aqspark.sources.sinks import append_to_table
+    from aqspark.sources.tables import read_table
+
+    prefix = f"e{uuid.uuid4().hex[:6]}_"
+    create_layers(spark, str(tmp_path), prefix)
+    append_to_table(read_table(spark, str(data_root / "sf0.001"), "aqi_clean"), f"{prefix}clean.aqi_clean")
+    create_layers(spark, str(tmp_path), prefix, replace=True)
+    assert spark.table(f"{prefix}clean.aqi_clean").count() == 0
+
+
+def test_stream_jobs(spark, data_root, tmp_path):
+    data = str(data_root / "sf0.001")
+    landing = {"daily": "aqi_clean", "stations": "latest_docs"}
+    for name in ("ingest", "alerts", "cleaned", "daily", "stations"):
+        source = str(tmp_path / f"landing-{name}")
+        spark.read.parquet(f"{data}/{landing.get(name, 'iot_readings')}.parquet").write.parquet(source)
+        result = main(["stream", name, "--landing", source, "--data", data, "--out", str(tmp_path / name),
+                       "--checkpoint", str(tmp_path / f"progress-{name}"), "--once"])
+        assert result["rows"] > 0

@@ -7,6 +7,7 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
 from aqspark.dimensions import DEFAULT_BANDS
@@ -92,3 +93,21 @@ def test_scoring_matches_the_band_rule(spark, pm):
     rows = df.select(aqi_score(F.col("x")), classify_pm25(F.col("x")).getField("aqi_category")).collect()
     assert [r[0] for r in rows] == [python_score(v) for v in pm]
     assert [r[1] for r in rows] == [python_category(v) for v in pm]
+
+
+def test_lookups_of_two_thousand_cities(spark):
+    """Cities and readings are made up; the last two cities lie equally far from the last reading."""
+    from aqspark.dimensions import load_centroids
+    from aqspark.operators.joins import city_centroid_join, nearest_city
+    from pyspark.sql import functions as F
+
+    cities = [(f"c{i}", i, float(i % 50), float(i // 50)) for i in range(1998)] + [("east", 5001, 200.0, 1.0), ("west", 5000, 200.0, -1.0)]
+    centroids = spark.createDataFrame(cities, "city string, ordinal long, latitude double, longitude double")
+    rows = spark.createDataFrame([("c7", 7.2, 0.1), ("c1997", 46.9, 39.2), ("nowhere", 300.0, 0.0), (None, None, 1.0)], "city string, lat double, lon double")
+    near = rows.select("city", nearest_city(F.col("lat"), F.col("lon"), load_centroids(centroids)).alias("near")).collect()
+    assert {r.city: r.near for r in near} == {"c7": "c7", "c1997": "c1997", "nowhere": "west", None: None}
+    joined = city_centroid_join(rows, centroids).collect()
+    assert {r.city: r.latitude for r in joined} == {"c7": 7.0, "c1997": 47.0, "nowhere": None, None: None}
+    twice = centroids.union(centroids.limit(1))
+    with pytest.raises(Exception, match="more than once"):
+        city_centroid_join(rows, twice).collect()

@@ -108,3 +108,11 @@ def test_late_merge_equals_full_recompute_and_leaves_other_months(spark, data_ro
     untouched = [d for d in stamps if d not in touched]
     assert untouched
     assert all(os.path.getmtime(os.path.join(local, d)) == stamps[d] for d in untouched)
+
+
+def test_csv_keeps_line_breaks_and_columns_in_another_order(spark, tmp_path):
+    path = str(tmp_path / "csv")
+    schema = spark.createDataFrame([], "name string, pm25 double, pm10 double").schema
+    sinks.append_csv(spark.createDataFrame([("two\nlines", 1.0, 2.0)], schema), path)
+    sinks.append_csv(spark.createDataFrame([(4.0, "plain", 3.0)], "pm10 double, name string, pm25 double"), path)
+    assert sorted(map(tuple, tables.read_csv(spark, path, schema).collect())) == [("plain", 3.0, 4.0), ("two\nlines", 1.0, 2.0)]

@@ -109,18 +109,48 @@ def test_live_daily_summary_after_restart(spark, tmp_path, data_root):
         assert all(x == pytest.approx(y, rel=1e-12) if x is not None else y is None for x, y in zip(a[2:7], b[2:7]))
 
 
-def test_failing_table_sink_does_not_stop_the_file_sink(spark, tmp_path):
-    root = str(tmp_path)
+def test_table_that_returns_gets_each_reading_once(spark, tmp_path):
+    import uuid
+
+    from pyspark.errors import StreamingQueryException
+
+    from aqspark.sources.catalog import create_layers
+
+    root, prefix = str(tmp_path), f"r{uuid.uuid4().hex[:6]}_"
+    table = f"{prefix}raw.iot_readings"
     landing = f"{root}/landing"
-    _readings(spark, FIRST + SECOND).coalesce(2).write.parquet(landing)
-    stream = spark.readStream.schema(schemas.SENSOR_BRONZE).option("maxFilesPerTrigger", 1).parquet(landing)
-    queries = ingest.start_ingest(stream, f"{root}/bronze", f"{root}/ck", table="no_such_db.no_such_table", available_now=True)
-    for q in queries:
-        q.awaitTermination()
-        assert q.exception() is None
-    assert spark.read.parquet(f"{root}/bronze").count() == 7
-    counts = ingest.batch_row_counts(queries[0])
-    assert sum(n for _, n in counts) == 7
+
+    def start():
+        stream = spark.readStream.schema(schemas.SENSOR_BRONZE).option("maxFilesPerTrigger", 1).parquet(landing)
+        return ingest.start_ingest(stream, f"{root}/bronze", f"{root}/ck", table=table, available_now=True)
+
+    _readings(spark, FIRST).coalesce(1).write.parquet(landing)
+    files, loads = start()
+    files.awaitTermination()
+    with pytest.raises(StreamingQueryException):
+        loads.awaitTermination()
+    create_layers(spark, f"{root}/lake", prefix)
+    _readings(spark, SECOND).coalesce(1).write.mode("append").parquet(landing)
+    for query in start():
+        query.awaitTermination()
+    want = sorted(r.reading_id for r in _readings(spark, FIRST + SECOND).collect())
+    assert sorted(r.reading_id for r in spark.read.parquet(f"{root}/bronze").collect()) == want
+    assert sorted(r.reading_id for r in spark.table(table).collect()) == want
+
+
+def test_batch_is_loaded_once_after_a_crash(spark, tmp_path):
+    """The load is repeated as after a crash that left no sign of it."""
+    from aqspark.sources.sinks import append_to_table, load_batch_once
+
+    spark.createDataFrame([], "id long, v string").write.option("path", f"{tmp_path}/t").saveAsTable("loaded_once")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    rows.write.parquet(f"{tmp_path}/batch/rows")
+    append_to_table(rows, "loaded_once")
+    assert load_batch_once(rows, "loaded_once", "id", f"{tmp_path}/batch") == 0
+    assert load_batch_once(rows, "loaded_once", "id", f"{tmp_path}/batch") == 0
+    assert load_batch_once(rows, "loaded_once", "id", f"{tmp_path}/next") == 2
+    assert spark.table("loaded_once").count() == 4
+    spark.sql("DROP TABLE loaded_once")
 
 
 def test_station_stream_loads_the_bronze_table(spark, data_root, tmp_path):
