@@ -55,13 +55,13 @@ STATES = OUTSIDE, CONTENT, FRAME = range(3)
 
 # How much more likely, in log odds, elements named like a frame or like the main part are just that.
 FRAME_EVIDENCE = 30.0
-MAIN_EVIDENCE = 30.0
+MAIN_EVIDENCE = 100.0
 
 # Likelihood of a look that a state was never seen with.
 UNSEEN = 0.1
 
 # Added to the counted shares of child states, by parent state: what frames hold is frame.
-STEP_PRIOR = ((0.05, 0.05, 0.05), (1e-9, 0.5, 0.01), (1e-9, 1e-9, 0.5))
+STEP_PRIOR = ((0.05, 0.05, 0.05), (1e-9, 0.5, 1e-4), (1e-9, 1e-9, 0.5))
 
 
 @dataclass(slots=True)

@@ -38,7 +38,7 @@ INNER_STEP = 64
 ROUND_TOKENS = 1 << 19
 
 # Words whose tokens a worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
 
 # Words encoded together; a tokenizer spends less on one text than on as many short ones.
 WORDS_AT_ONCE = 100
