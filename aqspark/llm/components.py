@@ -15,10 +15,14 @@ def connected(links: DataFrame) -> DataFrame:
     label's own label, so paths shrink by more than half. Labels are
     checkpointed to the shared folder every round. A node with very many links
     is only a long key of a join, which adaptive execution splits.
+
+    Both directions of a link come from one reading of ``links``: a second one
+    may give other links where these depend on the order of rows.
     """
     shared_root(links.sparkSession)
-    one_way = links.select(F.col("a").alias("node"), F.col("b").alias("other"))
-    both = one_way.union(one_way.select("other", "node")).where("node <> other").distinct().checkpoint()
+    there = F.struct(F.col("a").alias("node"), F.col("b").alias("other"))
+    back = F.struct(F.col("b").alias("node"), F.col("a").alias("other"))
+    both = links.select(F.inline(F.array(there, back))).where("node <> other").distinct().checkpoint()
     labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")).checkpoint()
     while True:
         around = both.join(labels.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.min("component").alias("least"))

@@ -202,12 +202,13 @@ def link_tile(table: pa.Table, min_percent: int) -> pa.Table:
     """Links between a tile's documents; pairs already connected within the tile are not compared again.
 
     ``side`` is 0 in a tile of one cell; else only documents of different sides are compared.
+    The links do not depend on the order of rows, so a repeated task gives the same ones.
     """
     column = table["shingles"].combine_chunks()
     starts = column.offsets.to_numpy()
     values = column.values.to_numpy()
     sizes = np.diff(starts)
-    order = np.argsort(sizes, kind="stable")
+    order = np.lexsort((table["doc_id"].to_numpy(), sizes))
     ids, sides = table["doc_id"].to_numpy()[order], table["side"].to_numpy()[order]
     sets = [values[starts[i] : starts[i + 1]] for i in order]
     sizes = sizes[order]

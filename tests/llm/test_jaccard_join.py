@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from aqspark.llm.components import connected
-from aqspark.llm.jaccard_join import near_duplicates
+from aqspark.llm.jaccard_join import link_tile, near_duplicates
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -84,3 +86,27 @@ def test_long_chains_and_stars_connect(spark):
     links.remove((5, 5))
     want = classes({n for pair in links for n in pair}, links)
     assert {r.node: r.component for r in out.collect()} == want
+
+
+def test_links_that_turn_round_when_read_again(spark):
+    """Tasks that run again may see their rows in another order and give a link the other way round."""
+
+    def turn(batches):
+        for batch in batches:
+            a, b = batch.column(0).to_numpy(), batch.column(0).to_numpy() + 1000
+            flip = [os.urandom(1)[0] % 2 for _ in a]
+            pairs = [(y, x) if f else (x, y) for x, y, f in zip(a, b, flip)]
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    out = connected(spark.range(200).mapInArrow(turn, "a long, b long")).collect()
+    assert {r.node: r.component for r in out} == {n: n % 1000 for pair in ((i, i + 1000) for i in range(200)) for n in pair}
+
+
+def test_links_of_a_tile_do_not_depend_on_row_order():
+    rng = random.Random(3)
+    rows = [{"doc_id": i, "side": 0, "shingles": sorted({*range(40), 100 + i % 7})} for i in range(30)]
+    first = link_tile(pa.Table.from_pylist(rows), 80)
+    assert first.num_rows == 29
+    for _ in range(5):
+        rng.shuffle(rows)
+        assert link_tile(pa.Table.from_pylist(rows), 80).equals(first)
