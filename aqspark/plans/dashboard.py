@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqspark import schemas
@@ -43,12 +43,18 @@ def load_layers(
     return daily, cleaned, "files"
 
 
-def _rows(df: DataFrame, panel: str, item=None, city=None, label=None, value=None, at=None) -> DataFrame:
+def _figures(summary: DataFrame, *figures: tuple[str, str | None, str]) -> DataFrame:
+    """One row per ``(panel, label, column)`` of a one-row summary, which is computed only once."""
+    values = [F.struct(F.lit(p).alias("panel"), F.lit(label).cast("string").alias("label"), F.col(c).cast("double").alias("value")) for p, label, c in figures]
+    return _rows(summary.select(F.inline(F.array(*values))), F.col("panel"), label="label", value="value")
+
+
+def _rows(df: DataFrame, panel: str | Column, item=None, city=None, label=None, value=None, at=None) -> DataFrame:
     def col(x, kind):
         return F.lit(None).cast(kind) if x is None else (F.col(x) if isinstance(x, str) else x)
 
     return df.select(
-        F.lit(panel).alias("panel"),
+        (F.lit(panel) if isinstance(panel, str) else panel).alias("panel"),
         col(item, "long").cast("long").alias("item"),
         col(city, "string").cast("string").alias("city"),
         col(label, "string").cast("string").alias("label"),
@@ -75,12 +81,10 @@ def snapshot(daily: DataFrame, cleaned: DataFrame, advisories: DataFrame, cities
     points = agg.station_map(sil)
     latest = topk.latest_readings(sil)
     trend = topk.sensor_trend(flagged)
+    trend_panels = F.when(F.col("is_anomaly"), F.array(F.lit("sensor_trend"), F.lit("trend_spikes"))).otherwise(F.array(F.lit("sensor_trend")))
     parts = [
-        _rows(counts, "feed_rows", label=F.lit("sensor"), value="sensor_rows"),
-        _rows(counts, "feed_rows", label=F.lit("station"), value="station_rows"),
-        _rows(kpis, "total_readings", value="total_readings"),
-        _rows(kpis, "avg_pm25", value="avg_pm25"),
-        _rows(kpis, "critical_pct", value="critical_pct"),
+        _figures(counts, ("feed_rows", "sensor", "sensor_rows"), ("feed_rows", "station", "station_rows")),
+        _figures(kpis, *((name, None, name) for name in ("total_readings", "avg_pm25", "critical_pct"))),
         _rows(spikes, "anomalies_last_hour", value="anomalies", at="newest"),
         _rows(worst, "worst_reading", item="clean_id", city="city",
               label=F.concat_ws(" | ", "aqi_category", "health_risk", "advisory"), value="aqi_value", at="recorded_at"),
@@ -90,8 +94,7 @@ def snapshot(daily: DataFrame, cleaned: DataFrame, advisories: DataFrame, cities
               label=F.format_string("%.4f,%.4f", "latitude", "longitude"), value="avg_aqi"),
         _rows(latest, "latest_readings", item="clean_id", city="city",
               label=F.concat_ws(" | ", "source", "sensor_id", "aqi_category", "health_risk"), value="aqi_value", at="recorded_at"),
-        _rows(trend, "sensor_trend", item="clean_id", label="sensor_id", value="aqi_value", at="recorded_at"),
-        _rows(trend.where("is_anomaly"), "trend_spikes", item="clean_id", label="sensor_id", value="aqi_value", at="recorded_at"),
+        _rows(trend, F.explode(trend_panels), item="clean_id", label="sensor_id", value="aqi_value", at="recorded_at"),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -4,16 +4,16 @@ The daily layer is stored as Parquet partitioned by ``report_month`` (the
 first day of the report date's month), one file per month: the layer holds
 only a few rows per city and day, and stale stations spread it over years,
 so per-date partitions would mean thousands of tiny files to write and to
-list on every read. A late batch of cleaned rows only rewrites the months it
-touches (dynamic partition overwrite); every other month's files are left
-alone.
+list on every read. A late batch of cleaned rows only adds the city-days it
+changes, under a higher version; stored files are never rewritten, and a
+reader takes the highest version of each city-day.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,31 +21,27 @@ from aqspark import schemas
 from aqspark.functions.time import utc_date
 from aqspark.operators.aggregates import city_daily
 from aqspark.operators.filters import drop_unplaceable, recent_days
-from aqspark.sources.scratch import shared_root
 from aqspark.sources.sinks import append_to_table, assign_surrogate_ids, files_in, rebuild_table, stamp
 
 
 MONTH_COLUMN = "report_month"
-DAILY_STORED = T.StructType(list(schemas.DAILY.fields) + [T.StructField(MONTH_COLUMN, T.DateType())])
+VERSION_COLUMN = "version"
+DAILY_STORED = T.StructType(
+    list(schemas.DAILY.fields) + [T.StructField(VERSION_COLUMN, T.LongType()), T.StructField(MONTH_COLUMN, T.DateType())]
+)
 
 
 def _month(date_col: str = "report_date"):
     return F.trunc(F.col(date_col), "month")
 
 
-def write_daily(daily: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False) -> None:
+def write_daily(daily: DataFrame, path: str, mode: str = "overwrite", version: int = 0) -> None:
     """Write daily rows partitioned by month, one file per month.
 
-    ``dynamic`` replaces only the months present in ``daily``; otherwise an
-    overwrite leaves nothing old, whatever the session's own setting.
+    An overwrite leaves nothing old, whatever the session's own setting.
     """
-    writer = (
-        daily.select(*schemas.DAILY_COLUMNS)
-        .withColumn(MONTH_COLUMN, _month())
-        .repartition(MONTH_COLUMN)
-        .write.mode(mode)
-    )
-    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+    stored = daily.select(*schemas.DAILY_COLUMNS, F.lit(version).cast("long").alias(VERSION_COLUMN), _month().alias(MONTH_COLUMN))
+    writer = stored.repartition(MONTH_COLUMN).write.mode(mode).option("partitionOverwriteMode", "static")
     writer.partitionBy(MONTH_COLUMN).parquet(path)
 
 
@@ -101,8 +97,10 @@ def run_gold_job(
 
 
 def read_daily(spark, path: str) -> DataFrame:
-    """Read a daily layer folder under its declared schema."""
-    return spark.read.schema(DAILY_STORED).parquet(path).select(*schemas.DAILY_COLUMNS)
+    """The current rows of a daily layer folder: those of each city-day's highest version."""
+    stored = spark.read.schema(DAILY_STORED).parquet(path)
+    newest = F.max(VERSION_COLUMN).over(Window.partitionBy("city", "report_date"))
+    return stored.withColumn("newest", newest).where(F.col(VERSION_COLUMN).eqNullSafe(F.col("newest"))).select(*schemas.DAILY_COLUMNS)
 
 
 def rebuild_daily_table(cleaned: DataFrame, table: str) -> int:
@@ -115,32 +113,23 @@ def merge_late_days(cleaned_all: DataFrame, late: DataFrame, daily_path: str) ->
     """Fold late cleaned rows into a daily layer stored at ``daily_path``.
 
     Only the (city, day) groups the late rows touch are recomputed, from the
-    whole cleaned layer restricted to those groups by a semi join; their
-    months are rewritten by dynamic partition overwrite together with the
-    untouched city-days of the same months, which are carried over as
-    stored. Months no late row touches are not rewritten. Running the merge
-    again with the same late rows gives the same layer.
+    cleaned layer's rows between the first and last of these days. Those that
+    differ from the stored ones are added as a new version; no stored row is
+    written again. Merging the same late rows once more adds nothing.
     """
     spark = cleaned_all.sparkSession
-    keys = (
-        drop_unplaceable(late)
-        .select("city", utc_date(F.col("recorded_at")).alias("report_date"))
-        .distinct()
-    )
-    placed = drop_unplaceable(cleaned_all).withColumn("_day", utc_date(F.col("recorded_at")))
-    touched_rows = placed.join(
-        keys.withColumnRenamed("report_date", "_day"), on=["city", "_day"], how="left_semi"
-    ).drop("_day")
+    late = drop_unplaceable(late)
+    first, last = late.agg(F.min("recorded_at"), F.max("recorded_at")).first()
+    if first is None:
+        return {"written_rows": 0}
+    keys = late.select("city", utc_date(F.col("recorded_at")).alias("_day")).distinct()
+    # A day more on both sides covers whole days in every time zone.
+    near = F.col("recorded_at").between(F.lit(first - timedelta(days=1)), F.lit(last + timedelta(days=1)))
+    placed = drop_unplaceable(cleaned_all.where(near)).withColumn("_day", utc_date(F.col("recorded_at")))
+    touched_rows = placed.join(keys, on=["city", "_day"], how="left_semi").drop("_day")
     recomputed = city_daily(touched_rows, rounding="scaled", count_rows="all").select(*schemas.DAILY_COLUMNS)
-    touched_months = keys.select(_month().alias(MONTH_COLUMN)).distinct()
-    existing = spark.read.schema(DAILY_STORED).parquet(daily_path)
-    carried = (
-        existing.join(touched_months, on=MONTH_COLUMN, how="left_semi")
-        .select(*schemas.DAILY_COLUMNS)
-        .join(keys, on=["city", "report_date"], how="left_anti")
-    )
-    shared_root(spark)
-    merged = carried.unionByName(recomputed).checkpoint(eager=True)
-    obs = Observation("late_merge")
-    write_daily(merged.observe(obs, F.count(F.lit(1)).alias("rows")), daily_path, dynamic=True)
-    return {"rewritten_rows": int(obs.get.get("rows", 0))}
+    changed = recomputed.subtract(read_daily(spark, daily_path))
+    stored = lambda: spark.read.schema(DAILY_STORED).parquet(daily_path)
+    version = (stored().agg(F.max(VERSION_COLUMN)).first()[0] or 0) + 1
+    write_daily(changed, daily_path, mode="append", version=version)
+    return {"written_rows": stored().where(F.col(VERSION_COLUMN) == version).count()}

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aqspark import schemas
@@ -24,7 +24,7 @@ from aqspark.functions.rounding import round_exact, round_half_up, round_scaled
 from aqspark.functions.time import parse_timestamps, utc_date
 from aqspark.operators import aggregates as agg
 from aqspark.operators import filters, joins, quality, topk, windows
-from aqspark.plans import dashboard, gold, silver
+from aqspark.plans import dashboard, gold, silver, stations
 from aqspark.sources import landing
 from aqspark.sources.scratch import new_work_dir
 from aqspark.sources.sinks import stamp
@@ -381,8 +381,15 @@ def scan_stations_json_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_latest_json_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flattened measurements of every successful, well-formed landed response."""
-    return landing.latest_measurements(_t(spark, data_dir, "latest_docs"))
+    """Flattened measurements of every successful, well-formed landed response.
+
+    Responses skipped as failed or malformed are counted while the rows are
+    read; query listeners find the counts as ``landed_responses`` and
+    ``read_responses``.
+    """
+    failed = F.count_if(F.col("http_status") != F.lit(landing.OK_STATUS))
+    docs = _t(spark, data_dir, "latest_docs").observe("landed_responses", failed.alias("failed_responses"))
+    return landing.latest_measurements(docs, observation=Observation("read_responses"))
 
 
 def station_field_fallbacks_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,8 +414,10 @@ def station_measurement_join_report(spark: SparkSession, data_dir: str) -> DataF
 
 
 def bronze_stations_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long station Bronze rows built from the landed JSON."""
-    return landing.bronze_station_rows(_t(spark, data_dir, "station_pages"), _t(spark, data_dir, "latest_docs"))
+    """Load the landed JSON into a fresh station Bronze folder and return the loaded rows."""
+    out = new_work_dir(spark, "bronze_stations")
+    stations.run_bronze_stations_job(_t(spark, data_dir, "station_pages"), _t(spark, data_dir, "latest_docs"), out)
+    return spark.read.parquet(out).select(*landing.BRONZE_STATION_COLUMNS)
 
 
 # ---------------------------------------------------------------- dashboard

@@ -19,9 +19,12 @@ from aqspark.sources.sinks import append_to_table, assign_surrogate_ids, stamp
 
 
 def to_station_bronze(rows: DataFrame, existing: DataFrame, clock: datetime | None = None) -> DataFrame:
-    """Shape landed rows as station Bronze: ids above ``existing``, one load time."""
+    """Shape landed rows as station Bronze: ids above ``existing``, one load time.
+
+    The sensor and the time of the request follow; tables without these columns leave them out.
+    """
     with_ids = assign_surrogate_ids(rows, existing, "raw_id", "raw_id")
-    return stamp(with_ids, "ingested_at", clock).select(*schemas.STATION_BRONZE.fieldNames())
+    return stamp(with_ids, "ingested_at", clock).select(*schemas.STATION_BRONZE.fieldNames(), "sensor_id", "fetched_at")
 
 
 def run_bronze_stations_job(

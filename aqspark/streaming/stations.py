@@ -12,7 +12,6 @@ sink's exactly-once commit log.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aqspark.dimensions import stored_lookup
@@ -20,39 +19,11 @@ from aqspark.plans.stations import to_station_bronze
 from aqspark.sources import landing
 from aqspark.sources.sinks import load_batch_once
 
-BRONZE_STATION_COLUMNS = [
-    "location_id",
-    "sensor_id",
-    "fetched_at",
-    "station_name",
-    "city",
-    "country_code",
-    "latitude",
-    "longitude",
-    "pollutant_type",
-    "pollutant_value",
-    "unit",
-    "recorded_at",
-]
-
 
 def bronze_rows_from_stream(docs: DataFrame, dimension: DataFrame) -> DataFrame:
     """Station Bronze rows of a (streaming) frame of landed responses."""
     measurements = landing.with_measurement_fallbacks(landing.latest_measurements(docs))
-    return measurements.join(dimension, on=["location_id", "sensor_id"], how="inner").select(
-        "location_id",
-        "sensor_id",
-        "fetched_at",
-        "station_name",
-        "city",
-        "country_code",
-        "latitude",
-        "longitude",
-        F.col("pollutant").alias("pollutant_type"),
-        F.col("value").alias("pollutant_value"),
-        "unit",
-        F.col("time_text").alias("recorded_at"),
-    )
+    return landing.as_station_bronze(measurements.join(dimension, on=["location_id", "sensor_id"], how="inner"))
 
 
 def start_bronze_stations(

@@ -90,24 +90,23 @@ def test_surrogate_ids_are_unique_and_above_existing(spark, data_root):
     assert stats[0] == stats[1] == loaded.count() and stats[2] > top
 
 
-def test_late_merge_equals_full_recompute_and_leaves_other_months(spark, data_root):
+def test_late_merge_equals_full_recompute_and_rewrites_nothing(spark, data_root):
     clean = _clean(spark, data_root)
     since = F.lit(dt.datetime(2025, 5, 15, tzinfo=UTC)).cast("timestamp")
     path = new_work_dir(spark, "merge_test")
-    local = path.replace("file:", "")
     gold.write_daily(gold.build_gold(clean.where(F.col("processed_at") < since)), path)
-    stamps = {d: os.path.getmtime(os.path.join(local, d)) for d in os.listdir(local) if d.startswith("report_month=")}
+    files = lambda: {f: os.path.getmtime(f) for f in (n.replace("file://", "") for n in sinks.files_in(spark, path))}
+    before = files()
     late = clean.where(F.col("processed_at") >= since)
-    gold.merge_late_days(clean, late, path)
-    gold.merge_late_days(clean, late, path)
+    touched = late.where("city is not null and recorded_at is not null").select("city", utc_date(F.col("recorded_at"))).distinct().count()
+    assert 0 < gold.merge_late_days(clean, late, path)["written_rows"] <= touched
+    merged = files()
+    assert gold.merge_late_days(clean, late, path)["written_rows"] == 0
+    assert before.items() < merged.items()
+    assert spark.read.parquet(*(merged.keys() - before.keys())).count() <= touched
     got = sorted(map(tuple, gold.read_daily(spark, path).collect()), key=str)
     want = sorted(map(tuple, gold.build_gold(clean).collect()), key=str)
     assert got == want
-    months = late.where(F.col("city").isNotNull()).select(F.trunc(utc_date(F.col("recorded_at")), "month")).distinct().collect()
-    touched = {f"report_month={r[0]}" for r in months}
-    untouched = [d for d in stamps if d not in touched]
-    assert untouched
-    assert all(os.path.getmtime(os.path.join(local, d)) == stamps[d] for d in untouched)
 
 
 def test_csv_keeps_line_breaks_and_columns_in_another_order(spark, tmp_path):
