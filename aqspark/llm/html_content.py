@@ -39,6 +39,12 @@ INLINE = frozenset(
 # What these hold is never text of the page.
 HIDDEN = frozenset("script style noscript template textarea title select iframe svg math object".split())
 
+# These hold plain text up to their own end tag; a "<" in it starts no tag.
+PLAIN = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in "style noscript textarea title iframe".split()}
+
+# In a script, an end tag within a comment that also opens a script belongs to that inner script.
+SCRIPT_MARK = re.compile(r"(<!--)|(-->)|<(/?)script(?=[\s/>])[^>]*>", re.I)
+
 # Elements that an opening tag of the same kind ends, up to the element around them.
 SELF_CLOSING = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
 
@@ -81,11 +87,30 @@ class Page:
     pieces: list[tuple[int, str | None]] = field(default_factory=list)
 
 
+def plain_end(source: str, tag: str, begin: int) -> int:
+    """Where a script or an element of ``PLAIN`` that holds text from ``begin`` ends; the end of the page if it is not closed."""
+    if tag != "script":
+        found = PLAIN[tag].search(source, begin)
+        return found.end() if found else len(source)
+    comment = inner = False
+    for found in SCRIPT_MARK.finditer(source, begin):
+        opened, closed, slash = found.groups()
+        if opened or closed:
+            comment, inner = bool(opened), inner and bool(opened)
+        elif not slash:
+            inner = comment
+        elif inner:
+            inner = False
+        else:
+            return found.end()
+    return len(source)
+
+
 def parse(source: str) -> Page:
     """The element tree of a page, however broken: unclosed elements end with those around them."""
     page = Page([Element("", -1, [])])
     stack = [("", 0)]  # open elements, inline ones too, each with its block element
-    links, at, hidden = 0, 0, None
+    links, at, hidden, resume = 0, 0, None, 0
 
     def text(begin: int, end: int) -> None:
         if begin < end and hidden is None:
@@ -104,17 +129,24 @@ def parse(source: str) -> Page:
             if tag not in INLINE:
                 page.pieces.append((stack[-1][1], None))
 
-    for found in TAG.finditer(source):
+    while found := TAG.search(source, resume):
         closing, tag, rest = found.groups()
+        tag = (tag or "").lower()
+        resume = found.end()
+        if not closing and (tag == "script" or tag in PLAIN) and not (hidden in ("svg", "math") and rest.endswith("/")):
+            resume = plain_end(source, tag, resume)
+            if hidden is None:
+                text(at, found.start())
+                at = resume
+            continue
         if hidden is not None:
-            if closing and tag.lower() == hidden:
+            if closing and tag == hidden:
                 hidden, at = None, found.end()
             continue
         text(at, found.start())
         at = found.end()
         if not tag:
             continue
-        tag = tag.lower()
         if closing:
             depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == tag), None)
             if depth is not None:

@@ -52,6 +52,25 @@ def test_frames_inside_and_around_an_article(model):
     assert model.text(source) == "A & B First part <1>, next line. one two x y Last paragraph of the article."
 
 
+@pytest.mark.parametrize(
+    "hidden",
+    [
+        "<script>for(i=0;i<n;i++){f(i)}</script>",
+        "<SCRIPT>if(i<n)s='</p>'</Script >",
+        "<script><!-- if(i<n)f(i)\n</script>",
+        "<script><!-- write('<script>i<n</script>') --></script>",
+        "<style>/* a<b */</style>",
+        "<title>a<b</title>",
+        "<textarea>i<n</textarea>",
+        "<template><script>i<n</script></template>",
+        "<svg><title/><style>a<b</style><path d='M0'/></svg>",
+    ],
+)
+def test_text_after_hidden_elements_stays(model, hidden):
+    page = f"<html><body><article><p>Before.</p>{hidden}<p>After it.</p><script>f()</script><p>The end.</p></article></body></html>"
+    assert model.text(page) == "Before. After it. The end."
+
+
 def test_odd_pages(spark, model):
     rows = [(1, None, None, "t"), (2, "u", "", "t"), (3, "u", "<article><p>cut o", "t"), (3, "u", "<article><p>cut &am<di", "t"), (None, "u", "</div></p><article>x</b>", "t")]
     table = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
