@@ -60,7 +60,9 @@ MAIN_TAGS = frozenset(("article", "main"))
 STATES = OUTSIDE, CONTENT, FRAME = range(3)
 
 # How much more likely, in log odds, elements named like a frame or like the main part are just that.
+# A frame's name among other words, as in "has-sidebar", may only say what else is on the page.
 FRAME_EVIDENCE = 30.0
+MENTION_EVIDENCE = 5.0
 MAIN_EVIDENCE = 100.0
 
 # Likelihood of a look that a state was never seen with.
@@ -77,6 +79,7 @@ class Element:
     names: list[str]
     chars: int = 0
     link_chars: int = 0
+    frame: float = 0.0  # how strongly its own tag or names speak for a frame, in log odds
 
 
 @dataclass(slots=True)
@@ -170,16 +173,63 @@ def parse(source: str) -> Page:
                 break
             if stack[depth][0] in limit:
                 break
-        names = [n.lower() for groups in ATTRIBUTE.findall(rest) for n in NAME.findall("".join(groups))] if rest else []
+        tokens = [NAME.findall(t.lower()) for groups in ATTRIBUTE.findall(rest) for t in "".join(groups).split()] if rest else []
         page.pieces.append((stack[-1][1], None))
-        page.elements.append(Element(tag, stack[-1][1], names))
+        page.elements.append(Element(tag, stack[-1][1], [n for t in tokens for n in t], frame=name_evidence(tokens)))
         stack.append((tag, len(page.elements) - 1))
     if hidden is None:
         cut = CUT_TAG.search(source, at)
         text(at, cut.start() if cut else len(source))
+    mark_frames(page.elements)
     return page
 
 
+def name_evidence(tokens: list[list[str]]) -> float:
+    """What an element's names, each split in words, say for a frame."""
+    if any(t and FRAME_NAMES.issuperset(t) for t in tokens):
+        return FRAME_EVIDENCE
+    return MENTION_EVIDENCE if any(not FRAME_NAMES.isdisjoint(t) for t in tokens) else 0.0
+
+
+def mark_frames(elements: list[Element]) -> None:
+    """Complete each element's evidence for being a frame, which so far is that of its names, by its tag and place.
+
+    Names say nothing about the main part and the elements around it: a
+    ``has-sidebar`` there is no sidebar. An ``article`` within a frame, such as
+    one comment of many, is judged by its names like any other element.
+    """
+    around = _around_main(elements)
+    inside: list[bool] = []
+    for i, e in enumerate(elements):
+        held = i > 0 and inside[e.parent]
+        if e.tag in FRAME_TAGS:
+            e.frame = FRAME_EVIDENCE
+        elif i in around or e.tag in ("html", "body") or (e.tag in MAIN_TAGS and not held):
+            e.frame = 0.0
+        inside.append(held or e.frame > 0)
+
+
+def _around_main(elements: list[Element]) -> set[int]:
+    """The first ``main`` and the first ``article`` outside tagged frames, with all elements that hold them.
+
+    Beside a ``main``, an article with a frame's name may be a comment and does not count.
+    """
+    first: dict[str, int] = {}
+    framed: list[bool] = []
+    for i, e in enumerate(elements):
+        framed.append(e.tag in FRAME_TAGS or (i > 0 and framed[e.parent]))
+        if e.tag in MAIN_TAGS and not framed[i]:
+            first.setdefault(e.tag, i)
+    if len(first) == 2 and elements[first["article"]].frame:
+        del first["article"]
+    around = set()
+    for at in first.values():
+        while at >= 0:
+            around.add(at)
+            at = elements[at].parent
+    return around
+
+
 def features(element: Element) -> list[str]:
     """What is visible of an element, as words."""
     share = element.link_chars / element.chars if element.chars else 0
@@ -187,10 +237,6 @@ def features(element: Element) -> list[str]:
     return [f"tag {element.tag}", f"size {size}", f"links {round(share * 4)}", *{f"name {n}" for n in element.names}]
 
 
-def frames(element: Element) -> bool:
-    return element.tag in FRAME_TAGS or (element.tag not in ("html", "body") and not FRAME_NAMES.isdisjoint(element.names))
-
-
 def labels(page: Page) -> list[int] | None:
     """Each element's state by the page's own markup, with its ``article`` or ``main`` as content; None if it has neither."""
     if not any(e.tag in MAIN_TAGS for e in page.elements):
@@ -198,7 +244,7 @@ def labels(page: Page) -> list[int] | None:
     states: list[int] = []
     for e in page.elements:
         above = states[e.parent] if states else OUTSIDE
-        states.append(FRAME if above == FRAME or frames(e) else CONTENT if above == CONTENT or e.tag in MAIN_TAGS else OUTSIDE)
+        states.append(FRAME if above == FRAME or e.frame == FRAME_EVIDENCE else CONTENT if above == CONTENT or e.tag in MAIN_TAGS else OUTSIDE)
     return states
 
 
@@ -212,9 +258,9 @@ class Model:
     def evidence(self, element: Element) -> list[float]:
         known = [self.looks[f] for f in features(element) if f in self.looks]
         sums = [sum(values) for values in zip(*known)] if known else [0.0] * len(STATES)
-        if frames(element):
-            sums[CONTENT] -= FRAME_EVIDENCE
-            sums[OUTSIDE] -= FRAME_EVIDENCE
+        if element.frame:
+            sums[CONTENT] -= element.frame
+            sums[OUTSIDE] -= element.frame
         elif element.tag in MAIN_TAGS:
             sums[CONTENT] += MAIN_EVIDENCE
         return sums

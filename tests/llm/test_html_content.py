@@ -71,6 +71,33 @@ def test_text_after_hidden_elements_stays(model, hidden):
     assert model.text(page) == "Before. After it. The end."
 
 
+TEXT = "<p>A short paragraph of the text.</p>"
+COMMENTS = "<div class=comments-area><ol><li class=comment><article class=comment-body><p>I disagree with this!</p></article></ol></div>"
+
+
+@pytest.mark.parametrize(
+    "wrapped",
+    [
+        f"<main class=has-sidebar>{TEXT}</main>",
+        f"<article class='post comments-open'>{TEXT}</article>{COMMENTS}",
+        f"<main><article class='post comments-open'>{TEXT}</article>{COMMENTS}</main>",
+        f"<div class='sidebar layout'><article>{TEXT}</article></div>",
+        f"<main><div class='text has-sidebar'>{TEXT}</div></main>",
+        f"<div class='text has-sidebar'>{TEXT * 3}</div>",
+    ],
+)
+def test_names_that_mention_a_frame_hide_no_text(model, wrapped):
+    """The pages are made up."""
+    sidebar = "<div class=sidebar><p>Popular</p><p>Read more of this here.</p></div>"
+    page = f"<html><body>{wrapped}{sidebar}</body></html>"
+    assert model.text(page) == " ".join(["A short paragraph of the text."] * page.count(TEXT))
+
+
+def test_pages_with_named_wrappers_are_labelled_as_content():
+    page = hc.parse(f"<div class=has-sidebar><article class=comments-open>{TEXT}<div class=share><p>Share</div></article></div>")
+    assert hc.labels(page) == [hc.OUTSIDE, hc.OUTSIDE, hc.CONTENT, hc.CONTENT, hc.FRAME, hc.FRAME]
+
+
 def test_odd_pages(spark, model):
     rows = [(1, None, None, "t"), (2, "u", "", "t"), (3, "u", "<article><p>cut o", "t"), (3, "u", "<article><p>cut &am<di", "t"), (None, "u", "</div></p><article>x</b>", "t")]
     table = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
