@@ -1,9 +1,9 @@
 """Licence texts and notices in files, found by their rarest words.
 
-Every template is looked up by the one of its words that the fewest files
-hold. Where that word stands in a file, the template's other words are expected
-at fixed distances; the share found in place is the match's score, and the
-template's key phrase must be there in full. Every step is a DataFrame
+A template's key phrase must be in a file in full, so every template is looked
+up by the one word of its key phrase that the fewest files hold. Where that word
+stands in a file, the template's other words are expected at fixed distances;
+the share found in place is the match's score. Every step is a DataFrame
 expression.
 """
 
@@ -79,12 +79,18 @@ def words_of(text: Column) -> Column:
 
 
 def rarest_words(docs: DataFrame, templates: Sequence[Template]) -> dict[Template, int]:
-    """For each template the place of its word with the highest IDF over all documents."""
-    vocabulary = sorted({w for t in templates for w in t.text.split()})
+    """For each template the place in its text of the key phrase's word with the highest IDF over all documents."""
+    vocabulary = sorted({w for t in templates for w in t.key.split()})
     found = F.array_distinct(F.filter(words_of(F.col("text")), lambda w: w.isin(vocabulary)))
     counts = dict(docs.select(F.explode(found).alias("word")).groupBy("word").count().collect())
     rarity = lambda words: min(range(len(words)), key=lambda i: (counts.get(words[i], 0), i))
-    return {t: rarity(t.text.split()) for t in templates}
+    return {t: key_place(t) + rarity(t.key.split()) for t in templates}
+
+
+def key_place(template: Template) -> int:
+    """The first word of the key phrase, counted in the template's text."""
+    expected, key = template.text.split(), template.key.split()
+    return next(i for i in range(len(expected)) if expected[i : i + len(key)] == key)
 
 
 def scan(docs: DataFrame, templates: Sequence[Template] = (*PHRASES, *TEMPLATES), name: str = "licenses") -> DataFrame:
@@ -93,7 +99,7 @@ def scan(docs: DataFrame, templates: Sequence[Template] = (*PHRASES, *TEMPLATES)
     A match has the template's number ``template``, its ``label``, its first
     word ``start`` (from 0), ``n_words`` and ``score`` (share of its words in
     place). Matches are ordered by template, then place. A NULL or empty text
-    has none. One pass over the texts counts in how many files the templates'
+    has none. One pass over the texts counts in how many files the key phrases'
     words occur, a second looks for matches; nothing else is shuffled.
     """
     lookup = rarest_words(docs, templates)
@@ -111,13 +117,13 @@ def scan(docs: DataFrame, templates: Sequence[Template] = (*PHRASES, *TEMPLATES)
 
 
 def _matches(words: Column, places: Column, lookup: dict[Template, int]) -> Column:
-    """Line every template up with each place of its rarest word and keep those that agree."""
+    """Line every template up with each place of its key phrase's rarest word and keep those that agree."""
     return F.concat(*(_line_up(words, places, number, template, at) for number, (template, at) in enumerate(lookup.items())))
 
 
 def _line_up(words: Column, places: Column, number: int, template: Template, rarest_at: int) -> Column:
     expected, key = template.text.split(), template.key.split()
-    key_at = next(i for i in range(len(expected)) if expected[i : i + len(key)] == key)
+    key_at = key_place(template)
 
     def agreement(place: Column) -> Column:
         start = place["at"] - rarest_at

@@ -62,5 +62,22 @@ def test_templates_are_found_where_their_rarest_word_is_in_place(documents):
     assert {m[1] for _, found in want.values() for m in found} >= {"bsd", "mit", "isc", "gpl"}
 
 
+def test_texts_with_single_words_missing_or_changed_are_found(documents):
+    templates = (*li.PHRASES, *li.TEMPLATES)
+    rows = invented_files(3)
+    for t in li.TEMPLATES:
+        words = t.text.split()
+        rows += [(1000 + len(rows), " ".join([*words[:i], "other", *words[i + 1 :]])) for i in range(len(words))]
+    out = li.scan(documents(rows), templates).select("doc_id", "licenses.*").collect()
+    got = {r.doc_id: (r.n_words, [(*m[:4], round(m.score, 9)) for m in r.matches]) for r in out}
+    assert got == {i: plain_matches(t, templates) for i, t in rows}
+
+
+def test_a_word_that_no_file_holds_hides_no_template(documents):
+    text = next(t.text for t in li.TEMPLATES if t.label == "unlicense").replace("domain", "sphere")
+    (row,) = li.scan(documents([(1, text)])).select("licenses.matches").collect()
+    assert [m.label for m in row.matches] == ["unlicense"]
+
+
 def test_no_documents(documents):
     assert li.scan(documents([])).collect() == []
