@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aqspark.llm.textarrays import group_starts
 
@@ -45,8 +46,8 @@ def unpack(content: bytes) -> list[np.ndarray]:
     return arrays
 
 
-def into_slabs(docs: DataFrame, slab_bytes: int = SLAB_BYTES) -> tuple[DataFrame, int]:
-    """``doc_id`` and ``text`` with a ``slab`` number, and how many slabs (and key buckets) there are.
+def into_slabs(docs: DataFrame, slab_bytes: int = SLAB_BYTES, *others: str) -> tuple[DataFrame, int]:
+    """``doc_id``, ``text`` and the columns ``others`` with a ``slab`` number, and how many slabs (and key buckets) there are.
 
     One pass over the text column measures its size, so that slabs stay as
     small on a large collection as on a small one.
@@ -54,7 +55,7 @@ def into_slabs(docs: DataFrame, slab_bytes: int = SLAB_BYTES) -> tuple[DataFrame
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, -(-size // slab_bytes))
     slab = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-    return docs.select(slab.alias("slab"), F.col("doc_id").cast("long").alias("doc_id"), "text"), count
+    return docs.select(slab.alias("slab"), F.col("doc_id").cast("long").alias("doc_id"), "text", *others), count
 
 
 def mail(rows: Iterable[tuple[int, int, bytes]]) -> pa.Table:
@@ -120,7 +121,7 @@ def ask(slabs: DataFrame, question: Callable[[pa.Table], pa.Table]) -> DataFrame
     return slabs.groupBy("slab").applyInArrow(question, MAIL)
 
 
-def ask_again(slabs: DataFrame, answers: DataFrame, question: Callable[[pa.Table, pa.Table], pa.Table], schema: str = MAIL) -> DataFrame:
+def ask_again(slabs: DataFrame, answers: DataFrame, question: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str = MAIL) -> DataFrame:
     """Go over the slabs with what the buckets sent them."""
     return slabs.groupBy("slab").cogroup(answers.groupBy("target")).applyInArrow(question, schema)
 

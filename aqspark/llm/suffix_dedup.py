@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from aqspark.llm import keyexchange as kx
 from aqspark.llm import textarrays as ta
@@ -46,7 +47,11 @@ class Pieces(NamedTuple):
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, whole_characters: bool = False, slab_bytes: int = kx.SLAB_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    whole_characters: bool = False,
+    slab_bytes: int = kx.SLAB_BYTES,
+    carried: str | None = None,
 ) -> DataFrame:
     """Drop every byte covered by a string of ``min_bytes`` that also starts in a document with a smaller id.
 
@@ -56,15 +61,17 @@ def remove_repeats(
     ``whole_characters`` it takes in all of it, so that ``kept`` is valid text.
     Strings are judged on the input and never cross documents. A NULL text is empty; rows sharing a
     ``doc_id`` never remove each other's bytes; a NULL ``doc_id`` counts as the
-    largest. Other columns are ignored.
+    largest. The column named ``carried`` comes back with its row; others are ignored.
     """
     if min_bytes <= GRAM_BYTES:
         raise ValueError(f"min_bytes must be above {GRAM_BYTES}")
-    slabs, count = kx.into_slabs(docs, slab_bytes)
+    others = [carried] if carried else []
+    slabs, count = kx.into_slabs(docs, slab_bytes, *others)
     anchors = kx.answer(kx.ask(slabs, lambda t: _send_anchors(t, min_bytes, count)), _repeated_anchors)
     pieces = kx.ask_again(slabs, anchors, lambda t, a: _send_pieces(t, a, min_bytes, count))
     firsts = kx.answer(pieces, lambda t: _first_documents(t, min_bytes))
-    return kx.ask_again(slabs, firsts, lambda t, a: _cut(t, a, min_bytes, whole_characters), RESULT)
+    schema = StructType([*StructType.fromDDL(RESULT), *(docs.schema[name] for name in others)])
+    return kx.ask_again(slabs, firsts, lambda t, a: _cut(t, a, min_bytes, whole_characters, others), schema)
 
 
 def find_pieces(chunk: ta.Chunk, length: int) -> Pieces:
@@ -272,7 +279,7 @@ def divide_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     return order, rank, divided
 
 
-def _cut(table: pa.Table, answers: pa.Table, length: int, whole_characters: bool) -> pa.Table:
+def _cut(table: pa.Table, answers: pa.Table, length: int, whole_characters: bool, others: list[str]) -> pa.Table:
     known = [arrays for _, arrays in kx.letters(answers)]
     if known:
         names, begins, ends, firsts = map(np.concatenate, zip(*known))
@@ -304,4 +311,5 @@ def _cut(table: pa.Table, answers: pa.Table, length: int, whole_characters: bool
         columns[3].append(ta.kept_column(chunk, chunk.data, ~gone, pa.binary()))
     kinds = (pa.int64(), pa.int64(), ta.SPANS_ARROW, pa.binary())
     arrays = [pa.chunked_array(c, k) for c, k in zip(columns, kinds)]
-    return pa.table([table["doc_id"], *arrays], names=["doc_id", "n_bytes", "n_removed", "removed", "kept"])
+    names = ["doc_id", "n_bytes", "n_removed", "removed", "kept", *others]
+    return pa.table([table["doc_id"], *arrays, *(table[name] for name in others)], names=names)

@@ -32,12 +32,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out byte strings that earlier documents hold; documents without any text left go."""
-    found = suffix_dedup.remove_repeats(docs, whole_characters=True).where("n_removed > 0")
-    left = found.select("doc_id", F.col("kept").cast("string").alias("left_text"))
-    text = F.coalesce("left_text", "text")
-    cut = docs.join(left, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    return cut.where(F.trim("text") != "").select(docs.columns)
+    """Cut out byte strings that earlier documents hold; documents without any text left go.
+
+    Every row keeps its own columns, also where several share a ``doc_id`` or have none.
+    """
+    rows = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+    cut = suffix_dedup.remove_repeats(rows, whole_characters=True, carried="row").select("row.*", F.col("kept").cast("string").alias("text"))
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cut.where(F.trim("text") != "").withColumn("n_chars", n_chars).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -46,3 +46,22 @@ def test_run_packs_what_is_left(spark, tmp_path):
     good, others, _ = invented_tables(spark, tmp_path)
     out = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in out.collect()} == {*good, 301, 302}
+
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def invented_sentences(seed, count):
+    """Made-up texts without anything in common."""
+    rng = random.Random(seed)
+    return [" ".join("".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(40)) for _ in range(count)]
+
+
+def test_cut_text_stays_with_its_row(spark, tmp_path):
+    passage, *own = invented_sentences(2, 6)
+    ids = [1, 2, 2, 2, None, None]
+    rows = [(i, f"{passage}{number}{text}", "en", text[:7], 0) for number, (i, text) in enumerate(zip(ids, [*own, own[0][::-1]]))]
+    rows.append((2, rows[1][1], "en", "again", 0))
+    out = corpus_pipeline.cut_repeated_text(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()
+    want = [(i, t if i == 1 else t.removeprefix(passage), s) for i, t, _, s, _ in rows]
+    assert sorted((r.source, r.text, r.doc_id, r.n_chars) for r in out) == sorted((s, t, i, len(t)) for i, t, s in want)
