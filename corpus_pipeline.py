@@ -26,9 +26,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
+    """Keep the first document of every group of near duplicates.
+
+    Rows that share a ``doc_id`` are one document, of which the row with the
+    longest text stays. Rows without a ``doc_id`` belong to no group and all stay.
+    """
     groups = jaccard_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    first = docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    longest = F.max(F.struct(F.length("text").alias("size"), F.struct(*docs.columns).alias("row"))).alias("longest")
+    return first.groupBy("doc_id").agg(longest).select("longest.row.*").unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,9 +49,10 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, _table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop documents that hold a benchmark item; those without a ``doc_id`` are told apart by their text."""
+    name = F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256))
+    leaks = decontamination.find_leaks(docs.select(name.alias("doc_id"), "text"), _table(spark, data_dir, "benchmark"))
+    return docs.withColumn("leak_name", name).join(leaks.select(F.col("doc_id").alias("leak_name")).distinct(), "leak_name", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

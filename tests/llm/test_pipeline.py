@@ -57,6 +57,14 @@ def invented_sentences(seed, count):
     return [" ".join("".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(40)) for _ in range(count)]
 
 
+def test_near_duplicates_keep_one_row_per_id_and_all_without_id(spark, tmp_path):
+    one, two, three, four = invented_sentences(1, 4)
+    rows = [(1, one, "en", "a", 0)] * 3 + [(2, one, "en", "b", 0)] * 2 + [(3, two, "en", "c", 0), (3, None, "en", "d", 0)]
+    rows += [(None, three, "en", "e", 0), (None, four, "de", "f", 0)]
+    out = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    assert sorted(r.source for r in out.collect()) == ["a", "c", "e", "f"]
+
+
 def test_cut_text_stays_with_its_row(spark, tmp_path):
     passage, *own = invented_sentences(2, 6)
     ids = [1, 2, 2, 2, None, None]
@@ -65,3 +73,11 @@ def test_cut_text_stays_with_its_row(spark, tmp_path):
     out = corpus_pipeline.cut_repeated_text(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()
     want = [(i, t if i == 1 else t.removeprefix(passage), s) for i, t, _, s, _ in rows]
     assert sorted((r.source, r.text, r.doc_id, r.n_chars) for r in out) == sorted((s, t, i, len(t)) for i, t, s in want)
+
+
+def test_leaks_without_id_are_dropped(spark, tmp_path):
+    item, one, two = invented_sentences(3, 3)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"{one} {item}", "en", "leak", 0), (None, two, "en", "clean", 0), (5, item, "en", "leak", 0), (6, one, "en", "clean", 0)]
+    out = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()
+    assert [r.source for r in out] == ["clean", "clean"]
