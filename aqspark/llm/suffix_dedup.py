@@ -7,6 +7,10 @@ others is sorted into suffix arrays, where breadth-first backward extension on
 the Burrows-Wheeler transform finds the common prefixes of neighbouring
 suffixes by increasing length and stops at the shortest length that counts.
 What is still undivided then are the repeats.
+
+A short phrase that very many documents hold in differing surroundings can be
+the anchor in all of them. The windows of such an anchor are dealt out one by one
+by their own hashes instead, so that no bucket gets them all.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ MIN_BYTES = 50
 # Shorter grams repeat by chance; longer ones leave fewer positions to choose an anchor from.
 GRAM_BYTES = 18
 
-# Text bytes per suffix array.
+# Text bytes per suffix array, and the most that one anchor may bring together.
 ARRAY_BYTES = 1 << 20
 
 # This byte never occurs in UTF-8, so it can end a piece of text.
@@ -52,6 +56,7 @@ def remove_repeats(
     whole_characters: bool = False,
     slab_bytes: int = kx.SLAB_BYTES,
     carried: str | None = None,
+    array_bytes: int = ARRAY_BYTES,
 ) -> DataFrame:
     """Drop every byte covered by a string of ``min_bytes`` that also starts in a document with a smaller id.
 
@@ -67,9 +72,9 @@ def remove_repeats(
         raise ValueError(f"min_bytes must be above {GRAM_BYTES}")
     others = [carried] if carried else []
     slabs, count = kx.into_slabs(docs, slab_bytes, *others)
-    anchors = kx.answer(kx.ask(slabs, lambda t: _send_anchors(t, min_bytes, count)), _repeated_anchors)
+    anchors = kx.answer(kx.ask(slabs, lambda t: _send_anchors(t, min_bytes, count)), lambda t: _repeated_anchors(t, array_bytes))
     pieces = kx.ask_again(slabs, anchors, lambda t, a: _send_pieces(t, a, min_bytes, count))
-    firsts = kx.answer(pieces, lambda t: _first_documents(t, min_bytes))
+    firsts = kx.answer(pieces, lambda t: _first_documents(t, min_bytes, array_bytes))
     schema = StructType([*StructType.fromDDL(RESULT), *(docs.schema[name] for name in others)])
     return kx.ask_again(slabs, firsts, lambda t, a: _cut(t, a, min_bytes, whole_characters, others), schema)
 
@@ -98,47 +103,65 @@ def find_pieces(chunk: ta.Chunk, length: int) -> Pieces:
 
 
 def _send_anchors(table: pa.Table, length: int, buckets: int) -> pa.Table:
-    """Each distinct anchor of the slab once: is it in several documents?"""
+    """Each distinct anchor of the slab once: is it in several documents, and how much text (as a power of two) is around it?"""
     ids = ta.row_ids(table)
-    keys, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    found = [[np.zeros(0, t)] for t in (np.uint64, np.uint64, np.int64, np.int64)]
     for chunk in ta.chunks(table["text"]):
         pieces = find_pieces(chunk, length)
-        keys.append(pieces.anchor)
-        docs.append(ids[chunk.first + pieces.row])
-    keys, docs = np.concatenate(keys), np.concatenate(docs)
-    order = np.argsort(keys)
-    keys, docs = keys[order], docs[order]
+        names = ta.span_hashes(chunk.data, pieces.begin, pieces.end)
+        for column, value in zip(found, (pieces.anchor, names, ids[chunk.first + pieces.row], pieces.end - pieces.begin)):
+            column.append(value)
+    keys, names, docs, sizes = map(np.concatenate, found)
+    order = np.lexsort((names, keys))
+    keys, names, docs, sizes = keys[order], names[order], docs[order], sizes[order]
     starts = ta.group_starts(keys)
     if not len(starts):
         return kx.mail([])
     several = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
+    # Equal pieces are sent once.
+    sizes[1:][names[1:] == names[:-1]] = 0
+    power = np.ceil(np.log2(np.add.reduceat(sizes, starts))).astype(np.uint8)
     slab = table["slab"][0].as_py()
-    return kx.mail((b, slab, kx.pack(*arrays)) for b, arrays in kx.to_buckets(buckets, keys[starts], several))
+    return kx.mail((b, slab, kx.pack(*arrays)) for b, arrays in kx.to_buckets(buckets, keys[starts], several, power))
 
 
-def _repeated_anchors(table: pa.Table) -> pa.Table:
-    """Tell each slab which of its anchors occur in more than one document."""
+def _repeated_anchors(table: pa.Table, array_bytes: int) -> pa.Table:
+    """Tell each slab which of its anchors occur in more than one document, and which of these have too much text around them."""
     bucket = table["target"][0].as_py()
-    parts = [(np.full(len(k), sender), k, s) for sender, (k, s) in kx.letters(table)]
-    senders, keys, several = map(np.concatenate, zip(*parts))
+    parts = [(np.full(len(k), sender), k, s, p) for sender, (k, s, p) in kx.letters(table)]
+    senders, keys, several, power = map(np.concatenate, zip(*parts))
     order = np.argsort(keys, kind="stable")
     starts = ta.group_starts(keys[order])
     sizes = np.diff(np.append(starts, len(keys)))
     hit = order[np.repeat((sizes > 1) | np.logical_or.reduceat(several[order], starts), sizes)]
-    return kx.mail((s, bucket, kx.pack(k)) for s, (k,) in kx.to_senders(senders[hit], keys[hit]))
+    large = np.empty(len(keys), bool)
+    large[order] = np.repeat(np.add.reduceat(np.exp2(power[order].astype(np.float64)), starts) > array_bytes, sizes)
+    return kx.mail((s, bucket, kx.pack(*arrays)) for s, arrays in kx.to_senders(senders[hit], keys[hit], large[hit]))
 
 
 def _send_pieces(table: pa.Table, answers: pa.Table, length: int, buckets: int) -> pa.Table:
-    """Each distinct piece of text around a repeated anchor, with its first and last document in the slab."""
-    known = [k for _, (k,) in kx.letters(answers)]
+    """Each distinct piece of text around a repeated anchor, with its first and last document in the slab.
+
+    Where an anchor has too much text around it, each distinct window goes out
+    instead, as a piece without text whose anchor is its own hash.
+    """
+    known = [arrays for _, arrays in kx.letters(answers)]
     if not known:
         return kx.mail([])
-    known = np.concatenate(known)
+    known, large = map(np.concatenate, zip(*known))
     ids = ta.row_ids(table)
     found: list[list[np.ndarray]] = [[], [], [], [], []]
     for chunk in ta.chunks(table["text"]):
         pieces = find_pieces(chunk, length)
-        pieces = Pieces(*(v[kx.find(known, pieces.anchor) >= 0] for v in pieces))
+        at = kx.find(known, pieces.anchor)
+        apart = (at >= 0) & large[at]
+        if apart.any():
+            counts = (pieces.end - pieces.begin - length + 1)[apart]
+            names = ta.rolling(chunk.data, length)[ta.ranges(pieces.begin[apart], counts)]
+            docs = np.repeat(ids[chunk.first + pieces.row[apart]], counts)
+            for column, value in zip(found, (names, names, docs, np.zeros(len(names), np.int64), np.zeros(0, np.uint8))):
+                column.append(value)
+        pieces = Pieces(*(v[(at >= 0) & ~apart] for v in pieces))
         sizes = pieces.end - pieces.begin
         values = (
             pieces.anchor,
@@ -162,8 +185,11 @@ def _send_pieces(table: pa.Table, answers: pa.Table, length: int, buckets: int)
     )
 
 
-def _first_documents(table: pa.Table, length: int) -> pa.Table:
-    """Tell each slab, for the windows of its pieces, the first document that holds them if a later one is in the slab."""
+def _first_documents(table: pa.Table, length: int, array_bytes: int) -> pa.Table:
+    """Tell each slab, for the windows of its pieces, the first document that holds them if a later one is in the slab.
+
+    For a window sent on its own, the run ends at 0.
+    """
     bucket = table["target"][0].as_py()
     parts = [(np.full(len(k), sender), k, n, f, f + d, s.astype(np.int64), t) for sender, (k, n, f, d, s, t) in kx.letters(table)]
     senders, anchors, names, first, last, sizes, data = map(np.concatenate, zip(*parts))
@@ -172,19 +198,24 @@ def _first_documents(table: pa.Table, length: int) -> pa.Table:
     one = order[starts]
     docs = np.minimum.reduceat(first[order], starts)
     places = np.concatenate([[0], np.cumsum(sizes)])[:-1][one]
+    alone, whole = np.flatnonzero(sizes[one] == 0), np.flatnonzero(sizes[one])
     # Equal windows have equal anchors, so an array may end wherever the anchor changes.
     cuts = [0]
-    new_anchor = np.append(ta.group_starts(anchors[one]), len(one))
-    total = np.concatenate([[0], np.cumsum(sizes[one])])
-    while cuts[-1] < len(one):
-        enough = np.searchsorted(total, total[cuts[-1]] + ARRAY_BYTES, "right") - 1
+    new_anchor = np.append(ta.group_starts(anchors[one[whole]]), len(whole))
+    total = np.concatenate([[0], np.cumsum(sizes[one[whole]])])
+    while cuts[-1] < len(whole):
+        enough = np.searchsorted(total, total[cuts[-1]] + array_bytes, "right") - 1
         at = max(np.searchsorted(new_anchor, enough, "right") - 1, np.searchsorted(new_anchor, cuts[-1], "right"))
         cuts.append(int(new_anchor[at]))
-    runs = []
+    runs = [[alone, np.zeros_like(alone), np.zeros_like(alone), docs[alone]]]
     for begin, end in zip(cuts[:-1], cuts[1:]):
-        piece, *run = _runs(data, places[begin:end], sizes[one[begin:end]], docs[begin:end], length)
-        runs.append([piece + begin, *run])
+        part = whole[begin:end]
+        piece, *run = _runs(data, places[part], sizes[one[part]], docs[part], length)
+        runs.append([part[piece], *run])
     piece, begin, end, earliest = map(np.concatenate, zip(*runs))
+    if len(alone):
+        by_piece = np.argsort(piece, kind="stable")
+        piece, begin, end, earliest = piece[by_piece], begin[by_piece], end[by_piece], earliest[by_piece]
     # Every sender of a piece gets the runs that concern one of its documents.
     run_counts = np.bincount(piece, minlength=len(one))
     run_starts = np.concatenate([[0], np.cumsum(run_counts)])[:-1]
@@ -285,13 +316,23 @@ def _cut(table: pa.Table, answers: pa.Table, length: int, whole_characters: bool
         names, begins, ends, firsts = map(np.concatenate, zip(*known))
         order = np.argsort(names, kind="stable")
         names, begins, ends, firsts = names[order], begins[order], ends[order], firsts[order]
+        alone = ends == 0
+        windows, window_firsts = names[alone], firsts[alone]
+        names, begins, ends, firsts = names[~alone], begins[~alone], ends[~alone], firsts[~alone]
         starts = ta.group_starts(names)
         counts = np.diff(np.append(starts, len(names)))
     ids = ta.row_ids(table)
     columns: list[list[pa.Array]] = [[], [], [], []]
     for chunk in ta.chunks(table["text"]):
         cover = np.zeros(len(chunk.data) + 1, np.int32)
-        if known:
+        if known and len(windows):
+            at = kx.find(windows, ta.rolling(chunk.data, length))
+            begin = np.flatnonzero(at >= 0)
+            row = np.searchsorted(chunk.starts, begin, "right") - 1
+            later = (begin + length <= chunk.starts[row + 1]) & (window_firsts[at[begin]] < ids[chunk.first + row])
+            cover[begin[later]] += 1
+            cover[begin[later] + length] -= 1
+        if known and len(names):
             pieces = find_pieces(chunk, length)
             at = kx.find(names[starts], ta.span_hashes(chunk.data, pieces.begin, pieces.end))
             piece = np.flatnonzero(at >= 0)

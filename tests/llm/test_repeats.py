@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from aqspark.llm import block_repeats, suffix_dedup
@@ -63,20 +65,37 @@ def test_repeated_words_match_brute_force(documents, seed, slab_bytes):
     assert all(sum(s.end - s.begin for s in r.removed) == r.n_removed for r in out)
 
 
-@pytest.mark.parametrize("seed,slab_bytes", [(4, 4_000), (5, 20_000), (6, 1 << 24)])
-def test_repeated_bytes_match_brute_force(documents, seed, slab_bytes):
+@pytest.mark.parametrize("seed,slab_bytes,array_bytes", [(4, 4_000, 1 << 20), (5, 20_000, 1 << 20), (6, 1 << 24, 1 << 20), (7, 4_000, 300), (8, 20_000, 1)])
+def test_repeated_bytes_match_brute_force(documents, seed, slab_bytes, array_bytes):
     rows = invented_documents(seed)
     data = [(i, list((t or "").encode())) for i, t in rows]
     want = []
     for (doc_id, items), gone in zip(data, brute_removed(data, 50)):
         spans = sum(g and not b for b, g in zip([False, *gone], gone))
         want.append((doc_id, len(items), sum(gone), spans, bytes(b for b, g in zip(items, gone) if not g)))
-    out = suffix_dedup.remove_repeats(documents(rows), slab_bytes=slab_bytes).collect()
+    out = suffix_dedup.remove_repeats(documents(rows), slab_bytes=slab_bytes, array_bytes=array_bytes).collect()
     got = [(r.doc_id, r.n_bytes, r.n_removed, len(r.removed), bytes(r.kept)) for r in out]
     assert sorted(got, key=sort_key) == sorted(want, key=sort_key)
     assert any(r.n_removed for r in out)
 
 
+def test_a_phrase_in_differing_surroundings_is_spread_over_buckets():
+    """The texts are made up: all hold one phrase that is shorter than a repeat."""
+    rng = random.Random(10)
+    noise = lambda: "".join(rng.choices("abcdefghijklmnop", k=40))
+    texts = [f"{noise()} this phrase stands in every document {noise()}" for _ in range(2000)]
+    table = pa.table({"slab": pa.array([0] * len(texts), pa.int32()), "doc_id": range(len(texts)), "text": texts})
+    buckets = 16
+
+    def by_bucket(mail):
+        return [mail.filter(pc.equal(mail["target"], b)) for b in sorted(set(mail["target"].to_pylist()))]
+
+    anchors = [suffix_dedup._repeated_anchors(t, 20_000) for t in by_bucket(suffix_dedup._send_anchors(table, 50, buckets))]
+    pieces = suffix_dedup._send_pieces(table, pa.concat_tables(anchors), 50, buckets)
+    sizes = [sum(map(len, t["content"].to_pylist())) for t in by_bucket(pieces)]
+    assert max(sizes) < 0.2 * sum(sizes)
+
+
 @pytest.mark.parametrize("operator", [block_repeats.remove_repeats, suffix_dedup.remove_repeats])
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "few words")]])
 def test_little_or_no_text(documents, operator, rows):
