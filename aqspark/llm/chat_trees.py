@@ -69,7 +69,8 @@ def branches(messages: DataFrame) -> DataFrame:
     paths = paths.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("distance"))
     for power in reversed(range(len(reaches))):
         jump = paths.alias("a").join(reaches[power].alias("b"), same_tree & (F.col("a.message_id") == F.col("b.message_id")))
-        paths = paths.union(jump.select("a.tree_id", "leaf_id", F.col("b.before"), F.col("distance") + (1 << power)))
+        # Stored each round: the plan would double otherwise.
+        paths = paths.union(jump.select("a.tree_id", "leaf_id", F.col("b.before"), F.col("distance") + (1 << power))).checkpoint()
     return paths
 
 

@@ -99,7 +99,8 @@ def find_pieces(chunk: ta.Chunk, length: int) -> Pieces:
     change = np.concatenate([[True], least[1:] != least[:-1], [True]])
     begin = np.flatnonzero(inside & (change[:-1] | np.concatenate([[True], ~inside[:-1]])))
     last = np.flatnonzero(inside & (change[1:] | np.concatenate([~inside[1:], [True]])))
-    return Pieces(begin, last + length, least[begin], np.searchsorted(chunk.starts, begin, "right") - 1)
+    # Smallest hashes crowd at the low end of the key range; mixed again, they spread evenly over the buckets.
+    return Pieces(begin, last + length, ta.mix(least[begin]), np.searchsorted(chunk.starts, begin, "right") - 1)
 
 
 def _send_anchors(table: pa.Table, length: int, buckets: int) -> pa.Table:

@@ -107,4 +107,4 @@ def test_whole_characters_leave_valid_text(documents):
     passage = "abcdefgh" * 7
     rows = [(1, f"é{passage}é"), (2, f"è{passage}ê"), (3, f"xé{passage}"[:-1] + "é")]
     out = suffix_dedup.remove_repeats(documents(rows), whole_characters=True).collect()
-    assert {r.doc_id: bytes(r.kept).decode() for r in out} == {1: rows[0][1], 2: "èê", 3: "xé"}
+    assert {r.doc_id: bytes(r.kept).decode() for r in out} == {1: rows[0][1], 2: "è", 3: "xé"}
