@@ -157,8 +157,8 @@ def test_station_stream_loads_the_bronze_table(spark, data_root, tmp_path):
     import uuid
 
     from aqspark.sources.catalog import create_layers
-    from aqspark.sources.landing import bronze_station_rows
-    from aqspark.streaming.stations import BRONZE_STATION_COLUMNS, start_bronze_stations
+    from aqspark.sources.landing import BRONZE_STATION_COLUMNS, bronze_station_rows
+    from aqspark.streaming.stations import start_bronze_stations
 
     folder = str(data_root / "sf0.001")
     pages = spark.read.parquet(f"{folder}/station_pages.parquet")
