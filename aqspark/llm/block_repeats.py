@@ -141,21 +141,7 @@ def _cut(table: pa.Table, answers: pa.Table, window: int) -> pa.Table:
         columns[0].append(pa.array(np.diff(word_starts)))
         columns[1].append(pa.array(np.diff(np.concatenate([[0], np.cumsum(gone)])[word_starts])))
         columns[2].append(ta.removed_spans(gone, word_starts))
-        columns[3].append(_join_words(chunk, words, ~gone))
+        columns[3].append(ta.joined_words(chunk, words, ~gone))
     kinds = (pa.int64(), pa.int64(), ta.SPANS_ARROW, pa.string())
     arrays = [pa.chunked_array(c, k) for c, k in zip(columns, kinds)]
     return pa.table([table["doc_id"], *arrays], names=["doc_id", "n_words", "n_removed", "removed", "kept"])
-
-
-def _join_words(chunk: ta.Chunk, words: ta.Words, stay: np.ndarray) -> pa.Array:
-    """The words that stay of each row, joined by one space."""
-    data = chunk.data.copy()
-    step = np.zeros(len(data) + 1, np.int8)
-    step[words.begin[stay]] += 1
-    step[words.end[stay]] -= 1
-    keep = np.cumsum(step[:-1], dtype=np.int8) > 0
-    row, end = words.row[stay], words.end[stay]
-    gaps = end[:-1][row[1:] == row[:-1]]
-    data[gaps] = 32
-    keep[gaps] = True
-    return ta.kept_column(chunk, data, keep, pa.string())

@@ -17,8 +17,10 @@ from aqspark.llm import (
     jaccard_join,
     license_index,
     packing,
+    periodic_runs,
     quality_rules,
     suffix_dedup,
+    token_counts,
     url_rules,
 )
 
@@ -75,6 +77,29 @@ def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def token_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in bytes and tokens."""
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"))
+
+
+def periodic_runs_digests(docs: DataFrame) -> DataFrame:
+    """How many runs of repeating words each document has, the one that repeats most often, and digests of all runs and of what is left."""
+    out = periodic_runs.collapse_runs(docs)
+    # Fractions are compared by multiplying across, so that ties are exact; of equal ones the first stays.
+    more = lambda best, run: best["period"].isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    none = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    most = F.aggregate("runs", none, lambda best, run: F.when(more(best, run), run).otherwise(best))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return out.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(F.col(f"most.{name}").alias(name) for name in ("start", "length", "period")),
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("kept").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
 def licenses_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which licences each document names, where, and how well the best match fits."""
     scanned = license_index.scan(_table(spark, data_dir, "documents").select("doc_id", "text"), name="found")

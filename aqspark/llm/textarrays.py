@@ -158,6 +158,20 @@ def kept_column(chunk: Chunk, data: np.ndarray, keep: np.ndarray, kind: pa.DataT
     return pa.Array.from_buffers(kind, len(chunk.starts) - 1, buffers)
 
 
+def joined_words(chunk: Chunk, words: Words, stay: np.ndarray) -> pa.Array:
+    """The words that stay of each row, joined by one space."""
+    data = chunk.data.copy()
+    step = np.zeros(len(data) + 1, np.int8)
+    step[words.begin[stay]] += 1
+    step[words.end[stay]] -= 1
+    keep = np.cumsum(step[:-1], dtype=np.int8) > 0
+    row, end = words.row[stay], words.end[stay]
+    gaps = end[:-1][row[1:] == row[:-1]]
+    data[gaps] = 32
+    keep[gaps] = True
+    return kept_column(chunk, data, keep, pa.string())
+
+
 def removed_spans(gone: np.ndarray, starts: np.ndarray) -> pa.Array:
     """Per row the maximal runs of positions set in ``gone``, as positions within the row."""
     step = np.diff(np.concatenate([[0], gone.astype(np.int8), [0]]))
