@@ -106,8 +106,8 @@ def aqi_score(pm25: Column, bands: Sequence[Band] = DEFAULT_BANDS) -> Column:
     return round_exact(expr)
 
 
-def aqi_score_sql(pm25: Column, bands: Sequence[Band] = DEFAULT_BANDS) -> Column:
-    """The SQL variant: band by upper bound alone, no lower clamp, half-up rounding.
+def aqi_line(pm25: Column, bands: Sequence[Band] = DEFAULT_BANDS) -> Column:
+    """Unrounded index of a concentration, its band chosen by upper bound alone, with no lower clamp.
 
     Above the top band the concentration is replaced by the top ``c_hi``.
     """
@@ -115,8 +115,12 @@ def aqi_score_sql(pm25: Column, bands: Sequence[Band] = DEFAULT_BANDS) -> Column
     expr = F.when(pm25.isNull(), F.lit(None).cast("double"))
     for b in bands[:-1]:
         expr = expr.when(pm25 <= F.lit(b.c_hi), _formula(b, pm25))
-    expr = expr.otherwise(_formula(top, F.least(pm25, F.lit(top.c_hi))))
-    return round_half_up(expr)
+    return expr.otherwise(_formula(top, F.least(pm25, F.lit(top.c_hi))))
+
+
+def aqi_score_sql(pm25: Column, bands: Sequence[Band] = DEFAULT_BANDS) -> Column:
+    """The SQL variant: ``aqi_line``, rounded half up."""
+    return round_half_up(aqi_line(pm25, bands))
 
 
 def classify_pm25(pm25: Column, bands: Sequence[Band] = DEFAULT_BANDS, gaps: str = "top") -> Column:

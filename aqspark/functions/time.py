@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 # fraction, then optionally 'Z' or an offset +hh:mm / -hh:mm.
 ISO_READING_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
 
-MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def parse_timestamps(text: Column) -> Column:
@@ -31,9 +33,12 @@ def parse_timestamps(text: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant, independent of the session zone."""
-    micros = F.unix_micros(ts)
-    days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)
-    return F.date_from_unix_date(days.cast("int"))
+    return F.date_from_unix_date(periods_since_epoch(F.unix_micros(ts), MICROS_PER_DAY).cast("int"))
+
+
+def periods_since_epoch(micros: Column, size: int) -> Column:
+    """How many whole periods of ``size`` microseconds lie before an instant, given in microseconds since the epoch."""
+    return ((micros - F.pmod(micros, F.lit(size))) / F.lit(size)).cast("long")
 
 
 def days_before(now: Column, days: int) -> Column:
