@@ -2,15 +2,17 @@
 
 An item leaks where a window of the document, as long as the item, is similar
 to it by weighted word shingles. Any such window shares one of a few chosen
-shingles of the item, so only windows that line up with one of these are
-looked at. Their SimHash fingerprints are matched with the item's by an index
-of Hamming blocks: fingerprints within the radius agree in at least one block.
-The similarity of the matches is then computed exactly. Every step is a
-DataFrame expression.
+shingles of the item. A small bitmap of these, looked up within each row, sorts
+out nearly all documents without a leak. In the others, windows are looked at
+that hold enough of the item's shingles to be similar, in whatever order. Their
+SimHash fingerprints must lie within a radius of the item's; the similarity of
+those is then computed exactly. Every step is a DataFrame expression.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ FINGERPRINT_BITS = 64
 # Windows at the lowest similarity differ in about 10 of 64 bits, give or take 3.
 RADIUS = 24
 
+# The bitmap has 64 to 128 bits for each chosen shingle, up to this many 64-bit words.
+# With more shingles than that, more documents pass it; none is lost.
+BITMAP_WORDS = 1 << 17
+BITMAP_PROBES = 3
+
 
 def shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
     """Hashes of every run of ``size`` words in lower case, repeats included; NULL if there are fewer words."""
@@ -47,75 +54,85 @@ def fingerprint(hashes: Column) -> Column:
     return F.aggregate(F.transform(bits, majority), F.lit(0).cast("long"), lambda total, b: total.bitwiseOR(b))
 
 
-def blocks(print_: Column, radius: int = RADIUS) -> Column:
-    """The fingerprint in ``radius + 1`` numbered blocks; one is equal in any two that differ in ``radius`` bits or fewer."""
-    edges = [FINGERPRINT_BITS * i // (radius + 1) for i in range(radius + 2)]
-    parts = [F.shiftrightunsigned(print_, a).bitwiseAND(F.lit((1 << (b - a)) - 1)) for a, b in zip(edges[:-1], edges[1:])]
-    return F.array(*(F.struct(F.lit(i).alias("block"), part.cast("long").alias("bits")) for i, part in enumerate(parts)))
-
-
 def common_weight(one: Column, other: Column) -> Column:
     """How many shingles two lists have in common, repeats counted as often as both have them."""
     count = lambda of, value: F.size(F.filter(of, lambda h: h == value))
     return F.aggregate(F.array_distinct(one), F.lit(0), lambda total, h: total + F.least(count(one, h), count(other, h)))
 
 
+def _bit_places(hash_: Column, words: int) -> list[Column]:
+    return [F.shiftrightunsigned(hash_, 19 * probe).bitwiseAND(F.lit(64 * words - 1)) for probe in range(BITMAP_PROBES)]
+
+
+def bitmap_test(hashes: DataFrame) -> Callable[[Column], Column]:
+    """A test that every hash in the one column of ``hashes`` passes, and few others."""
+    words = 64
+    count = hashes.count()
+    while words < min(count, BITMAP_WORDS):
+        words *= 2
+    (hash_,) = hashes.columns
+    place = hashes.select(F.explode(F.array(*_bit_places(F.col(hash_), words))).alias("place"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place").bitwiseAND(F.lit(63)).cast("int"))
+    filled = place.groupBy(F.shiftrightunsigned("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).collect()
+    content = ["0"] * words
+    for row in filled:
+        content[row.word] = str(row.bits)
+    # Folded into one constant, so that a look-up is one array access.
+    bitmap = F.split(F.lit(",".join(content)), ",").cast("array<bigint>")
+
+    def test(value: Column) -> Column:
+        found = F.lit(True)
+        for at in _bit_places(value, words):
+            word = F.get(bitmap, F.shiftrightunsigned(at, 6).cast("int"))
+            found &= F.call_function("shiftrightunsigned", word, at.bitwiseAND(F.lit(63)).cast("int")).bitwiseAND(F.lit(1).cast("long")) == 1
+        return found
+
+    return test
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, min_percent: int = MIN_PERCENT, size: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row per leak: ``doc_id``, ``item_id``, ``start_word``, ``n_words`` and ``similarity`` of the best window.
 
     Similarity is the weighted Jaccard measure of word shingles in lower case.
-    Windows line up with the item at a shared shingle, or lie up to a ninth of
-    the item's length beside it, as far as lost or added words can shift a
-    similar one. Texts with fewer than ``size`` words hold no shingle and never
-    match; neither do NULL texts. Rows with equal ids are read as one more
-    version of the same document or item. Other columns are ignored.
+    A window is as long as the item, or the whole document if that is shorter;
+    its parts may stand in another order than the item's. Texts with fewer
+    than ``size`` words hold no shingle and never match; neither do NULL texts.
+    Rows with equal ids are read as one more version of the same document or
+    item. Other columns are ignored.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "leak-search")
     known = items.select("item_id", shingles(F.col("text"), size).alias("item")).where("item is not null").distinct()
-    known = known.withColumn("item_print", fingerprint(F.col("item")))
+    known.select(F.monotonically_increasing_id().alias("item_no"), "*", fingerprint(F.col("item")).alias("item_print")).write.parquet(f"{path}/items")
+    known = spark.read.parquet(f"{path}/items")
     # A similar window lacks at most a fifth of the item's shingles, so one of these is always there.
     needed = F.size("item") - F.ceil(F.size("item") * F.lit(min_percent) / 100).cast("int") + 1
-    chosen = known.withColumn("chosen", F.slice(F.array_sort(F.array_distinct("item")), F.lit(1), needed))
-    places = chosen.select("item_id", "item", "item_print", "chosen", F.posexplode("item").alias("place", "shingle"))
-    places.where(F.array_contains("chosen", F.col("shingle"))).select("shingle", "place", "item_id", F.size("item").alias("length")).write.parquet(f"{path}/places")
-    known.write.parquet(f"{path}/items")
+    chosen = known.select(F.explode(F.slice(F.array_sort(F.array_distinct("item")), F.lit(1), needed)).alias("shingle")).distinct()
+    is_chosen = bitmap_test(chosen)
+    texts = docs.select("doc_id", shingles(F.col("text"), size).alias("all")).where(F.exists("all", is_chosen))
+    texts.select(F.monotonically_increasing_id().alias("row_no"), "*").write.parquet(f"{path}/texts")
 
     # Written tables have a known size, by which Spark decides whether to broadcast them.
-    index = spark.read.parquet(f"{path}/places")
-    rows = docs.select("doc_id", F.posexplode(shingles(F.col("text"), size)).alias("at", "shingle"))
-    lined_up = rows.join(index, "shingle").select("doc_id", "item_id", "length", (F.col("at") - F.col("place")).alias("start"))
-    lined_up.distinct().write.parquet(f"{path}/starts")
-
-    starts = spark.read.parquet(f"{path}/starts").groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "length", "start")).alias("found"))
-    near = F.floor(F.col("hit.length") / 9).cast("int")
-    windows = (
-        docs.select("doc_id", "text")
-        .join(starts, "doc_id")
-        .select("doc_id", shingles(F.col("text"), size).alias("all"), F.explode("found").alias("hit"))
-        .select("doc_id", "all", "hit", F.explode(F.sequence(F.col("hit.start") - near, F.col("hit.start") + near)).alias("start"))
-        .withColumn("start", F.greatest(F.lit(0), F.least("start", F.size("all") - F.col("hit.length"))))
-        .select("doc_id", "hit.item_id", "start", F.slice("all", F.col("start") + 1, F.col("hit.length")).alias("window"))
-        .where("window is not null")
-        .distinct()
-    )
-    windows.withColumn("print", fingerprint(F.col("window"))).write.parquet(f"{path}/windows")
-
-    prints = spark.read.parquet(f"{path}/items")
-    keyed = prints.select("item_id", "item", "item_print", F.explode(blocks(F.col("item_print"), radius)).alias("key"))
-    probes = spark.read.parquet(f"{path}/windows").select("*", F.explode(blocks(F.col("print"), radius)).alias("key"))
-    matched = (
-        probes.join(keyed, ["item_id", "key"])
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-        .select("doc_id", "item_id", "start", "window", "item")
-        .distinct()
-    )
+    texts = spark.read.parquet(f"{path}/texts")
+    index = known.select("item_no", F.size("item").alias("length"), F.explode(F.array_distinct("item")).alias("shingle"))
+    rows = texts.select("row_no", F.size("all").alias("total"), F.posexplode("all").alias("at", "shingle"))
+    hits = rows.join(index, "shingle").groupBy("row_no", "item_no", "total", "length").agg(F.sort_array(F.collect_list("at")).alias("hits"))
+    # A similar window still is one when moved on to its first hit, if it does not run over the end.
+    width = F.least("length", "total")
+    enough = F.ceil((F.col("length") + width) * F.lit(min_percent) / (100 + min_percent)).cast("int")
+    dense = F.filter("hits", lambda at, i: F.get("hits", i + enough - 1) < at + width)
+    start = F.explode(F.array_distinct(F.transform(dense, lambda at: F.least(at, F.col("total") - width))))
+    hits.select("row_no", "item_no", width.alias("width"), start.alias("start")).write.parquet(f"{path}/starts")
+
+    windows = spark.read.parquet(f"{path}/starts").join(texts, "row_no").join(known, "item_no")
+    windows = windows.select("doc_id", "item_id", "start", "width", "item", "item_print", F.slice("all", F.col("start") + 1, F.col("width")).alias("window"))
+    near = windows.where(F.bit_count(fingerprint(F.col("window")).bitwiseXOR(F.col("item_print"))) <= radius)
     both = F.size("item") + F.size("window")
     similarity = F.transform(F.array(common_weight(F.col("item"), F.col("window"))), lambda common: common / (both - common))[0]
-    similar = matched.select("doc_id", "item_id", "start", F.size("window").alias("size"), similarity.alias("similarity"))
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), (F.col("size") + size - 1).alias("n_words")))
+    best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), (F.col("width") + size - 1).alias("n_words")))
     return (
-        similar.where(F.col("similarity") >= min_percent / 100)
+        near.withColumn("similarity", similarity)
+        .where(F.col("similarity") >= min_percent / 100)
         .groupBy("doc_id", "item_id")
         .agg(best.alias("best"))
         .select("doc_id", "item_id", (-F.col("best.before")).cast("long").alias("start_word"), F.col("best.n_words").cast("long").alias("n_words"), "best.similarity")

@@ -1,4 +1,4 @@
-"""Benchmark leaks against a search of all windows."""
+"""Benchmark leaks against a search of all windows. All texts are made up."""
 
 from __future__ import annotations
 
@@ -67,18 +67,20 @@ def test_leaks_match_a_search_of_all_windows(spark, documents):
             assert round(plain_similarity(shingle_list(window), shingle_list(dict(items)[r.item_id])), 9) == round(r.similarity, 9)
 
 
-def test_close_fingerprints_share_a_block(spark):
-    rng = random.Random(5)
-    pairs = []
-    for _ in range(300):
-        one = rng.getrandbits(64)
-        other = one
-        for bit in rng.sample(range(64), dc.RADIUS):
-            other ^= 1 << bit
-        pairs.append(tuple(v - (1 << 64) if v >> 63 else v for v in (one, other)))
-    table = spark.createDataFrame(pairs, "one long, other long")
-    shared = F.arrays_overlap(dc.blocks(F.col("one")), dc.blocks(F.col("other")))
-    assert table.where(shared).count() == len(pairs)
+def test_parts_in_another_order_are_found(spark, documents):
+    words = [f"w{i}" for i in range(80)]
+    docs = [(1, " ".join(["x"] * 30 + words[50:] + words[:50] + ["y"] * 9)), (2, " ".join(words[40:] + ["x"] * 40 + words[:40]))]
+    items = [(7, " ".join(words))]
+    out = dc.find_leaks(documents(docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in out} == plain_leaks(docs, items)
+    assert [r.start_word for r in out] == [30]
+
+
+def test_chosen_hashes_pass_the_bitmap_and_few_others(spark):
+    hashes = spark.range(100_000).select(F.xxhash64("id").alias("h"))
+    passes = dc.bitmap_test(hashes.limit(2000))
+    assert hashes.limit(2000).where(~passes(F.col("h"))).count() == 0
+    assert hashes.where(passes(F.col("h"))).count() < 2000 + 100
 
 
 def test_empty_tables(spark, documents):
