@@ -54,7 +54,8 @@ def into_slabs(docs: DataFrame, slab_bytes: int = SLAB_BYTES, *others: str) -> t
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, -(-size // slab_bytes))
-    slab = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
+    # Documents without an id are spread by their text.
+    slab = F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(count)).cast("int")
     return docs.select(slab.alias("slab"), F.col("doc_id").cast("long").alias("doc_id"), "text", *others), count
 
 
