@@ -6,6 +6,7 @@ runs, so counting never costs a second pass over the data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -44,14 +45,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     return int(obs.get.get("rows", 0))
 
 
-def append_csv(df: DataFrame, path: str) -> int:
+def append_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> int:
     """Append one batch to a CSV folder; never replaces earlier batches.
 
-    Columns are written in the order the folder already has.
+    ``columns`` is the folder's declared column order; nothing is read then,
+    so an append costs the same however many batches the folder holds. Without
+    it, the order is looked up in the folder, which lists all its files.
     """
-    if path_exists(df.sparkSession, path, "csv"):
-        df = df.select(*df.sparkSession.read.option("header", True).csv(path).columns)
-    return write_csv(df, path, mode="append")
+    if columns is None and path_exists(df.sparkSession, path, "csv"):
+        columns = df.sparkSession.read.option("header", True).csv(path).columns
+    return write_csv(df.select(*columns) if columns else df, path, mode="append")
 
 
 def path_exists(spark: SparkSession, path: str, kind: str = "parquet") -> bool:

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from aqspark import schemas
@@ -115,3 +116,12 @@ def test_csv_keeps_line_breaks_and_columns_in_another_order(spark, tmp_path):
     sinks.append_csv(spark.createDataFrame([("two\nlines", 1.0, 2.0)], schema), path)
     sinks.append_csv(spark.createDataFrame([(4.0, "plain", 3.0)], "pm10 double, name string, pm25 double"), path)
     assert sorted(map(tuple, tables.read_csv(spark, path, schema).collect())) == [("plain", 3.0, 4.0), ("two\nlines", 1.0, 2.0)]
+
+
+def test_csv_append_in_declared_order_reads_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "csv")
+    schema = spark.createDataFrame([], "name string, pm25 double").schema
+    monkeypatch.setattr(sinks, "path_exists", lambda *_: pytest.fail("the folder was listed"))
+    sinks.append_csv(spark.createDataFrame([("a", 1.0)], schema), path, schema.names)
+    sinks.append_csv(spark.createDataFrame([(2.0, "b")], "pm25 double, name string"), path, schema.names)
+    assert sorted(map(tuple, tables.read_csv(spark, path, schema).collect())) == [("a", 1.0), ("b", 2.0)]
