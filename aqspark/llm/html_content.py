@@ -26,14 +26,19 @@ MAX_TRAINING_PAGES = 1000
 # Feature values seen less often tell nothing.
 MIN_COUNT = 3
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# As browsers read a tag: a quote opens a value only directly after "=", and is an ordinary character elsewhere.
+VALUE = r"""=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*|(?=>))"""
+TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?>[^=>]+|{VALUE})*+)>", re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 NAME = re.compile(r"[A-Za-z]+")
 CUT_TAG = re.compile(r"<[A-Za-z/!?][^>]*\Z")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
+# These start and end a line of their own; all others, unknown ones too, stand within a line.
+BLOCK = frozenset(
+    "address article aside blockquote body button caption center colgroup dd details dialog dir div dl dt fieldset figcaption figure footer form "
+    "frameset h1 h2 h3 h4 h5 h6 head header hgroup html legend li listing main menu nav noframes ol optgroup option p plaintext pre search "
+    "section summary table tbody td tfoot th thead tr ul xmp".split()
 )
 
 # What these hold is never text of the page.
@@ -114,6 +119,7 @@ def parse(source: str) -> Page:
     page = Page([Element("", -1, [])])
     stack = [("", 0)]  # open elements, inline ones too, each with its block element
     links, at, hidden, resume = 0, 0, None, 0
+    nested = 0  # open elements of the hidden one's kind within it
 
     def text(begin: int, end: int) -> None:
         if begin < end and hidden is None:
@@ -129,7 +135,7 @@ def parse(source: str) -> Page:
         while len(stack) > depth:
             tag, block = stack.pop()
             links -= tag == "a"
-            if tag not in INLINE:
+            if tag in BLOCK:
                 page.pieces.append((stack[-1][1], None))
 
     while found := TAG.search(source, resume):
@@ -143,8 +149,10 @@ def parse(source: str) -> Page:
                 at = resume
             continue
         if hidden is not None:
-            if closing and tag == hidden:
+            if tag == hidden and closing and not nested:
                 hidden, at = None, found.end()
+            elif tag == hidden and tag != "select" and not rest.endswith("/"):
+                nested += -1 if closing else 1
             continue
         text(at, found.start())
         at = found.end()
@@ -161,7 +169,7 @@ def parse(source: str) -> Page:
         if tag in VOID:
             page.pieces.append((stack[-1][1], None if tag in ("br", "hr") else ""))
             continue
-        if tag in INLINE:
+        if tag not in BLOCK:
             stack.append((tag, stack[-1][1]))
             links += tag == "a"
             continue

@@ -71,6 +71,22 @@ def test_text_after_hidden_elements_stays(model, hidden):
     assert model.text(page) == "Before. After it. The end."
 
 
+@pytest.mark.parametrize(
+    "part,text",
+    [
+        ('<p class="a"">First words</p>', "First words"),
+        ("<p title=it's>One</p><p>Don't</p><p>stop</p>", "One Don't stop"),
+        ("<p>a<svg><svg><text>icon</text></svg><text>icon</text></svg>b</p>", "ab"),
+        ("<p><acronym>HTML</acronym>s, <ruby>漢<rt>kan</rt></ruby>ji, <my-note>own</my-note>ed</p>", "HTMLs, 漢kanji, owned"),
+        ("<p><a href=x?a='b'>li</a>nk <a title='a > b'>two</a></p>", "link two"),
+        ("<p title = \"a > b\" =>One</p><p a=>two</p>", "One two"),
+    ],
+)
+def test_markup_is_read_as_browsers_do(model, part, text):
+    """The pages are made up."""
+    assert model.text(f"<html><body><nav>Menu</nav><article>{part}</article></body></html>") == text
+
+
 TEXT = "<p>A short paragraph of the text.</p>"
 COMMENTS = "<div class=comments-area><ol><li class=comment><article class=comment-body><p>I disagree with this!</p></article></ol></div>"
 
