@@ -123,11 +123,14 @@ def _send_anchors(table: pa.Table, length: int, buckets: int) -> pa.Table:
     sizes[1:][names[1:] == names[:-1]] = 0
     power = np.ceil(np.log2(np.add.reduceat(sizes, starts))).astype(np.uint8)
     slab = table["slab"][0].as_py()
-    return kx.mail((b, slab, kx.pack(*arrays)) for b, arrays in kx.to_buckets(buckets, keys[starts], several, power))
+    return kx.mail((b, slab, kx.pack(k.astype(np.uint32), s, p)) for b, (k, s, p) in kx.to_buckets(buckets, keys[starts], several, power))
 
 
 def _repeated_anchors(table: pa.Table, array_bytes: int) -> pa.Table:
-    """Tell each slab which of its anchors occur in more than one document, and which of these have too much text around them."""
+    """Tell each slab which of its anchors occur in more than one document, and which of these have too much text around them.
+
+    Anchors travel by their low 32 bits; two taken for one only cost a look at more text.
+    """
     bucket = table["target"][0].as_py()
     parts = [(np.full(len(k), sender), k, s, p) for sender, (k, s, p) in kx.letters(table)]
     senders, keys, several, power = map(np.concatenate, zip(*parts))
@@ -146,15 +149,14 @@ def _send_pieces(table: pa.Table, answers: pa.Table, length: int, buckets: int)
     Where an anchor has too much text around it, each distinct window goes out
     instead, as a piece without text whose anchor is its own hash.
     """
-    known = [arrays for _, arrays in kx.letters(answers)]
-    if not known:
+    known, large = kx.known_keys(answers, bool)
+    if not len(known):
         return kx.mail([])
-    known, large = map(np.concatenate, zip(*known))
     ids = ta.row_ids(table)
     found: list[list[np.ndarray]] = [[], [], [], [], []]
     for chunk in ta.chunks(table["text"]):
         pieces = find_pieces(chunk, length)
-        at = kx.find(known, pieces.anchor)
+        at = kx.find(known, kx.short_keys(pieces.anchor, buckets))
         apart = (at >= 0) & large[at]
         if apart.any():
             counts = (pieces.end - pieces.begin - length + 1)[apart]
@@ -181,7 +183,7 @@ def _send_pieces(table: pa.Table, answers: pa.Table, length: int, buckets: int)
     places = np.concatenate([[0], np.cumsum(sizes)])[:-1][one]
     slab = table["slab"][0].as_py()
     return kx.mail(
-        (b, slab, kx.pack(k, n, f, d, s.astype(np.int32), data[ta.ranges(p, s)]))
+        (b, slab, kx.pack(k.astype(np.uint32), n, f, d, s.astype(np.int32), data[ta.ranges(p, s)]))
         for b, (k, n, f, d, s, p) in kx.to_buckets(buckets, anchors[one], names[one], first, last - first, sizes[one], places)
     )
 

@@ -96,6 +96,16 @@ def test_a_phrase_in_differing_surroundings_is_spread_over_buckets():
     assert max(sizes) < 0.2 * sum(sizes)
 
 
+def test_anchors_are_dealt_evenly():
+    """Ordinary text, made up: no bucket gets much more than its share."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("aeioustrnl", k=rng.randint(2, 9))) for _ in range(400)]
+    texts = [" ".join(rng.choices(words, k=300)) for _ in range(300)] * 2
+    table = pa.table({"slab": pa.array([0] * len(texts), pa.int32()), "doc_id": range(len(texts)), "text": texts})
+    sizes = [len(c) for c in suffix_dedup._send_anchors(table, 50, 64)["content"].to_pylist()]
+    assert len(sizes) == 64 and max(sizes) < 2 * sum(sizes) / 64
+
+
 @pytest.mark.parametrize("operator", [block_repeats.remove_repeats, suffix_dedup.remove_repeats])
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "few words")]])
 def test_little_or_no_text(documents, operator, rows):
