@@ -74,3 +74,10 @@ def test_plain_conversations_keep_all_rows(spark):
     out = ct.conversations(ct.replies_in_order(table)).select("tree_id", ct.read_turns(F.col("formatted")).alias("turns")).collect()
     assert {r.tree_id: [t.text for t in r.turns] for r in out} == {1: ["a", "b", "b", ""], 2: [""], None: ["n"]}
     assert ct.conversations(ct.replies_in_order(table.limit(0))).collect() == []
+
+
+def test_a_very_long_conversation(spark):
+    rows = [(1, i, "user" if i % 2 else "assistant", f"message {i}") for i in range(600)]
+    out = ct.conversations(ct.replies_in_order(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")))
+    turns = out.select(ct.read_turns(F.col("formatted")).alias("turns")).first().turns
+    assert [(t.role, t.text) for t in turns] == [r[2:] for r in rows]
