@@ -21,7 +21,7 @@ from aqspark import schemas
 from aqspark.functions.time import utc_date
 from aqspark.operators.aggregates import city_daily
 from aqspark.operators.filters import drop_unplaceable, recent_days
-from aqspark.sources.sinks import append_to_table, assign_surrogate_ids, files_in, rebuild_table, stamp
+from aqspark.sources.sinks import append_to_table, assign_surrogate_ids, files_in, rebuild_table, stamp, stored_ids
 
 
 MONTH_COLUMN = "report_month"
@@ -91,8 +91,8 @@ def run_gold_job(
             with_ids = assign_surrogate_ids(written, base, "daily_id", "daily_id")
             metrics["table_rows"] = rebuild_table(stamp(with_ids, "created_at", now), table)
         else:
-            with_ids = assign_surrogate_ids(written, spark.table(table), "daily_id", "daily_id")
-            metrics["table_rows"] = append_to_table(stamp(with_ids, "created_at", now), table)
+            with_ids = assign_surrogate_ids(written, stored_ids(spark, table, "daily_id"), "daily_id", "daily_id")
+            metrics["table_rows"] = append_to_table(stamp(with_ids, "created_at", now), table, "daily_id")
     return metrics
 
 

@@ -31,7 +31,7 @@ from aqspark.operators.aggregates import pivot_by_city, pivot_by_station
 from aqspark.operators.filters import positive_particulates
 from aqspark.operators.joins import city_centroid_join, nearest_city
 from aqspark.operators.windows import dedupe_keep_last, dedupe_latest_ingest, valid_sensor_readings
-from aqspark.sources.sinks import append_to_table, assign_surrogate_ids, files_in, stamp
+from aqspark.sources.sinks import append_to_table, assign_surrogate_ids, files_in, stamp, stored_ids
 
 
 def _typed_null(name: str) -> F.Column:
@@ -182,7 +182,6 @@ def run_silver_job(
     metrics = {k: int(v) for k, v in obs.get.items()}
     if table is not None:
         written = spark.read.schema(silver.schema).parquet(*sorted(files_in(spark, out_path) - earlier))
-        existing = spark.table(table)
-        with_ids = assign_surrogate_ids(written, existing, "clean_id", "clean_id")
-        metrics["table_rows"] = append_to_table(with_ids, table)
+        with_ids = assign_surrogate_ids(written, stored_ids(spark, table, "clean_id"), "clean_id", "clean_id")
+        metrics["table_rows"] = append_to_table(with_ids, table, "clean_id")
     return metrics

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aqspark import schemas
 from aqspark.sources.landing import bronze_station_rows
-from aqspark.sources.sinks import append_to_table, assign_surrogate_ids, stamp
+from aqspark.sources.sinks import append_to_table, assign_surrogate_ids, stamp, stored_ids
 
 
 def to_station_bronze(rows: DataFrame, existing: DataFrame, clock: datetime | None = None) -> DataFrame:
@@ -51,8 +51,8 @@ def run_bronze_stations_job(
     rows = bronze_station_rows(pages, docs, observation=parse_obs)
     metrics: dict = {}
     if table is not None:
-        shaped = to_station_bronze(rows, spark.table(table), clock)
-        metrics["rows"] = append_to_table(shaped, table)
+        shaped = to_station_bronze(rows, stored_ids(spark, table, "raw_id"), clock)
+        metrics["rows"] = append_to_table(shaped, table, "raw_id")
     elif out_path is not None:
         try:
             existing = spark.read.schema(schemas.STATION_BRONZE).parquet(out_path)

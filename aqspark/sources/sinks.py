@@ -70,12 +70,13 @@ def files_in(spark: SparkSession, path: str) -> set[str]:
     return set(spark.read.parquet(path).inputFiles()) if path_exists(spark, path) else set()
 
 
-def load_batch_once(rows: DataFrame, table: str, id_column: str, folder: str) -> int:
+def load_batch_once(rows: DataFrame, table: str, id_column: str, folder: str, new_ids: bool = False) -> int:
     """Append one batch of a stream to a table exactly once, however often it is tried; returns rows appended.
 
     The batch is first stored in ``folder``, so a repeat loads the same rows
     with the same ids. A repeat that finds no sign of a finished load leaves
-    out the rows that the table already holds.
+    out the rows that the table already holds. ``new_ids`` tells that the ids
+    lie above all stored ones, so that the largest can be noted.
     """
     spark = rows.sparkSession
     stored, done = f"{folder}/rows", f"{folder}/done"
@@ -87,15 +88,44 @@ def load_batch_once(rows: DataFrame, table: str, id_column: str, folder: str) ->
     batch = spark.read.schema(rows.schema).parquet(stored)
     if repeated:
         batch = batch.join(spark.table(table).select(id_column), id_column, "left_anti")
-    loaded = append_to_table(batch, table)
+    loaded = append_to_table(batch, table, id_column if new_ids and not repeated else None)
     spark.createDataFrame([(loaded,)], "rows long").write.mode("overwrite").parquet(done)
     return loaded
 
 
-def append_to_table(df: DataFrame, table: str) -> int:
+# Table property that notes the largest value of an id column, whose name follows.
+LARGEST_ID = "aqspark.largest."
+
+
+def _noted_ids(spark: SparkSession, table: str) -> dict[str, int]:
+    properties = spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
+    return {p.key.removeprefix(LARGEST_ID): int(p.value) for p in properties if p.key.startswith(LARGEST_ID)}
+
+
+def _forget_ids(spark: SparkSession, table: str) -> dict[str, int]:
+    """Remove the notes before a write, so that one that breaks off leaves none that is too low; returns them."""
+    noted = _noted_ids(spark, table)
+    if noted:
+        spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES ({', '.join(repr(LARGEST_ID + c) for c in noted)})")
+    return noted
+
+
+def stored_ids(spark: SparkSession, table: str, id_column: str) -> DataFrame:
+    """Ids that new ones must lie above: the largest alone where the last load noted it, else the table's column.
+
+    Rows that other programs insert are not noted; after such a load, unset
+    the table's ``aqspark.largest.*`` properties.
+    """
+    noted = _noted_ids(spark, table).get(id_column)
+    return spark.table(table).select(id_column) if noted is None else spark.range(noted, noted + 1).toDF(id_column)
+
+
+def append_to_table(df: DataFrame, table: str, new_ids: str | None = None) -> int:
     """Append ``df`` to an existing catalog table, matching columns by name.
 
-    Returns the number of rows written.
+    ``new_ids`` names a column of ids that lie above all stored ones; the
+    largest is noted with the table, so that the next load need not look for
+    it. Returns the number of rows written.
     """
     target_cols = df.sparkSession.table(table).columns
     by_lower = {c.lower(): c for c in df.columns}
@@ -104,8 +134,14 @@ def append_to_table(df: DataFrame, table: str) -> int:
         raise ValueError(f"columns {missing} of {table} are missing from the frame")
     ordered = df.select(*[F.col(by_lower[c.lower()]).alias(c) for c in target_cols])
     obs = Observation("table_append")
-    ordered.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(table)
-    return int(obs.get.get("rows", 0))
+    largest_of = F.col(new_ids) if new_ids else F.lit(None).cast("long")
+    noted = _forget_ids(df.sparkSession, table)
+    ordered.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(largest_of).alias("largest")).write.insertInto(table)
+    written = obs.get
+    last = written.get("largest") if written.get("rows") else noted.get(new_ids)
+    if new_ids and last is not None:
+        df.sparkSession.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LARGEST_ID}{new_ids}' = '{last}')")
+    return int(written.get("rows", 0))
 
 
 def rebuild_table(df: DataFrame, table: str) -> int:
@@ -113,6 +149,7 @@ def rebuild_table(df: DataFrame, table: str) -> int:
     target_cols = df.sparkSession.table(table).columns
     ordered = df.select(*target_cols)
     obs = Observation("table_rebuild")
+    _forget_ids(df.sparkSession, table)
     ordered.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(table, overwrite=True)
     return int(obs.get.get("rows", 0))
 
@@ -121,7 +158,8 @@ def assign_surrogate_ids(rows: DataFrame, existing: DataFrame, id_col: str = "cl
     """Give each row a unique id above every id already in ``existing``.
 
     Ids are ``max(existing) + 1 + monotonically_increasing_id()``: unique for
-    one load, not dense. The maximum is a scalar subquery. Persist the result
+    one load, not dense. The maximum is a scalar subquery; for a table, give
+    ``stored_ids`` as ``existing``, which mostly spares the search. Persist the result
     (write it) before using the ids elsewhere, since a recomputation on a
     different partitioning would number rows differently.
     """

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aqspark.dimensions import stored_lookup
 from aqspark.plans.stations import to_station_bronze
 from aqspark.sources import landing
-from aqspark.sources.sinks import load_batch_once
+from aqspark.sources.sinks import load_batch_once, stored_ids
 
 
 def bronze_rows_from_stream(docs: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def start_bronze_stations(
         path = f"{out_path}/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(path)
         written = batch.sparkSession.read.schema(batch.schema).parquet(path)
-        load_batch_once(to_station_bronze(written, batch.sparkSession.table(table)), table, "raw_id", f"{checkpoint}/table_loads/{batch_id}")
+        shaped = to_station_bronze(written, stored_ids(batch.sparkSession, table, "raw_id"))
+        load_batch_once(shaped, table, "raw_id", f"{checkpoint}/table_loads/{batch_id}", new_ids=True)
 
     if table is None:
         writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)

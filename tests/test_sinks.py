@@ -91,6 +91,20 @@ def test_surrogate_ids_are_unique_and_above_existing(spark, data_root):
     assert stats[0] == stats[1] == loaded.count() and stats[2] > top
 
 
+def test_loads_note_the_largest_id_and_others_remove_the_note(spark, tmp_path):
+    spark.sql(f"CREATE TABLE noted_ids (id BIGINT, name STRING) USING parquet LOCATION '{tmp_path}/noted_ids'")
+    names = spark.createDataFrame([("a",), ("b",)], "name string")
+    stored = lambda: sinks.stored_ids(spark, "noted_ids", "id")
+    load = lambda rows: sinks.append_to_table(sinks.assign_surrogate_ids(rows, stored(), "id", "id").checkpoint(), "noted_ids", "id")
+    top = lambda: spark.table("noted_ids").agg(F.max("id")).first()[0]
+    assert load(names) == 2 and [r.id for r in stored().collect()] == [top()]
+    assert load(names.limit(0)) == 0 and [r.id for r in stored().collect()] == [top()]
+    assert sinks.append_to_table(spark.createDataFrame([(10**12, "c")], "id long, name string"), "noted_ids") == 1
+    assert stored().count() == 3
+    assert load(names) == 2 and top() > 10**12 and [r.id for r in stored().collect()] == [top()]
+    assert spark.table("noted_ids").select("id").distinct().count() == 5
+
+
 def test_late_merge_equals_full_recompute_and_rewrites_nothing(spark, data_root):
     clean = _clean(spark, data_root)
     since = F.lit(dt.datetime(2025, 5, 15, tzinfo=UTC)).cast("timestamp")
