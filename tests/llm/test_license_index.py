@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from aqspark.llm import license_index as li
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -79,5 +81,28 @@ def test_a_word_that_no_file_holds_hides_no_template(documents):
     assert [m.label for m in row.matches] == ["unlicense"]
 
 
+def test_hundreds_of_long_templates_from_a_table(spark, documents):
+    rng = random.Random(4)
+    # Licence texts made up for the test.
+    vocabulary = [f"term{i}" for i in range(3000)]
+    texts = [[rng.choice(vocabulary) for _ in range(400)] for _ in range(300)]
+    table = spark.createDataFrame([(f"l{i}", ", ".join(t).title(), "-".join(t[200:204]), None) for i, t in enumerate(texts)], "label string, text string, key string, share double")
+    changed = [w if i % 10 or 200 <= i < 204 else "other" for i, w in enumerate(texts[7])]
+    rows = [(1, " ".join(["x", *texts[299], "y"])), (2, " ".join(changed)), (3, " ".join(texts[5][150:])), (4, " ".join([*texts[8][:201], *texts[8][202:]]))]
+    out = li.scan(documents(rows), li.templates_from(table)).select("doc_id", "licenses.matches").collect()
+    assert {r.doc_id: [(m.label, m.start, m.n_words, round(m.score, 4)) for m in r.matches] for r in out} == {
+        1: [("l299", 1, 400, 1.0)],
+        2: [("l7", 0, 400, 0.9025)],
+        3: [],
+        4: [],
+    }
+
+
+def test_a_template_without_its_key_phrase_is_refused(spark):
+    table = spark.createDataFrame([("a", "some licence text", "licence texts", 0.9)], "label string, text string, key string, share double")
+    with pytest.raises(ValueError, match="key phrase"):
+        li.templates_from(table)
+
+
 def test_no_documents(documents):
     assert li.scan(documents([])).collect() == []
