@@ -77,15 +77,10 @@ def publish_rules(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> Rule
     return RuleFiles(name, tuple(sorted({len(rule) - rule.index("/") for rule in verdicts})))
 
 
-def open_rules(name: str) -> RuleArrays:
-    """Map the arrays into memory; an empty one has no bytes to map."""
-
-    def load(field: str) -> np.ndarray:
-        path = SparkFiles.get(f"{name}-{field}.npy")
-        array = np.load(path)
-        return np.load(path, mmap_mode="r") if array.size else array
-
-    return RuleArrays(*(load(field) for field in RuleArrays._fields))
+def open_rules(rules: RuleFiles) -> RuleArrays:
+    """Map the arrays into memory, so that only the parts that are probed are read; without rules they have no bytes to map."""
+    mode = "r" if rules.path_lengths else None
+    return RuleArrays(*(np.load(SparkFiles.get(f"{rules.name}-{field}.npy"), mmap_mode=mode) for field in RuleArrays._fields))
 
 
 def split_url(url: str | None) -> tuple[str, str]:
@@ -107,7 +102,7 @@ def judge_urls(pages: DataFrame, rules: RuleFiles, otherwise: str = "allow") ->
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = open_rules(rules.name)
+        arrays = open_rules(rules)
         for batch in batches:
             parts = [split_url(url) for url in batch["url"].to_pylist()]
             found = decide(parts, arrays, rules.path_lengths)
