@@ -39,6 +39,29 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, slab_bytes: int
     return kx.ask_again(slabs, kx.answer(windows, _first_documents), lambda t, a: _cut(t, a, window), RESULT)
 
 
+def _order(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal 128-bit values together, and where each of them starts in it."""
+    order = np.lexsort((checks, keys))
+    return order, np.union1d(ta.group_starts(keys[order]), ta.group_starts(checks[order]))
+
+
+def find_pairs(keys: np.ndarray, checks: np.ndarray, wanted: np.ndarray, wanted_checks: np.ndarray) -> np.ndarray:
+    """The index of each wanted pair among the ordered pairs of ``keys`` and ``checks``, or -1."""
+    at = kx.find(keys, wanted)
+    other = np.flatnonzero(at >= 0)
+    while len(other := other[checks[at[other]] != wanted_checks[other]]):
+        after = np.minimum(at[other] + 1, len(keys) - 1)
+        more = (after > at[other]) & (keys[after] == wanted[other])
+        at[other] = np.where(more, after, -1)
+        other = other[more]
+    return at
+
+
+def _window_hashes(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """128 bits for every window: among 10^13 of them, two different ones agree with odds below one in a trillion."""
+    return ta.rolling(hashes, window), ta.rolling(ta.mix(~hashes), window)
+
+
 def _hashed_words(chunk: ta.Chunk) -> tuple[ta.Words, np.ndarray]:
     words = ta.find_words(chunk.data, chunk.starts)
     return words, ta.span_hashes(chunk.data, words.begin, words.end)
@@ -86,7 +109,7 @@ def _send_windows(table: pa.Table, answers: pa.Table, block: int, window: int, b
     """Each distinct whole window around a repeated block, with its first and last document in the slab."""
     (known,) = kx.known_keys(answers)
     ids = ta.row_ids(table)
-    keys, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    keys, checks, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for chunk in ta.chunks(table["text"]) if len(known) else ():
         words, hashes = _hashed_words(chunk)
         hits = kx.find(known, kx.short_keys(ta.rolling(hashes, block), buckets)) >= 0
@@ -94,36 +117,37 @@ def _send_windows(table: pa.Table, answers: pa.Table, block: int, window: int, b
         whole = ta.same_row(words.row, window)
         start = np.flatnonzero(whole)
         start = start[before[start + window - block + 1] > before[start]]
-        keys.append(ta.rolling(hashes, window)[start])
-        docs.append(ids[chunk.first + words.row[start]])
-    keys, docs = np.concatenate(keys), np.concatenate(docs)
-    order = np.argsort(keys)
-    keys, docs = keys[order], docs[order]
-    starts = ta.group_starts(keys)
+        if len(start):
+            key, check = _window_hashes(hashes, window)
+            keys.append(key[start])
+            checks.append(check[start])
+            docs.append(ids[chunk.first + words.row[start]])
+    keys, checks, docs = map(np.concatenate, (keys, checks, docs))
+    order, starts = _order(keys, checks)
+    keys, checks, docs = keys[order], checks[order], docs[order]
     if not len(starts):
         return kx.mail([])
     first, last = np.minimum.reduceat(docs, starts), np.maximum.reduceat(docs, starts)
     slab = table["slab"][0].as_py()
-    return kx.mail((b, slab, kx.pack(*arrays)) for b, arrays in kx.to_buckets(buckets, keys[starts], first, last - first))
+    return kx.mail((b, slab, kx.pack(*arrays)) for b, arrays in kx.to_buckets(buckets, keys[starts], checks[starts], first, last - first))
 
 
 def _first_documents(table: pa.Table) -> pa.Table:
     """Tell each slab the first document of every window that a later document of the slab repeats."""
     bucket = table["target"][0].as_py()
-    parts = [(np.full(len(k), sender), k, f, f + d) for sender, (k, f, d) in kx.letters(table)]
-    senders, keys, first, last = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    starts = ta.group_starts(keys[order])
+    parts = [(np.full(len(k), sender), k, c, f, f + d) for sender, (k, c, f, d) in kx.letters(table)]
+    senders, keys, checks, first, last = map(np.concatenate, zip(*parts))
+    order, starts = _order(keys, checks)
     sizes = np.diff(np.append(starts, len(keys)))
     earliest = np.repeat(np.minimum.reduceat(first[order], starts), sizes)
     later = earliest < last[order]
     hit = order[later]
-    return kx.mail((s, bucket, kx.pack(*a)) for s, a in kx.to_senders(senders[hit], keys[hit], earliest[later]))
+    return kx.mail((s, bucket, kx.pack(*a)) for s, a in kx.to_senders(senders[hit], keys[hit], checks[hit], earliest[later]))
 
 
 def _cut(table: pa.Table, answers: pa.Table, window: int) -> pa.Table:
     known = [arrays for _, arrays in kx.letters(answers)]
-    keys, first = map(np.concatenate, zip(*known)) if known else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    keys, checks, first = map(np.concatenate, zip(*known)) if known else [np.zeros(0, np.uint64)] * 3
     ids = ta.row_ids(table)
     columns: list[list[pa.Array]] = [[], [], [], []]
     for chunk in ta.chunks(table["text"]):
@@ -132,7 +156,7 @@ def _cut(table: pa.Table, answers: pa.Table, window: int) -> pa.Table:
         cover = np.zeros(len(words.row) + 1, np.int64)
         if len(keys):
             start = np.flatnonzero(ta.same_row(words.row, window))
-            at = kx.find(keys, ta.rolling(hashes, window)[start])
+            at = find_pairs(keys, checks, *(h[start] for h in _window_hashes(hashes, window)))
             start = start[(at >= 0) & (first[at] < ids[chunk.first + words.row[start]])]
             cover[start] += 1
             cover[start + window] -= 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
@@ -113,6 +114,14 @@ def test_little_or_no_text(documents, operator, rows):
     assert [(r.doc_id, r.n_removed, r.removed) for r in out] == [(i, 0, []) for i, _ in rows]
 
 
+def test_windows_with_equal_keys_are_told_apart_by_their_second_half():
+    pairs = [(1, 5), (4, 2), (4, 6), (4, 9), (7, 1)]
+    keys, checks = (np.array(c, np.uint64) for c in zip(*pairs))
+    wanted = [*pairs, (4, 7), (4, 10), (7, 2), (5, 1)]
+    found = block_repeats.find_pairs(keys, checks, *(np.array(c, np.uint64) for c in zip(*wanted)))
+    assert found.tolist() == [0, 1, 2, 3, 4, -1, -1, -1, -1]
+
+
 def test_whole_characters_leave_valid_text(documents):
     passage = "abcdefgh" * 7
     rows = [(1, f"é{passage}é"), (2, f"è{passage}ê"), (3, f"xé{passage}"[:-1] + "é")]
