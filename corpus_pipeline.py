@@ -19,10 +19,19 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _new_column(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` is called that."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules learned from the labelled ones."""
     rules = quality_rules.learn_rules(docs, _table(spark, data_dir, "labels"))
-    return quality_rules.judge(docs, rules, "quality_check").where("quality_check.kept").drop("quality_check")
+    check = _new_column(docs, "quality_check")
+    return quality_rules.judge(docs, rules, check).where(f"{check}.kept").drop(check)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,9 +59,10 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item; those without a ``doc_id`` are told apart by their text."""
+    key = _new_column(docs, "leak_name")
     name = F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256))
     leaks = decontamination.find_leaks(docs.select(name.alias("doc_id"), "text"), _table(spark, data_dir, "benchmark"))
-    return docs.withColumn("leak_name", name).join(leaks.select(F.col("doc_id").alias("leak_name")).distinct(), "leak_name", "left_anti").select(docs.columns)
+    return docs.withColumn(key, name).join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

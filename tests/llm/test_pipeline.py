@@ -81,3 +81,13 @@ def test_leaks_without_id_are_dropped(spark, tmp_path):
     rows = [(None, f"{one} {item}", "en", "leak", 0), (None, two, "en", "clean", 0), (5, item, "en", "leak", 0), (6, one, "en", "clean", 0)]
     out = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()
     assert [r.source for r in out] == ["clean", "clean"]
+
+
+def test_columns_named_like_those_of_the_stages_stay(spark, tmp_path):
+    good, others, _ = invented_tables(spark, tmp_path)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet").selectExpr("*", "doc_id AS quality_check", "doc_id AS Leak_Name")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+    rows = docs.collect()
+    assert {r.doc_id for r in rows} == {*good, 301, 302}
+    assert all(r.quality_check == r.Leak_Name == r.doc_id for r in rows)
