@@ -58,7 +58,11 @@ def find_pairs(keys: np.ndarray, checks: np.ndarray, wanted: np.ndarray, wanted_
 
 
 def _window_hashes(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """128 bits for every window: among 10^13 of them, two different ones agree with odds below one in a trillion."""
+    """128 bits for every window, from the 64-bit hashes of its words.
+
+    Among 10^13 windows, the odds that two different ones agree are below one
+    in a trillion, unless they differ only in words whose hashes are equal.
+    """
     return ta.rolling(hashes, window), ta.rolling(ta.mix(~hashes), window)
 
 
