@@ -8,9 +8,9 @@ The anomaly baseline is a per-sensor aggregate joined back to the rows, never
 a window over a sensor's whole history: one sensor may hold a third of all
 readings, and an aggregate is combined map-side (the exact median's buffer is
 a value -> count map, bounded by the sensor's distinct values, not its row
-count). The joined side has one row per sensor; it is materialised once and
-broadcast when its row count is within a fixed bound, so the readings are
-never shuffled for the join.
+count). The joined side has one row per sensor; it is stored once, so that
+Spark knows its size and broadcasts it while it is small. Beyond that the join
+shuffles both sides.
 """
 
 from __future__ import annotations

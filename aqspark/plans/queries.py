@@ -1,10 +1,11 @@
 """Named queries over a data folder: each takes ``(spark, data_dir)``.
 
 ``data_dir`` holds the layer tables as ``<name>.parquet``. Every query reads
-the whole tables it needs and returns a lazy DataFrame; only the job-style
-queries (``silver_job``, ``gold_job``, ``bronze_to_gold``, ``run_metrics``)
-write their outputs first, to a fresh folder under the session's shared
-checkpoint folder, and return what they wrote.
+the whole tables it needs. The job-style queries (``silver_job``,
+``gold_job``, ``bronze_to_gold``, ``run_metrics``) write their outputs first,
+to a fresh folder under the session's shared checkpoint folder, and return what
+they wrote; those that look rows up in a derived table, such as sensor medians,
+store that table there first. All others are lazy.
 
 Query parameters (the run clock, recency windows, the city choice) are
 module constants here so every report of one run agrees on them.

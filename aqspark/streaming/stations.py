@@ -2,7 +2,7 @@
 
 The station pages are static for the life of the query: they are read once
 at start, materialised as a per-sensor dimension and joined to the stream
-(broadcast while within its row bound). Identical landing rows are dropped
+(broadcast while it is small). Identical landing rows are dropped
 with streaming deduplication on the three small columns plus a body digest;
 without a watermark (a repeat may land any time later) that state keeps one
 small key per distinct landing. Output is appended to Parquet with the file
