@@ -34,9 +34,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, slab_bytes: int
     """
     slabs, count = kx.into_slabs(docs, slab_bytes)
     block = (window + 1) // 2
-    blocks = kx.answer(kx.ask(slabs, lambda t: _send_blocks(t, block, count)), _repeated_blocks)
-    windows = kx.ask_again(slabs, blocks, lambda t, a: _send_windows(t, a, block, window, count))
-    return kx.ask_again(slabs, kx.answer(windows, _first_documents), lambda t, a: _cut(t, a, window), RESULT)
+    blocks = kx.answer(kx.ask(slabs, count, lambda t: _send_blocks(t, block, count)), count, _repeated_blocks)
+    windows = kx.ask_again(slabs, count, blocks, lambda t, a: _send_windows(t, a, block, window, count))
+    return kx.conclude(slabs, kx.answer(windows, count, _first_documents), lambda t, a: _cut(t, a, window), RESULT)
 
 
 def _order(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -29,6 +29,9 @@ MIN_PERCENT = 80
 # Shingles of one side of a tile; a tile holds at most about twice as many.
 TILE_SHINGLES = 1 << 20
 
+# Documents of one side of a tile, at most about this many, however short they are.
+TILE_DOCUMENTS = 1 << 14
+
 SETS = "doc_id bigint, n_shingles bigint, high bigint, low bigint, rare array<bigint>, shingles array<bigint>"
 
 
@@ -50,9 +53,9 @@ def near_duplicates(
     """
     spark = docs.sparkSession
     slabs, count = kx.into_slabs(docs, slab_bytes)
-    known = kx.answer(kx.ask(slabs, lambda t: _send_shingles(t, shingle, count)), _frequencies)
+    known = kx.answer(kx.ask(slabs, count, lambda t: _send_shingles(t, shingle, count)), count, _frequencies)
     path = new_work_dir(spark, "shingle-sets")
-    kx.ask_again(slabs, known, lambda t, a: _shingle_sets(t, a, shingle, min_percent, count), SETS).write.parquet(path)
+    kx.conclude(slabs, known, lambda t, a: _shingle_sets(t, a, shingle, min_percent, count), SETS).write.parquet(path)
     sets = spark.read.schema(SETS).parquet(path)
 
     # Equal sets are one member; the first document that has it stands for all.
@@ -182,7 +185,8 @@ def _tile_links(members: DataFrame, families: DataFrame, min_percent: int, tile_
     width = math.log(100 / min_percent) * (1 + 1e-9)
     band = F.floor(F.log("n_shingles") / F.lit(width)).cast("int")
     sized = members.join(families, "doc_id").select("family", band.alias("band"), "doc_id", "n_shingles", "shingles")
-    blocks = F.ceil(F.sum("n_shingles") / F.lit(tile_shingles)).cast("int")
+    room = F.greatest("n_shingles", F.lit(tile_shingles // TILE_DOCUMENTS))
+    blocks = F.ceil(F.sum(room) / F.lit(tile_shingles)).cast("int")
     cells = sized.groupBy("family", "band").agg(blocks.alias("blocks"))
     near = cells.select("family", F.col("band").alias("near_band"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("near_block"))
     placed = sized.join(cells, ["family", "band"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))

@@ -6,11 +6,19 @@ text. Here the documents lie in *slabs* of bounded size; each slab sends every
 key bucket one row with all its keys of that bucket, and the bucket sends each
 slab one row back with what it found. A key that occurs in a third of all
 documents is a single entry of each slab.
+
+With very many slabs such rows would hold only a few keys each, and their
+number would grow with the square of the text. Then slabs and buckets form
+groups: a row goes to a whole group, and one task for each pair of groups sorts
+the keys out.
 """
 
 from __future__ import annotations
 
+import math
+import struct
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +31,18 @@ from aqspark.llm.textarrays import group_starts
 # Text bytes per slab, and so roughly what one task holds at a time.
 SLAB_BYTES = 8 << 20
 
+# Up to this many slabs (128 GB of text), rows between slabs and buckets go directly. Keys travel
+# twice through groups, which only pays once a direct row would hold less than a few hundred bytes.
+DIRECT_SLABS = 1 << 14
+
 # A row between slabs and buckets: where it goes, where it comes from, and packed arrays.
 MAIL = "target int, sender int, content binary"
 MAIL_ARROW = pa.schema([("target", pa.int32()), ("sender", pa.int32()), ("content", pa.binary())])
 
+# The sender of rows that hold the rows of several senders, and what stands before each of these: target, sender, length.
+SEVERAL = -1
+HEAD = struct.Struct("<iiq")
+
 
 def pack(*arrays: np.ndarray) -> bytes:
     """One-dimensional arrays as bytes: for each its type, length and values."""
@@ -64,6 +80,7 @@ def mail(rows: Iterable[tuple[int, int, bytes]]) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(columns, MAIL_ARROW.types)], schema=MAIL_ARROW)
 
 
+@lru_cache(1)
 def bucket_edges(buckets: int) -> np.ndarray:
     """The smallest key of each bucket; buckets are equal ranges of keys, so keys in order are in bucket order."""
     return np.array([-(-(b << 64) // buckets) for b in range(buckets)], dtype=np.uint64)
@@ -114,18 +131,72 @@ def find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 def letters(table: pa.Table) -> Iterator[tuple[int, list[np.ndarray]]]:
     """Sender and arrays of each row, in the senders' order."""
-    rows = zip(table["sender"].to_pylist(), table["content"].to_pylist())
+    rows = []
+    for sender, content in zip(table["sender"].to_pylist(), table["content"].to_pylist()):
+        rows += [(s, c) for _, s, c in opened(content)] if sender == SEVERAL else [(sender, content)]
     return ((sender, unpack(content)) for sender, content in sorted(rows, key=lambda r: r[0]))
 
 
-def ask(slabs: DataFrame, question: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    return slabs.groupBy("slab").applyInArrow(question, MAIL)
+def opened(content: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """Target, sender and content of each row that a row of several holds."""
+    at = 0
+    while at < len(content):
+        target, sender, length = HEAD.unpack_from(content, at)
+        at += HEAD.size + length
+        yield target, sender, content[at - length : at]
+
+
+def _joined(rows: Iterable[tuple[int, int, int, bytes]]) -> Iterator[tuple[int, bytes]]:
+    """Rows of ``(place, target, sender, content)`` as one row of several for each place."""
+    parts: dict[int, list[bytes]] = {}
+    for place, target, sender, content in rows:
+        parts.setdefault(place, []).extend((HEAD.pack(target, sender, len(content)), content))
+    return ((place, b"".join(part)) for place, part in parts.items())
+
+
+def _to_groups(table: pa.Table, side: int) -> pa.Table:
+    """One sender's rows, put together by the group of ``side`` neighbours that their targets belong to."""
+    if side == 1 or not len(table):
+        return table
+    group = table["sender"][0].as_py() // side
+    rows = zip(*(table[name].to_pylist() for name in MAIL_ARROW.names))
+    return mail((place, group, content) for place, content in _joined((target // side, target, *rest) for target, *rest in rows))
+
+
+def _sort_out(table: pa.Table) -> pa.Table:
+    """The rows from one group to another, put together by target."""
+    rows = (row for content in table["content"].to_pylist() for row in opened(content))
+    return mail((target, SEVERAL, content) for target, content in _joined((target, target, *rest) for target, *rest in rows))
+
+
+def _side(slabs: int) -> int:
+    """How many neighbours form a group: with the square root of all, each pair of groups exchanges about one slab's keys."""
+    return 1 if slabs <= DIRECT_SLABS else math.isqrt(slabs - 1) + 1
+
+
+def _delivered(sent: DataFrame, side: int) -> DataFrame:
+    return sent if side == 1 else sent.groupBy("target", "sender").applyInArrow(_sort_out, MAIL)
+
+
+def ask(slabs: DataFrame, count: int, question: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """What each of the ``count`` slabs sends to the buckets."""
+    side = _side(count)
+    return _delivered(slabs.groupBy("slab").applyInArrow(lambda t: _to_groups(question(t), side), MAIL), side)
+
+
+def ask_again(slabs: DataFrame, count: int, answers: DataFrame, question: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+    """Like ``ask``, knowing what the buckets sent to each slab."""
+    side = _side(count)
+    groups = slabs.groupBy("slab").cogroup(answers.groupBy("target"))
+    return _delivered(groups.applyInArrow(lambda t, a: _to_groups(question(t, a), side), MAIL), side)
 
 
-def ask_again(slabs: DataFrame, answers: DataFrame, question: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str = MAIL) -> DataFrame:
-    """Go over the slabs with what the buckets sent them."""
-    return slabs.groupBy("slab").cogroup(answers.groupBy("target")).applyInArrow(question, schema)
+def answer(questions: DataFrame, count: int, reply: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """What each bucket sends back to the ``count`` slabs."""
+    side = _side(count)
+    return _delivered(questions.groupBy("target").applyInArrow(lambda t: _to_groups(reply(t), side), MAIL), side)
 
 
-def answer(questions: DataFrame, reply: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    return questions.groupBy("target").applyInArrow(reply, MAIL)
+def conclude(slabs: DataFrame, answers: DataFrame, result: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+    """Go over the slabs a last time, with what the buckets sent them."""
+    return slabs.groupBy("slab").cogroup(answers.groupBy("target")).applyInArrow(result, schema)

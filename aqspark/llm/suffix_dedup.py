@@ -72,11 +72,11 @@ def remove_repeats(
         raise ValueError(f"min_bytes must be above {GRAM_BYTES}")
     others = [carried] if carried else []
     slabs, count = kx.into_slabs(docs, slab_bytes, *others)
-    anchors = kx.answer(kx.ask(slabs, lambda t: _send_anchors(t, min_bytes, count)), lambda t: _repeated_anchors(t, array_bytes))
-    pieces = kx.ask_again(slabs, anchors, lambda t, a: _send_pieces(t, a, min_bytes, count))
-    firsts = kx.answer(pieces, lambda t: _first_documents(t, min_bytes, array_bytes))
+    anchors = kx.answer(kx.ask(slabs, count, lambda t: _send_anchors(t, min_bytes, count)), count, lambda t: _repeated_anchors(t, array_bytes))
+    pieces = kx.ask_again(slabs, count, anchors, lambda t, a: _send_pieces(t, a, min_bytes, count))
+    firsts = kx.answer(pieces, count, lambda t: _first_documents(t, min_bytes, array_bytes))
     schema = StructType([*StructType.fromDDL(RESULT), *(docs.schema[name] for name in others)])
-    return kx.ask_again(slabs, firsts, lambda t, a: _cut(t, a, min_bytes, whole_characters, others), schema)
+    return kx.conclude(slabs, firsts, lambda t, a: _cut(t, a, min_bytes, whole_characters, others), schema)
 
 
 def find_pieces(chunk: ta.Chunk, length: int) -> Pieces:

@@ -9,6 +9,7 @@ import re
 import pyarrow as pa
 import pytest
 
+from aqspark.llm import jaccard_join
 from aqspark.llm.components import connected
 from aqspark.llm.jaccard_join import link_tile, near_duplicates
 
@@ -66,6 +67,13 @@ def test_components_match_all_pairs(documents, seed, slab_bytes, tile_shingles):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in out) == brute(rows)
 
 
+def test_short_documents_fill_tiles_by_their_number(documents, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_DOCUMENTS", 20)
+    rows = invented_copies(4)
+    out = near_duplicates(documents(rows), tile_shingles=4_000).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in out) == brute(rows)
+
+
 def test_repeated_and_missing_ids(documents):
     rows = [(5, "a b c d e f"), (5, "a b c d e f"), (3, "a b c d e f"), (None, "a b c d e f"), (9, "g")]
     out = near_duplicates(documents(rows)).collect()
