@@ -1,6 +1,6 @@
 """Command-line jobs, for ``spark-submit`` or ``python -m aqspark``.
 
-    python -m aqspark layers  --root /lake [--prefix dev_]
+    python -m aqspark layers  --root /lake [--prefix dev_] [--replace]
     python -m aqspark silver  --data /landing --out /lake/cleaned [--bronze-db raw] [--table clean.aqi_clean]
                               [--clock 2025-06-01T00:00:00Z]
     python -m aqspark gold    (--cleaned /lake/cleaned | --cleaned-table clean.aqi_clean) --out /lake/daily
@@ -76,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     layers = sub.add_parser("layers", help="create the layer databases and tables")
     layers.add_argument("--root", required=True)
     layers.add_argument("--prefix", default="")
+    layers.add_argument("--replace", action="store_true", help="start existing tables anew, empty; their old files are kept")
 
     s = sub.add_parser("silver", help="Bronze -> cleaned layer")
     s.add_argument("--data", required=True, help="folder with city_centroids and aqi_bands (and the Bronze tables)")
@@ -148,7 +149,7 @@ def main(argv: list[str] | None = None) -> dict:
     spark = SparkSession.builder.appName(f"aqspark-{args.job}").getOrCreate()
     apply_defaults(spark)
     if args.job == "layers":
-        result = {"tables": create_layers(spark, args.root, args.prefix)}
+        result = {"tables": create_layers(spark, args.root, args.prefix, args.replace)}
     elif args.job == "silver":
         centroids = read_table(spark, args.data, "city_centroids")
         if args.bronze_db:

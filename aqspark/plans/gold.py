@@ -21,7 +21,7 @@ from aqspark import schemas
 from aqspark.functions.time import utc_date
 from aqspark.operators.aggregates import city_daily
 from aqspark.operators.filters import drop_unplaceable, recent_days
-from aqspark.sources.sinks import append_to_table, assign_surrogate_ids, files_in, rebuild_table, stamp, stored_ids
+from aqspark.sources.sinks import append_to_table, assign_surrogate_ids, files_in, read_written, rebuild_table, stamp, stored_ids
 
 
 MONTH_COLUMN = "report_month"
@@ -78,11 +78,9 @@ def run_gold_job(
         placed = recent_days(placed, now, recent)
     daily = city_daily(placed, rounding="scaled", count_rows="all").select(*schemas.DAILY_COLUMNS)
     spark = cleaned.sparkSession
-    earlier = files_in(spark, out_path)
+    earlier = files_in(spark, out_path) if mode == "append" else set()
     write_daily(daily, out_path, mode)
-    new = sorted(files_in(spark, out_path) - earlier)
-    written = spark.read.schema(schemas.DAILY).parquet(*new) if new else spark.createDataFrame([], schemas.DAILY)
-    written = written.select(*schemas.DAILY_COLUMNS)
+    written = read_written(spark, out_path, schemas.DAILY, earlier).select(*schemas.DAILY_COLUMNS)
     counts = written.agg(F.coalesce(F.sum("reading_count"), F.lit(0)).alias("kept_rows"), F.count(F.lit(1)).alias("gold_rows")).first()
     metrics = {"kept_rows": int(counts.kept_rows), "gold_rows": int(counts.gold_rows)}
     if table is not None and metrics["gold_rows"] > 0:

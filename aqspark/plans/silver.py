@@ -31,7 +31,7 @@ from aqspark.operators.aggregates import pivot_by_city, pivot_by_station
 from aqspark.operators.filters import positive_particulates
 from aqspark.operators.joins import city_centroid_join, nearest_city
 from aqspark.operators.windows import dedupe_keep_last, dedupe_latest_ingest, valid_sensor_readings
-from aqspark.sources.sinks import append_to_table, assign_surrogate_ids, files_in, stamp, stored_ids
+from aqspark.sources.sinks import append_to_table, assign_surrogate_ids, files_in, read_written, stamp, stored_ids
 
 
 def _typed_null(name: str) -> F.Column:
@@ -177,11 +177,11 @@ def run_silver_job(
         F.count_if(F.col("recorded_at").isNull()).alias("bad_times"),
     )
     spark = silver.sparkSession
-    earlier = files_in(spark, out_path)
+    earlier = files_in(spark, out_path) if table is not None and mode == "append" else set()
     counted.sortWithinPartitions("recorded_at").write.mode(mode).parquet(out_path)
     metrics = {k: int(v) for k, v in obs.get.items()}
     if table is not None:
-        written = spark.read.schema(silver.schema).parquet(*sorted(files_in(spark, out_path) - earlier))
+        written = read_written(spark, out_path, silver.schema, earlier)
         with_ids = assign_surrogate_ids(written, stored_ids(spark, table, "clean_id"), "clean_id", "clean_id")
         metrics["table_rows"] = append_to_table(with_ids, table, "clean_id")
     return metrics

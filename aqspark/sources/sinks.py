@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aqspark.sources.tables import CSV_TIMESTAMP_FORMAT
 
@@ -70,6 +71,17 @@ def files_in(spark: SparkSession, path: str) -> set[str]:
     return set(spark.read.parquet(path).inputFiles()) if path_exists(spark, path) else set()
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType, earlier: set[str]) -> DataFrame:
+    """The rows of the files that a folder has gained since it held those in ``earlier``.
+
+    Without earlier files, as after an overwrite, the folder is read as it is.
+    """
+    if not earlier:
+        return spark.read.schema(schema).parquet(path)
+    new = sorted(files_in(spark, path) - earlier)
+    return spark.read.schema(schema).parquet(*new) if new else spark.createDataFrame([], schema)
+
+
 def load_batch_once(rows: DataFrame, table: str, id_column: str, folder: str, new_ids: bool = False) -> int:
     """Append one batch of a stream to a table exactly once, however often it is tried; returns rows appended.
 

@@ -125,6 +125,16 @@ def test_overwriting_the_daily_layer_leaves_nothing_old(spark, data_root, tmp_pa
     spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
 
 
+def test_appended_daily_rows_are_counted_alone(spark, data_root, tmp_path):
+    from aqspark.plans import gold
+
+    cleaned = spark.read.parquet(str(data_root / "sf0.001" / "aqi_clean.parquet"))
+    first = gold.run_gold_job(cleaned, str(tmp_path / "daily"), mode="append")
+    assert gold.run_gold_job(cleaned, str(tmp_path / "daily"), mode="append") == first
+    assert gold.run_gold_job(cleaned.limit(0), str(tmp_path / "daily"), mode="append") == {"kept_rows": 0, "gold_rows": 0}
+    assert gold.run_gold_job(cleaned.limit(0), str(tmp_path / "none")) == {"kept_rows": 0, "gold_rows": 0}
+
+
 def test_replaced_layers_are_empty(spark, data_root, tmp_path):
     from aqspark.sources.sinks import append_to_table
     from aqspark.sources.tables import read_table
@@ -132,7 +142,7 @@ def test_replaced_layers_are_empty(spark, data_root, tmp_path):
     prefix = f"e{uuid.uuid4().hex[:6]}_"
     create_layers(spark, str(tmp_path), prefix)
     append_to_table(read_table(spark, str(data_root / "sf0.001"), "aqi_clean"), f"{prefix}clean.aqi_clean")
-    create_layers(spark, str(tmp_path), prefix, replace=True)
+    main(["layers", "--root", str(tmp_path), "--prefix", prefix, "--replace"])
     assert spark.table(f"{prefix}clean.aqi_clean").count() == 0
 
 
