@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqspark.sources.scratch import shared_root
+from aqspark.sources.scratch import stored
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -13,23 +13,23 @@ def connected(links: DataFrame) -> DataFrame:
 
     Each round gives every node the smallest label around it and then that
     label's own label, so paths shrink by more than half. Labels are
-    checkpointed to the shared folder every round. A node with very many links
+    written to the shared folder every round. A node with very many links
     is only a long key of a join, which adaptive execution splits.
 
     Both directions of a link come from one reading of ``links``: a second one
     may give other links where these depend on the order of rows.
     """
-    shared_root(links.sparkSession)
     there = F.struct(F.col("a").alias("node"), F.col("b").alias("other"))
     back = F.struct(F.col("b").alias("node"), F.col("a").alias("other"))
-    both = links.select(F.inline(F.array(there, back))).where("node <> other").distinct().checkpoint()
-    labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")).checkpoint()
+    both = stored(links.select(F.inline(F.array(there, back))).where("node <> other").distinct(), "links")
+    labels = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")), "labels")
     while True:
         around = both.join(labels.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.min("component").alias("least"))
         hooked = labels.join(around, "node").select("node", F.least("component", "least").alias("component"), F.col("component").alias("old"))
         further = hooked.select(F.col("node").alias("component"), F.col("component").alias("further"))
         jumped = F.coalesce("further", "component")
-        rounds = hooked.join(further, "component").select("node", jumped.alias("component"), (jumped != F.col("old")).alias("moved")).checkpoint()
+        moved = (jumped != F.col("old")).alias("moved")
+        rounds = stored(hooked.join(further, "component").select("node", jumped.alias("component"), moved), "labels")
         labels = rounds.select("node", "component")
         if rounds.where("moved").isEmpty():
             return labels

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,3 +34,16 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared root for one run's output."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """``frame`` written to a fresh folder under the shared root, and read from there.
+
+    For steps that repeat until done. A checkpoint would keep Spark's estimate
+    of the frame's size, which a join multiplies: over many rounds its digits
+    double each time, until the number alone fills the driver. Files are as
+    large as they are.
+    """
+    path = new_work_dir(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -96,6 +96,13 @@ def test_long_chains_and_stars_connect(spark):
     assert {r.node: r.component for r in out.collect()} == want
 
 
+def test_size_estimate_does_not_grow_with_rounds(spark):
+    """Joins multiply Spark's size estimates; carried from round to round they would outgrow the driver's memory."""
+    out = connected(spark.range(60).selectExpr("id * 7 % 61 a", "(id + 1) * 7 % 61 b"))
+    assert out._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 64
+    assert {(r.node, r.component) for r in out.collect()} == {(i, 0) for i in range(61)}
+
+
 def test_links_that_turn_round_when_read_again(spark):
     """Tasks that run again may see their rows in another order and give a link the other way round."""
 
