@@ -103,6 +103,14 @@ def test_size_estimate_does_not_grow_with_rounds(spark):
     assert {(r.node, r.component) for r in out.collect()} == {(i, 0) for i in range(61)}
 
 
+def test_size_estimate_of_the_groups_stays_small(documents):
+    """Documents that each share most words with the next: a long way from the first to the last."""
+    words = [f"w{i}" for i in range(160)]
+    out = near_duplicates(documents([(i, " ".join(words[i : i + 60])) for i in range(100)]))
+    assert out._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 128
+    assert {r.component_id for r in out.collect()} == {0}
+
+
 def test_links_that_turn_round_when_read_again(spark):
     """Tasks that run again may see their rows in another order and give a link the other way round."""
 
